@@ -27,6 +27,23 @@ _KEY = "_bf_key"
 _LATEST = "_bf_latest"
 _HIT = "_bf_hit"
 
+# Leads without a key are spread over this many join partitions.
+NULL_KEY_BUCKETS = 1024
+
+
+def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
+    """The join key, with NULL replaced by a salt derived from `salt_columns`.
+
+    A NULL key never matches, but as a shuffle key every NULL would land in
+    one partition. Salting spreads those rows; the join must also require the
+    original key to be non-NULL so that a salt can never match a real key.
+    The salt is a hash of row values, so a retried task routes rows the same
+    way, and it is computed only for rows whose key is NULL.
+    """
+    row_hash = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt_columns])
+    salt = F.concat(F.lit("null-key-"), F.pmod(row_hash, F.lit(buckets)).cast("string"))
+    return F.when(key.isNull(), salt).otherwise(key)
+
 
 def latest_per_key(df: DataFrame, key: str, value: str, out: str = "latest") -> DataFrame:
     """One row per distinct key (NULL key included) with the greatest non-NULL value."""
@@ -49,13 +66,20 @@ def attach_latest(
     key: Column | str = "pdf_url",
     lookup_key: str = "uploaded_gcs_path",
     value: str = "pdf_date",
+    salt_columns=None,
 ) -> DataFrame:
     """Leads with two helper columns: `_bf_hit` (TRUE when matched, else NULL)
     and `_bf_latest` (the path's greatest date). Use the column helpers below
-    on the result and drop the helpers with `drop_helpers`."""
+    on the result and drop the helpers with `drop_helpers`.
+
+    `salt_columns` (default: every lead column) spread leads without a key
+    over the join's partitions; pass a few high-entropy columns when the
+    caller reads only some of the lead columns."""
     key_col = F.col(key) if isinstance(key, str) else key
     lookup = _lookup(documents, lookup_key, value)
-    return leads.join(lookup, key_col == F.col(_KEY), "left").drop(_KEY)
+    salt = leads.columns if salt_columns is None else salt_columns
+    condition = (spread_null_key(key_col, salt) == F.col(_KEY)) & key_col.isNotNull()
+    return leads.join(lookup, condition, "left").drop(_KEY)
 
 
 def matched() -> Column:
@@ -95,6 +119,7 @@ def backfill(
     value: str = "pdf_date",
     old_column: str | None = None,
     outcome_column: str | None = None,
+    salt_columns=None,
 ) -> DataFrame:
     """Replace `column` of every lead with the clamped latest document date of
     its path; leads without a matching path keep their value.
@@ -103,9 +128,10 @@ def backfill(
     is NULL. The greatest date is taken before the clamp, so one far-future
     upload makes the whole path clamp to the start of the run's day.
     Optionally keeps the old value and the per-row outcome as extra columns.
-    The row count and column order of `leads` are kept.
+    The row count and column order of `leads` are kept. `salt_columns` is
+    passed to `attach_latest`.
     """
-    joined = attach_latest(leads, documents, key=key, lookup_key=lookup_key, value=value)
+    joined = attach_latest(leads, documents, key=key, lookup_key=lookup_key, value=value, salt_columns=salt_columns)
     extra = {}
     if old_column:
         extra[old_column] = F.col(column)

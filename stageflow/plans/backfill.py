@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
-from stageflow.operators.backfill import UNMATCHED, backfill, outcome_counts
+from stageflow.operators.backfill import UNMATCHED, backfill, outcome_counts, spread_null_key
 from stageflow.plans.common import documents, report_clock, staging
 
 
+# Narrow, high-entropy lead columns that spread leads without a PDF path over
+# the join partitions without widening the scan.
+LEAD_SALT = ("uuid", "staged_at")
+
+
 def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Staged leads with meeting_date backfilled, plus old_meeting_date and outcome."""
     return backfill(
@@ -26,6 +31,7 @@ def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | Non
         report_clock(as_of),
         old_column="old_meeting_date",
         outcome_column="outcome",
+        salt_columns=LEAD_SALT,
     )
 
 
@@ -145,7 +151,8 @@ def match_coverage_stages(spark: SparkSession, tables_dir: str, as_of: datetime
         .select(F.col("uploaded_gcs_path").alias("_clean_path"))
         .distinct()
     )
-    b = b.join(paths, strip_nul(F.col("pdf_url")) == F.col("_clean_path"), "left")
+    clean = strip_nul(F.col("pdf_url"))
+    b = b.join(paths, (spread_null_key(clean, LEAD_SALT) == F.col("_clean_path")) & clean.isNotNull(), "left")
     matched = F.col("outcome") != UNMATCHED
     return b.agg(
         F.count_if(matched & F.col("old_meeting_date").isNotNull()).alias("before_backfill"),

@@ -113,8 +113,9 @@ WHERE latest_pdf_date > TIMESTAMPTZ '2025-07-28 12:00:00+00' AND latest_plausibl
 def documents_without_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indexed paths that no staged lead cites, with their upload count and latest date.
 
-    The index is reduced per path first; the anti join then needs only the
-    staged paths, one narrow column.
+    The index is reduced per path first, and the cited paths are
+    de-duplicated (map-side first) before the anti join, so a PDF cited by a
+    large share of all leads is one row on the build side.
     """
     per_path = (
         documents(spark, tables_dir)
@@ -122,7 +123,7 @@ def documents_without_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("uploaded_gcs_path")
         .agg(F.count(F.lit(1)).alias("document_rows"), F.max("pdf_date").alias("latest_pdf_date"))
     )
-    cited = staging(spark, tables_dir).select(F.col("pdf_url")).where(F.col("pdf_url").isNotNull())
+    cited = staging(spark, tables_dir).select(F.col("pdf_url")).where(F.col("pdf_url").isNotNull()).distinct()
     return per_path.join(cited, per_path["uploaded_gcs_path"] == cited["pdf_url"], "left_anti")
 
 

@@ -38,6 +38,7 @@ from stageflow.operators.backfill import CLAMPED, COPIED, NULLED, UNMATCHED, att
 from stageflow.operators.conform import conform, require_schema
 from stageflow.operators.profile import row_count
 from stageflow.operators.quality import scrub
+from stageflow.plans.backfill import LEAD_SALT
 from stageflow.plans.common import documents, report_clock, side_by_side, staging, target
 from stageflow.schemas import LEAD_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA, TEXT_COLUMNS
 from stageflow.sources.tables import (
@@ -235,8 +236,12 @@ def promote_preview(spark: SparkSession, tables_dir: str, as_of: datetime | None
     integer per lead cross the shuffle; staging is scanned once.
     """
     clock = report_clock(as_of)
-    narrow = staging(spark, tables_dir).select("pdf_url", dirty_cell_count(TEXT_COLUMNS).alias("_dirty"))
-    joined = attach_latest(narrow, documents(spark, tables_dir)).withColumn("outcome", outcome(clock))
+    narrow = staging(spark, tables_dir).select(
+        "pdf_url", "uuid", "staged_at", dirty_cell_count(TEXT_COLUMNS).alias("_dirty")
+    )
+    joined = attach_latest(narrow, documents(spark, tables_dir), salt_columns=LEAD_SALT).withColumn(
+        "outcome", outcome(clock)
+    )
     lead_side = joined.agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.coalesce(F.sum("_dirty"), F.lit(0)).cast("bigint").alias("dirty_cells"),

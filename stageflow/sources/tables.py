@@ -8,6 +8,7 @@ already been written completely.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stageflow.schemas import DOCUMENTS_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
 from stageflow.session import new_scratch_folder, remove_own_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LeadTables:
@@ -96,5 +99,9 @@ def replace_table(spark: SparkSession, path: str, df: DataFrame, schema, purpose
     """
     scratch = new_scratch_folder(spark, purpose)
     df.write.mode("overwrite").parquet(scratch)
-    spark.read.schema(schema).parquet(scratch).write.mode("overwrite").parquet(path)
+    try:
+        spark.read.schema(schema).parquet(scratch).write.mode("overwrite").parquet(path)
+    except Exception:
+        log.error("replacing %s failed; its complete new contents are kept at %s", path, scratch)
+        raise
     remove_own_folder(spark, scratch)
