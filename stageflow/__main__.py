@@ -19,11 +19,11 @@ import sys
 from dataclasses import asdict
 from datetime import datetime
 
-from stageflow.plans import backfill, backlog, documents, promotion, quality
+from stageflow.plans import backfill, backlog, diagnostics, documents, promotion, quality
 from stageflow.session import build_session
 from stageflow.sources.tables import LeadTables
 
-REPORT_MODULES = (documents, backfill, quality, backlog, promotion)
+REPORT_MODULES = (documents, backfill, quality, backlog, promotion, diagnostics)
 
 
 def _report(name: str):

@@ -9,6 +9,7 @@ import pytest
 
 from stageflow.plans import backfill as bf
 from stageflow.plans import backlog as bl
+from stageflow.plans import diagnostics as dg
 from stageflow.plans import documents as dc
 from stageflow.plans import promotion as pr
 from stageflow.plans import quality as qa
@@ -50,6 +51,10 @@ CASES = [
     (pr.conform_to_target, pr.CONFORM_TO_TARGET_SQL),
     (pr.promote_batch, pr.PROMOTE_BATCH_SQL),
     (pr.promote_preview, pr.PROMOTE_PREVIEW_SQL),
+    (dg.unmatched_path_variants, dg.UNMATCHED_PATH_VARIANTS_SQL),
+    (dg.staging_arrivals_by_day, dg.STAGING_ARRIVALS_BY_DAY_SQL),
+    (dg.agency_name_variants, dg.AGENCY_NAME_VARIANTS_SQL),
+    (dg.restaged_lead_versions, dg.RESTAGED_LEAD_VERSIONS_SQL),
 ]
 
 
