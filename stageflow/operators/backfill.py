@@ -67,6 +67,7 @@ def attach_latest(
     lookup_key: str = "uploaded_gcs_path",
     value: str = "pdf_date",
     salt_columns=None,
+    restrict_lookup: bool = False,
 ) -> DataFrame:
     """Leads with two helper columns: `_bf_hit` (TRUE when matched, else NULL)
     and `_bf_latest` (the path's greatest date). Use the column helpers below
@@ -74,8 +75,17 @@ def attach_latest(
 
     `salt_columns` (default: every lead column) spread leads without a key
     over the join's partitions; pass a few high-entropy columns when the
-    caller reads only some of the lead columns."""
+    caller reads only some of the lead columns.
+
+    With `restrict_lookup` the index is first semi-joined with the leads'
+    distinct keys, so only uploads of cited paths are aggregated. That pays
+    off when the leads are a small slice, such as one streaming micro-batch,
+    whose distinct keys Spark can broadcast into the index scan.
+    """
     key_col = F.col(key) if isinstance(key, str) else key
+    if restrict_lookup:
+        cited = leads.select(key_col.alias("_bf_cited")).where(F.col("_bf_cited").isNotNull()).distinct()
+        documents = documents.join(cited, F.col(lookup_key) == F.col("_bf_cited"), "left_semi")
     lookup = _lookup(documents, lookup_key, value)
     salt = leads.columns if salt_columns is None else salt_columns
     condition = (spread_null_key(key_col, salt) == F.col(_KEY)) & key_col.isNotNull()
@@ -120,6 +130,7 @@ def backfill(
     old_column: str | None = None,
     outcome_column: str | None = None,
     salt_columns=None,
+    restrict_lookup: bool = False,
 ) -> DataFrame:
     """Replace `column` of every lead with the clamped latest document date of
     its path; leads without a matching path keep their value.
@@ -128,10 +139,18 @@ def backfill(
     is NULL. The greatest date is taken before the clamp, so one far-future
     upload makes the whole path clamp to the start of the run's day.
     Optionally keeps the old value and the per-row outcome as extra columns.
-    The row count and column order of `leads` are kept. `salt_columns` is
-    passed to `attach_latest`.
+    The row count and column order of `leads` are kept. `salt_columns` and
+    `restrict_lookup` are passed to `attach_latest`.
     """
-    joined = attach_latest(leads, documents, key=key, lookup_key=lookup_key, value=value, salt_columns=salt_columns)
+    joined = attach_latest(
+        leads,
+        documents,
+        key=key,
+        lookup_key=lookup_key,
+        value=value,
+        salt_columns=salt_columns,
+        restrict_lookup=restrict_lookup,
+    )
     extra = {}
     if old_column:
         extra[old_column] = F.col(column)

@@ -87,10 +87,11 @@ class PromotionReport:
 StepHook = Callable[[str, dict], None]
 
 
-def promoted_rows(leads: DataFrame, docs: DataFrame, clock: RunClock) -> DataFrame:
+def promoted_rows(leads: DataFrame, docs: DataFrame, clock: RunClock, *, restrict_lookup: bool = False) -> DataFrame:
     """The rows a run appends: backfilled meeting date (matched on the path as
-    staged), NULs removed from the text columns, conformed to the curated schema."""
-    return conform(scrub(backfill(leads, docs, clock)), TARGET_SCHEMA)
+    staged), NULs removed from the text columns, conformed to the curated schema.
+    `restrict_lookup` suits small slices of staging (see `attach_latest`)."""
+    return conform(scrub(backfill(leads, docs, clock, restrict_lookup=restrict_lookup)), TARGET_SCHEMA)
 
 
 def purge_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:

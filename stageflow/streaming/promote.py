@@ -108,14 +108,16 @@ def promote_stream(
     has arrived and stops; otherwise it triggers every `processing_time`.
 
     The document index is read as a static lookup at each micro-batch, so
-    documents indexed between triggers are used by later batches.
+    documents indexed between triggers are used by later batches; only the
+    uploads of paths cited in the micro-batch are aggregated.
     """
     clock = RunClock(as_of) if as_of else RunClock.now()
     ledger = f"{checkpoint.rstrip('/')}/sink"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         docs = read_documents(batch.sparkSession, tables.documents)
-        idempotent_append(batch.sparkSession, promoted_rows(batch, docs, clock), tables.target, ledger, batch_id)
+        rows = promoted_rows(batch, docs, clock, restrict_lookup=True)
+        idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id)
 
     writer = (
         staging_stream(spark, tables.staging, path_glob, max_files_per_trigger)

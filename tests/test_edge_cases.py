@@ -109,3 +109,20 @@ def test_scrub_report_on_clean_input(spark, workdir):
     folder = write_tables(spark, workdir, clean)
     assert tuple(qa.nul_scrub_report(spark, folder).first()) == (0, False, 0)
     assert len(TEXT_COLUMNS) == 17
+
+
+def test_restricted_lookup_gives_the_same_rows(spark):
+    clock = RunClock(AS_OF)
+    full = backfill(staging_df(spark), documents_df(spark), clock, outcome_column="outcome")
+    restricted = backfill(staging_df(spark), documents_df(spark), clock, outcome_column="outcome", restrict_lookup=True)
+    assert Counter(map(tuple, full.collect())) == Counter(map(tuple, restricted.collect()))
+
+
+def test_leads_without_a_path_never_match_a_salted_key(spark):
+    # A made-up index path that looks like the salt given to leads without a path.
+    docs = documents_df(spark).unionByName(
+        spark.createDataFrame([(99, f"null-key-{i}", ts(2024, 1, 1), "AGY-1", "agenda", 1, 1, ts(2024, 1, 1)) for i in range(1024)], documents_df(spark).schema)
+    )
+    out = backfill(staging_df(spark), docs, RunClock(AS_OF), outcome_column="outcome")
+    row = out.where("uuid = 'e08'").first()
+    assert row["outcome"] == "unmatched" and row["meeting_date"] == OLD
