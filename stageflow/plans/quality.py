@@ -98,12 +98,17 @@ def nul_scrub_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit, remove NULs only if any are found, and audit again, in one scan.
 
     The re-audit counts over the cleaned values themselves, so a removal that
-    missed a NUL would show up as a non-zero dirty_cells_after.
+    missed a NUL would show up as a non-zero dirty_cells_after. Removal only
+    deletes characters, so a row without NUL stays clean; the cleaned values
+    are built and re-audited only for rows that had one.
     """
     df = staging(spark, tables_dir)
     before = dirty_cell_count(TEXT_COLUMNS)
     after = dirty_cell_count([strip_nul(c) for c in TEXT_COLUMNS])
-    counts = df.select(before.alias("_before"), after.alias("_after")).agg(
+    audited = df.withColumn("_before", before).select(
+        "_before", F.when(F.col("_before") > 0, after).otherwise(F.lit(0)).alias("_after")
+    )
+    counts = audited.agg(
         F.coalesce(F.sum("_before"), F.lit(0)).cast("bigint").alias("dirty_cells_before"),
         F.coalesce(F.sum("_after"), F.lit(0)).cast("bigint").alias("_cleaned_after"),
     )

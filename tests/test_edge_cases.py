@@ -126,3 +126,20 @@ def test_leads_without_a_path_never_match_a_salted_key(spark):
     out = backfill(staging_df(spark), docs, RunClock(AS_OF), outcome_column="outcome")
     row = out.where("uuid = 'e08'").first()
     assert row["outcome"] == "unmatched" and row["meeting_date"] == OLD
+
+
+def test_schema_check_reports_drift():
+    from pyspark.sql import types as T
+
+    from stageflow.operators.conform import compare_schema
+    from stageflow.schemas import LEAD_SCHEMA
+
+    drifted = T.StructType(
+        [f for f in LEAD_SCHEMA.fields if f.name not in ("title", "created_at")]
+        + [T.StructField("created_at", T.StringType()), T.StructField("Title", T.StringType())]
+    )
+    verdicts = {r[0]: r[3] for r in compare_schema(drifted, LEAD_SCHEMA)}
+    assert verdicts["title"] == "missing"
+    assert verdicts["created_at"] == "type_mismatch"
+    assert verdicts["Title"] == "extra"
+    assert sum(v == "ok" for v in verdicts.values()) == 18

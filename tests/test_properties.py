@@ -57,3 +57,69 @@ def test_scrub_is_exact_and_idempotent(spark, rows):
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert sorted(map(tuple, scrub(once).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
     assert audit_total(once, TEXT_COLUMNS).first()["dirty_cells"] == 0
+
+
+# Backfill against a plain-Python version on generated leads and documents.
+PATHS = st.sampled_from([None, "a.pdf", "b.pdf", "A.PDF", "a.pdf ", "a\u0000.pdf", "c.pdf"])
+INSTANTS = st.sampled_from(
+    [None, "2024-06-01 00:00:00", "2025-02-07 15:30:00", "2025-02-07 15:30:00.000001", "2030-01-01 00:00:00", "1970-01-01 00:00:00"]
+)
+
+
+def _expected_backfill(leads, docs, horizon, today):
+    latest, indexed = {}, set()
+    for path, date in docs:
+        if path is None:
+            continue
+        indexed.add(path)
+        if date is not None and (latest.get(path) is None or date > latest[path]):
+            latest[path] = date
+    out = []
+    for uuid, path, old in leads:
+        if path is None or path not in indexed:
+            out.append((uuid, old, "unmatched"))
+        elif latest.get(path) is None:
+            out.append((uuid, None, "nulled"))
+        elif latest[path] > horizon:
+            out.append((uuid, today, "clamped"))
+        else:
+            out.append((uuid, latest[path], "copied"))
+    return out
+
+
+@SETTINGS
+@given(
+    leads=st.lists(st.tuples(PATHS, INSTANTS), max_size=10),
+    docs=st.lists(st.tuples(PATHS, INSTANTS), max_size=10),
+)
+def test_backfill_matches_brute_force(spark, leads, docs):
+    from collections import Counter
+    from datetime import datetime
+
+    from stageflow.functions.dates import RunClock
+    from stageflow.operators.backfill import backfill
+    from stageflow.schemas import DOCUMENTS_SCHEMA
+
+    from .fixtures import AS_OF
+
+    def parse(v):
+        return None if v is None else datetime.fromisoformat(v)
+
+    lead_rows = [(f"u{i}", p, parse(d)) for i, (p, d) in enumerate(leads)]
+    doc_rows = [(p, parse(d)) for p, d in docs]
+    staging_rows = []
+    for uuid, path, date in lead_rows:
+        values = dict.fromkeys(LEAD_COLUMNS)
+        values.update(uuid=uuid, pdf_url=path, meeting_date=date)
+        staging_rows.append(tuple(values[c] for c in LEAD_COLUMNS) + (STAGED,))
+    staging = spark.createDataFrame(staging_rows, STAGING_SCHEMA)
+    documents = spark.createDataFrame(
+        [(i, p, d, "AGY-1", "agenda", 1, 1, STAGED) for i, (p, d) in enumerate(doc_rows)], DOCUMENTS_SCHEMA
+    )
+    clock = RunClock(AS_OF)
+    out = backfill(staging, documents, clock, outcome_column="outcome")
+    got = Counter((r["uuid"], r["meeting_date"], r["outcome"]) for r in out.collect())
+    want = Counter(
+        _expected_backfill(lead_rows, doc_rows, datetime(2025, 2, 7, 15, 30), datetime(2025, 1, 10))
+    )
+    assert got == want
