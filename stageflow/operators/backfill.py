@@ -26,9 +26,30 @@ UNMATCHED = "unmatched"
 _KEY = "_bf_key"
 _LATEST = "_bf_latest"
 _HIT = "_bf_hit"
+_BUCKET = "_bf_bucket"
 
 # Leads without a key are spread over this many join partitions.
 NULL_KEY_BUCKETS = 1024
+# Leads of one hot key are spread over this many join partitions.
+HOT_KEY_BUCKETS = 64
+# A key is hot when it carries at least this share of all leads; there can be
+# at most 1 / HOT_KEY_SHARE such keys, which bounds the hot-key list.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(leads: DataFrame, key: str, total_rows: int, min_share: float = HOT_KEY_SHARE) -> list:
+    """Non-NULL keys carrying at least `min_share` of `total_rows` leads.
+
+    One narrow aggregation of the key column (partial counts per task, then a
+    shuffle of one row per key and task). At most 1 / min_share keys qualify,
+    so the list collected to the driver has a proven size bound.
+    """
+    threshold = max(1, int(min_share * total_rows + 0.999999))
+    counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
+    found = [r[0] for r in counts.where(F.col("count") >= threshold).select(key).collect()]
+    if len(found) > int(1 / min_share):
+        raise RuntimeError("hot-key count exceeds its bound; the total row count is stale")
+    return found
 
 
 def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
@@ -68,6 +89,8 @@ def attach_latest(
     value: str = "pdf_date",
     salt_columns=None,
     restrict_lookup: bool = False,
+    hot: list | None = None,
+    hot_buckets: int = HOT_KEY_BUCKETS,
 ) -> DataFrame:
     """Leads with two helper columns: `_bf_hit` (TRUE when matched, else NULL)
     and `_bf_latest` (the path's greatest date). Use the column helpers below
@@ -81,6 +104,12 @@ def attach_latest(
     distinct keys, so only uploads of cited paths are aggregated. That pays
     off when the leads are a small slice, such as one streaming micro-batch,
     whose distinct keys Spark can broadcast into the index scan.
+
+    `hot` lists keys (see `hot_keys`) whose leads are spread over
+    `hot_buckets` join partitions by a row-hash salt; their one lookup row is
+    replicated once per bucket, so the lookup grows by at most
+    len(hot) * hot_buckets rows. This holds even where adaptive skew-join
+    splitting is off.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     if restrict_lookup:
@@ -89,7 +118,15 @@ def attach_latest(
     lookup = _lookup(documents, lookup_key, value)
     salt = leads.columns if salt_columns is None else salt_columns
     condition = (spread_null_key(key_col, salt) == F.col(_KEY)) & key_col.isNotNull()
-    return leads.join(lookup, condition, "left").drop(_KEY)
+    if hot:
+        row_hash = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt])
+        lead_bucket = F.when(key_col.isin(list(hot)), F.pmod(row_hash, F.lit(hot_buckets))).otherwise(F.lit(0))
+        buckets = F.when(
+            F.col(_KEY).isin(list(hot)), F.sequence(F.lit(0), F.lit(hot_buckets - 1))
+        ).otherwise(F.array(F.lit(0)))
+        lookup = lookup.withColumn(_BUCKET, F.explode(buckets))
+        condition = condition & (lead_bucket.cast("int") == F.col(_BUCKET))
+    return leads.join(lookup, condition, "left").drop(_KEY, _BUCKET)
 
 
 def matched() -> Column:
@@ -131,6 +168,7 @@ def backfill(
     outcome_column: str | None = None,
     salt_columns=None,
     restrict_lookup: bool = False,
+    hot: list | None = None,
 ) -> DataFrame:
     """Replace `column` of every lead with the clamped latest document date of
     its path; leads without a matching path keep their value.
@@ -139,8 +177,8 @@ def backfill(
     is NULL. The greatest date is taken before the clamp, so one far-future
     upload makes the whole path clamp to the start of the run's day.
     Optionally keeps the old value and the per-row outcome as extra columns.
-    The row count and column order of `leads` are kept. `salt_columns` and
-    `restrict_lookup` are passed to `attach_latest`.
+    The row count and column order of `leads` are kept. `salt_columns`,
+    `restrict_lookup` and `hot` are passed to `attach_latest`.
     """
     joined = attach_latest(
         leads,
@@ -150,6 +188,7 @@ def backfill(
         value=value,
         salt_columns=salt_columns,
         restrict_lookup=restrict_lookup,
+        hot=hot,
     )
     extra = {}
     if old_column:

@@ -9,7 +9,8 @@ One run:
 4. counts the curated table;
 5. appends one promoted row per staged row: meeting date backfilled from the
    latest document date of its path, NULs removed, conformed to the 24 curated
-   columns. The re-audit of the cleaned values is observed during this write,
+   columns. PDF paths cited by at least 1 % of the leads are salted in the
+   join. The re-audit of the cleaned values is observed during this write,
    so it costs no extra scan;
 6. recounts the curated table from a fresh read;
 7. purges the pinned staging rows only if the curated table grew by exactly
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from stageflow.functions.dates import RunClock
 from stageflow.functions.reconcile import PURGED, reconcile_value
 from stageflow.functions.text import dirty_cell_count
-from stageflow.operators.backfill import CLAMPED, COPIED, NULLED, UNMATCHED, attach_latest, backfill, outcome
+from stageflow.operators.backfill import CLAMPED, COPIED, NULLED, UNMATCHED, attach_latest, backfill, hot_keys, outcome
 from stageflow.operators.conform import conform, require_schema
 from stageflow.operators.profile import row_count
 from stageflow.operators.quality import scrub
@@ -87,11 +88,20 @@ class PromotionReport:
 StepHook = Callable[[str, dict], None]
 
 
-def promoted_rows(leads: DataFrame, docs: DataFrame, clock: RunClock, *, restrict_lookup: bool = False) -> DataFrame:
+def promoted_rows(
+    leads: DataFrame,
+    docs: DataFrame,
+    clock: RunClock,
+    *,
+    restrict_lookup: bool = False,
+    hot: list | None = None,
+) -> DataFrame:
     """The rows a run appends: backfilled meeting date (matched on the path as
     staged), NULs removed from the text columns, conformed to the curated schema.
-    `restrict_lookup` suits small slices of staging (see `attach_latest`)."""
-    return conform(scrub(backfill(leads, docs, clock, restrict_lookup=restrict_lookup)), TARGET_SCHEMA)
+    `restrict_lookup` suits small slices of staging and `hot` lists PDF paths
+    to salt in the join (see `attach_latest`)."""
+    backfilled = backfill(leads, docs, clock, restrict_lookup=restrict_lookup, hot=hot)
+    return conform(scrub(backfilled), TARGET_SCHEMA)
 
 
 def purge_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:
@@ -159,7 +169,10 @@ def promote(
     target_before = read_target(spark, tables.target).count()
     notify("counted_target", {"target_before": target_before})
 
-    batch = promoted_rows(leads, read_documents(spark, tables.documents), clock)
+    hot = hot_keys(leads, "pdf_url", source_rows)
+    if hot:
+        log.info("spreading %d PDF paths that each carry at least 1%% of the leads", len(hot))
+    batch = promoted_rows(leads, read_documents(spark, tables.documents), clock, hot=hot)
     observed = Observation("promoted_batch")
     batch = batch.observe(
         observed,

@@ -143,3 +143,16 @@ def test_schema_check_reports_drift():
     assert verdicts["created_at"] == "type_mismatch"
     assert verdicts["Title"] == "extra"
     assert sum(v == "ok" for v in verdicts.values()) == 18
+
+
+def test_salted_hot_keys_give_the_same_rows(spark):
+    from stageflow.operators.backfill import hot_keys
+
+    leads, docs, clock = staging_df(spark), documents_df(spark), RunClock(AS_OF)
+    hot = hot_keys(leads, "pdf_url", leads.count(), min_share=0.15)
+    assert sorted(hot) == ["a.pdf", "f.pdf"]
+    plain = backfill(leads, docs, clock, outcome_column="outcome")
+    salted = backfill(leads, docs, clock, outcome_column="outcome", hot=hot)
+    assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_bf_bucket" in plan
