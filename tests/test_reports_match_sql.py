@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as that SQL on DuckDB,
+"""Every report with an SQL definition returns the same rows as that SQL on DuckDB,
 on the regular tables and on the copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
