@@ -9,8 +9,8 @@ the curated table. `foreachBatch` delivers a batch again when a run stops
 between the append and the checkpoint commit, so the append is made
 idempotent with a small intent record per batch under the checkpoint:
 
-* the batch's rows are first written to a folder of their own, so a replayed
-  batch has the same rows and row count;
+* a replayed batch re-reads the same staging files, so it has the same row
+  count (one promoted row per staged row);
 * before appending, the curated row count and the batch size are recorded;
 * a replay that finds the curated table already grown by exactly that batch
   skips the append; one that finds it unchanged appends; anything else means
@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stageflow.functions.dates import RunClock
 from stageflow.plans.promotion import promoted_rows
-from stageflow.schemas import STAGING_SCHEMA, TARGET_SCHEMA
-from stageflow.session import path_exists, remove_own_folder
+from stageflow.schemas import STAGING_SCHEMA
+from stageflow.session import path_exists
 from stageflow.sources.tables import LeadTables, append, read_documents, read_target
 
 log = logging.getLogger(__name__)
@@ -54,20 +54,30 @@ def _read_intent(spark: SparkSession, path: str):
     return None if row is None else row.asDict()
 
 
-def idempotent_append(spark: SparkSession, rows: DataFrame, target_path: str, ledger: str, batch_id: int) -> bool:
+def idempotent_append(
+    spark: SparkSession,
+    rows: DataFrame,
+    target_path: str,
+    ledger: str,
+    batch_id: int,
+    row_count: int | None = None,
+) -> bool:
     """Append `rows` to the curated table once per batch id. Returns False when
-    the batch had already been appended by an earlier attempt."""
-    staged = f"{ledger}/rows/batch_id={batch_id}"
+    the batch had already been appended by an earlier attempt.
+
+    `row_count` is the number of rows `rows` yields; pass it when it is
+    cheaper to count the input (a promoted micro-batch has exactly one row
+    per staged row).
+    """
     intent_path = f"{ledger}/intent/batch_id={batch_id}"
-    rows.write.mode("overwrite").parquet(staged)
-    staged_rows = spark.read.schema(TARGET_SCHEMA).parquet(staged)
-    n = staged_rows.count()
+    n = rows.count() if row_count is None else row_count
     before = read_target(spark, target_path).count()
     intent = _read_intent(spark, intent_path)
     if intent is not None:
+        if intent["rows"] != n:
+            raise ConcurrentWriteError(f"batch {batch_id}: replay has {n} rows, first attempt had {intent['rows']}")
         if before == intent["target_before"] + intent["rows"]:
             log.info("batch %d was already appended; skipping", batch_id)
-            remove_own_folder(spark, staged)
             return False
         if before != intent["target_before"]:
             raise ConcurrentWriteError(
@@ -77,8 +87,7 @@ def idempotent_append(spark: SparkSession, rows: DataFrame, target_path: str, le
     spark.createDataFrame([(batch_id, before, n)], _INTENT_SCHEMA).coalesce(1).write.mode("overwrite").json(
         intent_path
     )
-    append(staged_rows, target_path)
-    remove_own_folder(spark, staged)
+    append(rows, target_path)
     return True
 
 
@@ -117,7 +126,7 @@ def promote_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         docs = read_documents(batch.sparkSession, tables.documents)
         rows = promoted_rows(batch, docs, clock, restrict_lookup=True)
-        idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id)
+        idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id, row_count=batch.count())
 
     writer = (
         staging_stream(spark, tables.staging, path_glob, max_files_per_trigger)
