@@ -50,6 +50,8 @@ def test_normal_run_appends_and_purges(spark, workdir):
     assert (report.dirty_cells_before, report.dirty_cells_after, report.outcome) == (3, 0, "purged")
     assert read_staging(spark, tables.staging).count() == 0
     assert read_staging(spark, tables.staging).schema == STAGING_SCHEMA
+    # The emptied table keeps a schema-bearing file: it reads without a declared schema.
+    assert spark.read.parquet(tables.staging).schema == STAGING_SCHEMA
     target = read_target(spark, tables.target)
     assert target.columns == list(TARGET_COLUMNS)
     expected = promoted_rows(staging_df(spark), documents_df(spark), RunClock(AS_OF)).unionByName(
