@@ -5,14 +5,20 @@ blanks and NUL characters count, and a NULL path never matches. The index is
 first reduced to one row per path (greatest non-NULL date), so the join is
 many-to-one and never multiplies leads. That reduction is a hash aggregate
 with a map-side partial step, so a path with millions of uploads costs one
-partial row per task. The join is left to Catalyst and adaptive execution:
-a small reduced index is broadcast at runtime from measured sizes, a large one
-is joined by shuffle, and a hot path on the lead side is split by the adaptive
-skew-join rule.
+partial row per task. The join strategy is left to Catalyst and adaptive
+execution: a small reduced index is broadcast from measured sizes, a large
+one is joined by shuffle.
+
+Skew on the lead side is handled in the join key itself. Leads without a path
+are salted so they do not all hash to one partition, and known hot paths
+(`hot_keys`) are salted over several buckets with their single lookup row
+replicated per bucket. Adaptive skew-join splitting covers what is left.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +47,16 @@ def hot_keys(leads: DataFrame, key: str, total_rows: int, min_share: float = HOT
     """Non-NULL keys carrying at least `min_share` of `total_rows` leads.
 
     One narrow aggregation of the key column (partial counts per task, then a
-    shuffle of one row per key and task). At most 1 / min_share keys qualify,
-    so the list collected to the driver has a proven size bound.
+    shuffle of one row per key and task). At most 1 / min_share keys can
+    qualify; the heaviest that many are kept even if `total_rows` is stale, so
+    the list collected to the driver has a fixed size bound. Salting any
+    subset of keys leaves the join's result unchanged.
     """
-    threshold = max(1, int(min_share * total_rows + 0.999999))
+    threshold = max(1, math.ceil(min_share * total_rows))
+    bound = max(1, int(1 / min_share))
     counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
-    found = [r[0] for r in counts.where(F.col("count") >= threshold).select(key).collect()]
-    if len(found) > int(1 / min_share):
-        raise RuntimeError("hot-key count exceeds its bound; the total row count is stale")
-    return found
+    heaviest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(bound)
+    return [r[0] for r in heaviest.select(key).collect()]
 
 
 def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
