@@ -206,12 +206,13 @@ def promote(
 
 
 def rewrite_staging(spark: SparkSession, staging_path: str, documents_path: str, as_of: datetime | None = None) -> int:
-    """Persist the backfilled meeting dates and the NUL removal into staging.
+    """Persist the backfilled meeting dates and the NUL removal into staging,
+    as an in-place update of the table would.
 
-    This is the in-place correction done as two table updates elsewhere. The
-    corrected rows are written in full to a scratch copy first, and staging is
-    replaced from it only then; rows that landed after the snapshot are carried
-    over unchanged. Returns the number of rows corrected.
+    The corrected rows are written in full to a scratch copy first, and staging
+    is replaced from it only then; rows that landed after the snapshot are
+    carried over unchanged. A second run may correct more dates, since cleaned
+    paths can then match. Returns the number of staging files rewritten.
     """
     clock = RunClock(as_of) if as_of else RunClock.now()
     require_schema(stored_schema(spark, staging_path), LEAD_SCHEMA)
