@@ -1,5 +1,6 @@
-"""Diagnostics of the staging backlog: why leads miss their PDF, how late they
-arrive, and where identifiers or names come in several versions.
+"""Diagnostics of the staging backlog and the document index: why leads miss
+their PDF, how late they arrive, where identifiers or names come in several
+versions, and which agencies' uploads carry unusable dates.
 
 Each one reduces the large side by key (map-side first) before any join or
 window, so a hot agency or PDF path is one row by the time data is exchanged.
@@ -7,11 +8,14 @@ window, so a hot agency or PDF path is one row by the time data is exchanged.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
-from stageflow.plans.common import documents, staging
+from stageflow.plans.common import documents, report_clock, staging, target
 from stageflow.schemas import LEAD_COLUMNS
 
 # Lateness threshold: created more than this long before it was staged.
@@ -127,3 +131,67 @@ FROM (SELECT {", ".join(LEAD_COLUMNS)}, count(*) AS n FROM lead_staging WHERE uu
       GROUP BY {", ".join(LEAD_COLUMNS)})
 GROUP BY uuid HAVING count(*) >= 2
 """
+
+
+def documents_per_agency(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Per agency and document type: uploads, distinct paths, and uploads that
+    are undated, dated beyond the horizon, or unreadable (no page count)."""
+    clock = report_clock(as_of)
+    docs = documents(spark, tables_dir)
+    return docs.groupBy("agency_id", "doc_type").agg(
+        F.count(F.lit(1)).alias("document_rows"),
+        F.countDistinct("uploaded_gcs_path").alias("distinct_paths"),
+        F.count_if(F.col("pdf_date").isNull()).alias("undated"),
+        F.count_if(is_future("pdf_date", clock)).alias("future_dated"),
+        F.count_if(F.col("page_count").isNull()).alias("unreadable"),
+        F.sum("file_size_bytes").cast("bigint").alias("total_bytes"),
+    )
+
+
+DOCUMENTS_PER_AGENCY_SQL = """
+SELECT agency_id, doc_type, count(*) AS document_rows, count(DISTINCT uploaded_gcs_path) AS distinct_paths,
+       count(*) FILTER (WHERE pdf_date IS NULL) AS undated,
+       count(*) FILTER (WHERE pdf_date > TIMESTAMPTZ '2025-07-28 12:00:00+00') AS future_dated,
+       count(*) FILTER (WHERE page_count IS NULL) AS unreadable,
+       CAST(sum(file_size_bytes) AS BIGINT) AS total_bytes
+FROM raw_documents GROUP BY agency_id, doc_type
+"""
+
+
+def target_versions_superseded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated lead identifiers that staging carries with a later modification
+    instant than every curated row of the identifier: rows a load appends as
+    newer content rather than as a repeat. Both tables are reduced to one row
+    per identifier before the join."""
+    staged = (
+        staging(spark, tables_dir)
+        .where(F.col("uuid").isNotNull())
+        .groupBy("uuid")
+        .agg(F.count(F.lit(1)).alias("staging_rows"), F.max("modified_at").alias("latest_staged_modified_at"))
+    )
+    curated = (
+        target(spark, tables_dir)
+        .where(F.col("uuid").isNotNull())
+        .groupBy("uuid")
+        .agg(F.count(F.lit(1)).alias("target_rows"), F.max("modified_at").alias("latest_target_modified_at"))
+    )
+    newer = F.col("latest_staged_modified_at").isNotNull() & (
+        F.col("latest_target_modified_at").isNull()
+        | (F.col("latest_staged_modified_at") > F.col("latest_target_modified_at"))
+    )
+    return (
+        curated.join(staged, "uuid", "inner")
+        .where(newer)
+        .select("uuid", "target_rows", "staging_rows", "latest_target_modified_at", "latest_staged_modified_at")
+    )
+
+
+TARGET_VERSIONS_SUPERSEDED_SQL = """
+SELECT t.uuid, t.target_rows, s.staging_rows, t.latest_target_modified_at, s.latest_staged_modified_at
+FROM (SELECT uuid, count(*) AS target_rows, max(modified_at) AS latest_target_modified_at
+      FROM lead_target WHERE uuid IS NOT NULL GROUP BY uuid) t
+JOIN (SELECT uuid, count(*) AS staging_rows, max(modified_at) AS latest_staged_modified_at
+      FROM lead_staging WHERE uuid IS NOT NULL GROUP BY uuid) s ON t.uuid = s.uuid
+WHERE s.latest_staged_modified_at IS NOT NULL
+  AND (t.latest_target_modified_at IS NULL OR s.latest_staged_modified_at > t.latest_target_modified_at)
+"""

@@ -55,6 +55,8 @@ CASES = [
     (dg.staging_arrivals_by_day, dg.STAGING_ARRIVALS_BY_DAY_SQL),
     (dg.agency_name_variants, dg.AGENCY_NAME_VARIANTS_SQL),
     (dg.restaged_lead_versions, dg.RESTAGED_LEAD_VERSIONS_SQL),
+    (dg.documents_per_agency, dg.DOCUMENTS_PER_AGENCY_SQL),
+    (dg.target_versions_superseded, dg.TARGET_VERSIONS_SUPERSEDED_SQL),
 ]
 
 
