@@ -3,7 +3,8 @@ or any named report over a folder of tables.
 
     python -m stageflow promote --staging S --documents D --target T [--as-of ISO] [--no-purge]
     python -m stageflow status --staging S
-    python -m stageflow stream --staging DIR --documents D --target T --checkpoint C [--every "5 minutes"]
+    python -m stageflow stream --staging DIR --documents D --target T --checkpoint C [--every "5 minutes"] [--max-files N]
+    python -m stageflow audit-stream --staging DIR --output O --checkpoint C [--every "5 minutes"]
     python -m stageflow report NAME --tables DIR [--as-of ISO] [--rows 20]
 
 Set spark.checkpoint.dir (for example with spark-submit --conf) to a folder
@@ -52,6 +53,13 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--checkpoint", required=True)
     st.add_argument("--as-of", type=datetime.fromisoformat)
     st.add_argument("--every", help="trigger interval; omit to process what has arrived and stop")
+    st.add_argument("--max-files", type=int, help="staging files per micro-batch")
+    au = sub.add_parser("audit-stream")
+    au.add_argument("--staging", required=True)
+    au.add_argument("--output", required=True)
+    au.add_argument("--checkpoint", required=True)
+    au.add_argument("--every")
+    au.add_argument("--max-files", type=int)
     r = sub.add_parser("report")
     r.add_argument("name")
     r.add_argument("--tables", required=True)
@@ -71,7 +79,26 @@ def main(argv: list[str] | None = None) -> int:
 
         tables = LeadTables(args.staging, args.documents, args.target)
         query = promote_stream(
-            spark, tables, args.checkpoint, args.as_of, available_now=not args.every, processing_time=args.every
+            spark,
+            tables,
+            args.checkpoint,
+            args.as_of,
+            available_now=not args.every,
+            processing_time=args.every,
+            max_files_per_trigger=args.max_files,
+        )
+        query.awaitTermination()
+    elif args.command == "audit-stream":
+        from stageflow.streaming import audit_stream
+
+        query = audit_stream(
+            spark,
+            args.staging,
+            args.output,
+            args.checkpoint,
+            available_now=not args.every,
+            processing_time=args.every,
+            max_files_per_trigger=args.max_files,
         )
         query.awaitTermination()
     else:

@@ -27,3 +27,18 @@ def test_promote(spark, workdir, capsys):
     assert (report["rows_added"], report["outcome"]) == (12, "purged")
     assert read_target(spark, tables.target).count() == 17
     assert read_staging(spark, tables.staging).count() == 0
+
+
+def test_stream_commands(spark, workdir):
+    from .fixtures import LEAD_CASES, staging_df
+
+    tables = LeadTables.in_folder(write_tables(spark, workdir, cases=[], target_rows=0))
+    arrivals = f"{workdir}/arrivals"
+    staging_df(spark, LEAD_CASES[:6]).write.parquet(f"{arrivals}")
+    staging_df(spark, LEAD_CASES[6:]).write.mode("append").parquet(f"{arrivals}")
+    common = ["--staging", arrivals, "--documents", tables.documents, "--target", tables.target]
+    assert main(["stream", *common, "--checkpoint", f"{workdir}/ck", "--max-files", "1", "--as-of", "2025-01-10T15:30:00"]) == 0
+    assert read_target(spark, tables.target).count() == 12
+    out = f"{workdir}/audit"
+    assert main(["audit-stream", "--staging", arrivals, "--output", out, "--checkpoint", f"{workdir}/ck2"]) == 0
+    assert spark.read.parquet(out).first()["title_bad"] == 2
