@@ -113,7 +113,7 @@ def purge_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:
     """
     late = files_since(spark, snapshot)
     kept = late.read(spark, STAGING_SCHEMA)
-    replace_table(spark, snapshot.path, kept, STAGING_SCHEMA, "staging-purge")
+    replace_table(spark, snapshot.location, kept, STAGING_SCHEMA, "staging-purge")
 
 
 def purge_if_verified(

@@ -1,9 +1,10 @@
 """Reading and writing the lead tables.
 
-Tables are Parquet folders (or single files) addressed by path. Reads use the
-declared schemas. Writes go through Spark's committers: the curated table is
-only ever appended to, and staging is replaced only from a copy that has
-already been written completely.
+A table is addressed either by a path to a Parquet folder (or single file) or
+by the name of a Parquet table in the session catalog. Reads use the declared
+schemas (by column name). Writes go through Spark's committers: the curated
+table is only ever appended to, by column name, and staging is replaced only
+from a copy that has already been written completely.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stageflow.schemas import DOCUMENTS_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
@@ -38,21 +41,44 @@ class LeadTables:
         )
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STAGING_SCHEMA).parquet(path)
+_TABLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}$")
+
+
+def is_catalog_table(spark: SparkSession, location: str) -> bool:
+    """TRUE when `location` names an existing catalog table rather than a path."""
+    return bool(_TABLE_NAME.match(location)) and spark.catalog.tableExists(location)
+
+
+def _catalog_read(spark: SparkSession, name: str) -> DataFrame:
+    # Pick up files other writers added since this session last listed them.
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def read_table(spark: SparkSession, location: str, schema) -> DataFrame:
+    """The table's declared columns, in declared order."""
+    if is_catalog_table(spark, location):
+        return _catalog_read(spark, location).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(location)
+
+
+def read_staging(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, STAGING_SCHEMA)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, DOCUMENTS_SCHEMA)
 
 
-def read_target(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TARGET_SCHEMA).parquet(path)
+def read_target(spark: SparkSession, location: str) -> DataFrame:
+    return read_table(spark, location, TARGET_SCHEMA)
 
 
-def stored_schema(spark: SparkSession, path: str):
-    """The schema as stored in the files, not the declared one."""
-    return spark.read.parquet(path).schema
+def stored_schema(spark: SparkSession, location: str):
+    """The schema as stored (files or catalog), not the declared one."""
+    if is_catalog_table(spark, location):
+        return _catalog_read(spark, location).schema
+    return spark.read.parquet(location).schema
 
 
 @dataclass(frozen=True)
@@ -63,7 +89,7 @@ class Snapshot:
     a run can count, load and later purge exactly the same rows.
     """
 
-    path: str
+    location: str
     files: tuple[str, ...]
 
     def read(self, spark: SparkSession, schema=STAGING_SCHEMA) -> DataFrame:
@@ -72,36 +98,49 @@ class Snapshot:
         return spark.read.schema(schema).parquet(*self.files)
 
 
-def take_snapshot(spark: SparkSession, path: str, schema=STAGING_SCHEMA) -> Snapshot:
-    files = tuple(sorted(spark.read.schema(schema).parquet(path).inputFiles()))
-    return Snapshot(path, files)
+def take_snapshot(spark: SparkSession, location: str, schema=STAGING_SCHEMA) -> Snapshot:
+    """The table's current data files (listed afresh)."""
+    if is_catalog_table(spark, location):
+        files = _catalog_read(spark, location).inputFiles()
+    else:
+        files = spark.read.schema(schema).parquet(location).inputFiles()
+    return Snapshot(location, tuple(sorted(files)))
 
 
 def files_since(spark: SparkSession, snapshot: Snapshot, schema=STAGING_SCHEMA) -> Snapshot:
     """The files of the table now that were not in `snapshot`."""
-    now = take_snapshot(spark, snapshot.path, schema)
+    now = take_snapshot(spark, snapshot.location, schema)
     pinned = set(snapshot.files)
-    return Snapshot(snapshot.path, tuple(f for f in now.files if f not in pinned))
+    return Snapshot(snapshot.location, tuple(f for f in now.files if f not in pinned))
 
 
-def append(df: DataFrame, path: str) -> None:
+def append(df: DataFrame, location: str) -> None:
     """Append rows to the curated table, columns matched by name."""
-    df.select(*TARGET_COLUMNS).write.mode("append").parquet(path)
+    rows = df.select(*TARGET_COLUMNS)
+    if is_catalog_table(rows.sparkSession, location):
+        rows.write.mode("append").saveAsTable(location)
+    else:
+        rows.write.mode("append").parquet(location)
 
 
-def replace_table(spark: SparkSession, path: str, df: DataFrame, schema, purpose: str) -> None:
-    """Replace the table at `path` with the rows of `df`.
+def replace_table(spark: SparkSession, location: str, df: DataFrame, schema, purpose: str) -> None:
+    """Replace the table's rows with the rows of `df`.
 
     The rows are first written in full to a scratch folder under the checkpoint
     root, so the old data stays in place until a complete new copy exists and
-    `df` may itself read from `path`. The table is then overwritten from that
-    copy and the copy removed.
+    `df` may itself read from the table. The table is then overwritten from
+    that copy (a catalog table keeps its definition) and the copy removed.
     """
     scratch = new_scratch_folder(spark, purpose)
     df.write.mode("overwrite").parquet(scratch)
     try:
-        spark.read.schema(schema).parquet(scratch).write.mode("overwrite").parquet(path)
+        copy = spark.read.schema(schema).parquet(scratch)
+        if is_catalog_table(spark, location):
+            columns = spark.table(location).columns
+            copy.select(*columns).write.insertInto(location, overwrite=True)
+        else:
+            copy.write.mode("overwrite").parquet(location)
     except Exception:
-        log.error("replacing %s failed; its complete new contents are kept at %s", path, scratch)
+        log.error("replacing %s failed; its complete new contents are kept at %s", location, scratch)
         raise
     remove_own_folder(spark, scratch)

@@ -25,6 +25,7 @@ def spark():
     from pyspark.sql import SparkSession
 
     checkpoint = tempfile.mkdtemp(prefix="stageflow-ckpt-")
+    warehouse = tempfile.mkdtemp(prefix="stageflow-warehouse-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("stageflow-tests")
@@ -33,6 +34,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", warehouse)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
