@@ -21,7 +21,7 @@ from dataclasses import asdict
 from datetime import datetime
 
 from stageflow.plans import backfill, backlog, diagnostics, documents, promotion, quality
-from stageflow.session import build_session
+from stageflow.session import build_session, size_for_tables
 from stageflow.sources.tables import LeadTables
 
 REPORT_MODULES = (documents, backfill, quality, backlog, promotion, diagnostics)
@@ -68,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command in ("promote", "stream"):
+        size_for_tables(spark, args.staging, args.documents)
     if args.command == "promote":
         tables = LeadTables(args.staging, args.documents, args.target)
         report = promotion.promote(spark, tables, args.as_of, purge=not args.no_purge)

@@ -65,3 +65,47 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hadoop_path = _fs_and_path(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+# Target bytes per shuffle partition and per file split: large enough to keep
+# task counts manageable at tens of terabytes, small enough that a partition
+# of wide lead rows sorts and hashes in executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def table_bytes(spark: SparkSession, *locations: str) -> int:
+    """Bytes on storage under the given table paths (metadata only)."""
+    total = 0
+    for location in locations:
+        fs, hadoop_path = _fs_and_path(spark, location)
+        if fs.exists(hadoop_path):
+            total += int(fs.getContentSummary(hadoop_path).getLength())
+    return total
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and split settings for a job reading `input_bytes`.
+
+    The initial shuffle partition count is the input volume over
+    `partition_bytes`, clamped to [200, 50000]; adaptive execution then merges
+    small partitions toward the same advisory size and splits skewed ones.
+    """
+    partitions = max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
+def size_for_tables(spark: SparkSession, *locations: str) -> dict[str, str]:
+    """Apply `sizing_conf` for the given table paths to the session; returns it.
+    Catalog names are skipped (their size comes from the catalog statistics)."""
+    paths = [loc for loc in locations if "/" in loc or ":" in loc]
+    conf = sizing_conf(table_bytes(spark, *paths))
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

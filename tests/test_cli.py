@@ -4,12 +4,29 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from stageflow.__main__ import main
 from stageflow.sources.tables import LeadTables, read_staging, read_target
 
 from .fixtures import write_tables
 
 
+@pytest.fixture(autouse=True)
+def keep_session_settings(spark):
+    """The command line sizes shuffles for its tables; restore the test settings."""
+    keys = (
+        "spark.sql.shuffle.partitions",
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    )
+    saved = {k: spark.conf.get(k) for k in keys}
+    yield
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
 def test_report_and_status(spark, workdir, capsys):
     folder = write_tables(spark, workdir)
     assert main(["report", "backfill_outcome_counts", "--tables", folder, "--as-of", "2025-01-10T15:30:00+00:00"]) == 0

@@ -156,3 +156,19 @@ def test_salted_hot_keys_give_the_same_rows(spark):
     assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_bf_bucket" in plan
+
+
+def test_sizing_conf_scales_and_clamps():
+    from stageflow.session import sizing_conf
+
+    assert sizing_conf(0)["spark.sql.shuffle.partitions"] == "200"
+    assert sizing_conf(100 * 2**40)["spark.sql.shuffle.partitions"] == "50000"
+    assert sizing_conf(1000 * 256 * 2**20)["spark.sql.shuffle.partitions"] == "1000"
+
+
+def test_table_bytes_reads_sizes(spark, workdir):
+    from stageflow.session import table_bytes
+
+    folder = write_tables(spark, workdir)
+    assert table_bytes(spark, f"{folder}/lead_staging.parquet") > 0
+    assert table_bytes(spark, f"{folder}/missing") == 0
