@@ -100,7 +100,9 @@ def promoted_rows(
     staged), NULs removed from the text columns, conformed to the curated schema.
     `restrict_lookup` suits small slices of staging and `hot` lists PDF paths
     to salt in the join (see `attach_latest`)."""
-    backfilled = backfill(leads, docs, clock, restrict_lookup=restrict_lookup, hot=hot)
+    backfilled = backfill(
+        leads, docs, clock, restrict_lookup=restrict_lookup, hot=hot, salt_columns=LEAD_SALT
+    )
     return conform(scrub(backfilled), TARGET_SCHEMA)
 
 
