@@ -65,3 +65,22 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, query, sql):
     tables_dir = os.path.join(data_root, folder)
     assert_same(query(spark, tables_dir), tables_dir, sql)
+
+
+ZONE_CASES = [
+    (dc.clamp_future_dates, dc.CLAMP_FUTURE_DATES_SQL),
+    (bf.backfill_meeting_dates, bf.BACKFILL_MEETING_DATES_SQL),
+    (dg.staging_arrivals_by_day, dg.STAGING_ARRIVALS_BY_DAY_SQL),
+    (pr.promote_batch, pr.PROMOTE_BATCH_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ZONE_CASES, ids=[q.__name__ for q, _ in ZONE_CASES])
+def test_report_ignores_session_time_zone(spark, data_root, query, sql):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(query(spark, tables_dir), tables_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
