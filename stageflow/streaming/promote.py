@@ -30,7 +30,7 @@ from stageflow.functions.dates import RunClock
 from stageflow.plans.promotion import promoted_rows
 from stageflow.schemas import STAGING_SCHEMA
 from stageflow.session import path_exists
-from stageflow.sources.tables import LeadTables, append, read_documents, read_target
+from stageflow.sources.tables import LeadTables, append, is_catalog_table, read_documents, read_target
 
 log = logging.getLogger(__name__)
 
@@ -91,14 +91,20 @@ def idempotent_append(
     return True
 
 
-def staging_stream(spark: SparkSession, staging_dir: str, path_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Staging as a file stream with the declared schema."""
-    reader = spark.readStream.schema(STAGING_SCHEMA)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
+def staging_stream(
+    spark: SparkSession, staging: str, path_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Staging as a file stream with the declared schema; `staging` is a folder
+    or the name of a Parquet table in the catalog."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(staging_dir)
+    if is_catalog_table(spark, staging):
+        return reader.table(staging).select(*STAGING_SCHEMA.fieldNames())
+    reader = reader.schema(STAGING_SCHEMA)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
+    return reader.parquet(staging)
 
 
 def promote_stream(

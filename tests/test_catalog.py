@@ -49,3 +49,18 @@ def test_rewrite_on_a_catalog_table(spark):
     rows = read_staging(spark, tables.staging).collect()
     assert len(rows) == 12
     assert all(NUL not in (v or "") for r in rows for v in r if isinstance(v, str))
+
+
+def test_stream_from_and_to_catalog_tables(spark, workdir):
+    from stageflow.functions.dates import RunClock
+    from stageflow.plans.promotion import promoted_rows
+    from stageflow.streaming import promote_stream
+
+    tables = _catalog_tables(spark)
+    before = read_target(spark, tables.target).count()
+    promote_stream(spark, tables, f"{workdir}/checkpoint", AS_OF).awaitTermination()
+    promote_stream(spark, tables, f"{workdir}/checkpoint", AS_OF).awaitTermination()
+    target = read_target(spark, tables.target)
+    assert target.count() == before + 12
+    expected = promoted_rows(staging_df(spark), documents_df(spark), RunClock(AS_OF))
+    assert expected.exceptAll(target).isEmpty()
