@@ -37,7 +37,7 @@ def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | Non
 
 # Staging joined to the latest date per path, with the backfill outcome and the
 # new meeting date at the pinned report instant.
-_BACKFILLED_SQL = """
+BACKFILLED_SQL = """
 WITH latest AS (
   SELECT uploaded_gcs_path AS path, max(pdf_date) AS latest
   FROM raw_documents WHERE uploaded_gcs_path IS NOT NULL GROUP BY uploaded_gcs_path),
@@ -61,7 +61,7 @@ def backfill_meeting_dates(spark: SparkSession, tables_dir: str, as_of: datetime
     )
 
 
-BACKFILL_MEETING_DATES_SQL = _BACKFILLED_SQL + """
+BACKFILL_MEETING_DATES_SQL = BACKFILLED_SQL + """
 SELECT uuid, pdf_url, old_meeting_date, new_meeting_date AS meeting_date, outcome FROM b
 """
 
@@ -71,7 +71,7 @@ def backfill_outcome_counts(spark: SparkSession, tables_dir: str, as_of: datetim
     return outcome_counts(backfilled_leads(spark, tables_dir, as_of))
 
 
-BACKFILL_OUTCOME_COUNTS_SQL = _BACKFILLED_SQL + """
+BACKFILL_OUTCOME_COUNTS_SQL = BACKFILLED_SQL + """
 SELECT count(*) FILTER (WHERE outcome = 'copied') AS copied,
        count(*) FILTER (WHERE outcome = 'clamped') AS clamped,
        count(*) FILTER (WHERE outcome = 'nulled') AS nulled,
@@ -86,7 +86,7 @@ def backfill_by_agency(spark: SparkSession, tables_dir: str, as_of: datetime | N
     return outcome_counts(backfilled_leads(spark, tables_dir, as_of), "outcome", "agency_id")
 
 
-BACKFILL_BY_AGENCY_SQL = _BACKFILLED_SQL + """
+BACKFILL_BY_AGENCY_SQL = BACKFILLED_SQL + """
 SELECT agency_id,
        count(*) FILTER (WHERE outcome = 'copied') AS copied,
        count(*) FILTER (WHERE outcome = 'clamped') AS clamped,
@@ -106,7 +106,7 @@ def backfill_erased_dates(spark: SparkSession, tables_dir: str, as_of: datetime
     )
 
 
-BACKFILL_ERASED_DATES_SQL = _BACKFILLED_SQL + """
+BACKFILL_ERASED_DATES_SQL = BACKFILLED_SQL + """
 SELECT uuid, pdf_url, old_meeting_date AS meeting_date FROM b
 WHERE outcome = 'nulled' AND old_meeting_date IS NOT NULL
 """
@@ -121,7 +121,7 @@ def backfill_changed_rows(spark: SparkSession, tables_dir: str, as_of: datetime
     )
 
 
-BACKFILL_CHANGED_ROWS_SQL = _BACKFILLED_SQL + """
+BACKFILL_CHANGED_ROWS_SQL = BACKFILLED_SQL + """
 SELECT count(*) FILTER (WHERE matched) AS rows_matched,
        count(*) FILTER (WHERE new_meeting_date IS DISTINCT FROM old_meeting_date) AS rows_changed
 FROM b
@@ -136,7 +136,7 @@ def match_coverage(spark: SparkSession, tables_dir: str, as_of: datetime | None
     )
 
 
-MATCH_COVERAGE_SQL = _BACKFILLED_SQL + """
+MATCH_COVERAGE_SQL = BACKFILLED_SQL + """
 SELECT count(*) FILTER (WHERE matched AND new_meeting_date IS NOT NULL) AS updated_count FROM b
 """
 
@@ -161,7 +161,7 @@ def match_coverage_stages(spark: SparkSession, tables_dir: str, as_of: datetime
     )
 
 
-MATCH_COVERAGE_STAGES_SQL = _BACKFILLED_SQL + """
+MATCH_COVERAGE_STAGES_SQL = BACKFILLED_SQL + """
 , paths AS (SELECT DISTINCT uploaded_gcs_path AS path FROM raw_documents WHERE uploaded_gcs_path IS NOT NULL)
 SELECT count(*) FILTER (WHERE matched AND old_meeting_date IS NOT NULL) AS before_backfill,
        count(*) FILTER (WHERE matched AND new_meeting_date IS NOT NULL) AS after_backfill,
@@ -185,7 +185,7 @@ def unmatched_leads(spark: SparkSession, tables_dir: str, as_of: datetime | None
     )
 
 
-UNMATCHED_LEADS_SQL = _BACKFILLED_SQL + """
+UNMATCHED_LEADS_SQL = BACKFILLED_SQL + """
 SELECT uuid, pdf_url, agency_id, meeting_date,
        CASE WHEN pdf_url IS NULL THEN 'no_pdf_url' ELSE 'no_document' END AS reason
 FROM b WHERE outcome = 'unmatched'
@@ -202,7 +202,7 @@ def unclamped_future_meeting_dates(spark: SparkSession, tables_dir: str, as_of:
     )
 
 
-UNCLAMPED_FUTURE_MEETING_DATES_SQL = _BACKFILLED_SQL + """
+UNCLAMPED_FUTURE_MEETING_DATES_SQL = BACKFILLED_SQL + """
 SELECT uuid, pdf_url, agency_id, new_meeting_date AS meeting_date FROM b
 WHERE new_meeting_date > TIMESTAMPTZ '2025-07-28 12:00:00+00'
 """

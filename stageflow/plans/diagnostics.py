@@ -8,13 +8,14 @@ window, so a hot agency or PDF path is one row by the time data is exchanged.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
+from stageflow.plans.backfill import BACKFILLED_SQL, backfilled_leads
 from stageflow.plans.common import documents, report_clock, staging, target
 from stageflow.schemas import LEAD_COLUMNS
 
@@ -195,3 +196,73 @@ JOIN (SELECT uuid, count(*) AS staging_rows, max(modified_at) AS latest_staged_m
 WHERE s.latest_staged_modified_at IS NOT NULL
   AND (t.latest_target_modified_at IS NULL OR s.latest_staged_modified_at > t.latest_target_modified_at)
 """
+
+
+# Placeholder meeting dates that extraction writes when it finds no real date.
+PLACEHOLDER_DATES = {
+    "placeholder_1900": datetime(1900, 1, 1, tzinfo=timezone.utc),
+    "default_2025_01_01": datetime(2025, 1, 1, tzinfo=timezone.utc),
+}
+DATE_CATEGORIES = ("missing", "placeholder_1900", "default_2025_01_01", "beyond_horizon", "plausible")
+
+
+def _date_category(c: Column, clock) -> Column:
+    expr = F.when(c.isNull(), F.lit("missing"))
+    for name, value in PLACEHOLDER_DATES.items():
+        expr = expr.when(c == F.lit(value), F.lit(name))
+    return expr.when(is_future(c, clock), F.lit("beyond_horizon")).otherwise(F.lit("plausible"))
+
+
+def meeting_date_quality(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Staged meeting dates by kind (missing, 1900-01-01 placeholder,
+    2025-01-01 default, beyond the horizon, plausible), as staged and after
+    the backfill: what the correction fixes and what it leaves."""
+    b = backfilled_leads(spark, tables_dir, as_of)
+    clock = report_clock(as_of)
+    staged = b.select(_date_category(F.col("old_meeting_date"), clock).alias("category"), F.lit(1).alias("_s"), F.lit(0).alias("_a"))
+    after = b.select(_date_category(F.col("meeting_date"), clock).alias("category"), F.lit(0).alias("_s"), F.lit(1).alias("_a"))
+    counted = (
+        staged.unionByName(after)
+        .groupBy("category")
+        .agg(F.sum("_s").cast("bigint").alias("staged_rows"), F.sum("_a").cast("bigint").alias("after_backfill_rows"))
+    )
+    return counted
+
+
+MEETING_DATE_QUALITY_SQL = BACKFILLED_SQL + """
+, cats AS (
+  SELECT CASE WHEN old_meeting_date IS NULL THEN 'missing'
+              WHEN old_meeting_date = TIMESTAMPTZ '1900-01-01 00:00:00+00' THEN 'placeholder_1900'
+              WHEN old_meeting_date = TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'default_2025_01_01'
+              WHEN old_meeting_date > TIMESTAMPTZ '2025-07-28 12:00:00+00' THEN 'beyond_horizon'
+              ELSE 'plausible' END AS category, 1 AS s, 0 AS a FROM b
+  UNION ALL
+  SELECT CASE WHEN new_meeting_date IS NULL THEN 'missing'
+              WHEN new_meeting_date = TIMESTAMPTZ '1900-01-01 00:00:00+00' THEN 'placeholder_1900'
+              WHEN new_meeting_date = TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'default_2025_01_01'
+              WHEN new_meeting_date > TIMESTAMPTZ '2025-07-28 12:00:00+00' THEN 'beyond_horizon'
+              ELSE 'plausible' END, 0, 1 FROM b)
+SELECT category, CAST(sum(s) AS BIGINT) AS staged_rows, CAST(sum(a) AS BIGINT) AS after_backfill_rows
+FROM cats GROUP BY category
+"""
+
+TOP_CITED = 20
+
+
+def top_cited_pdfs(spark: SparkSession, tables_dir: str, top: int = TOP_CITED) -> DataFrame:
+    """The `top` PDF paths cited by the most staged leads (ties by path), with
+    their share of all leads: the paths that concentrate the backfill join.
+    The ranking is a top-k over one row per path (each task keeps its own
+    top k before the final merge); the total is one count."""
+    leads = staging(spark, tables_dir)
+    total = leads.count()
+    per_path = leads.where(F.col("pdf_url").isNotNull()).groupBy("pdf_url").agg(F.count(F.lit(1)).alias("lead_rows"))
+    ranked = per_path.orderBy(F.desc("lead_rows"), F.asc("pdf_url")).limit(top)
+    return ranked.select("pdf_url", "lead_rows", (F.col("lead_rows") / F.lit(max(total, 1))).alias("lead_share"))
+
+
+TOP_CITED_PDFS_SQL = """
+SELECT pdf_url, lead_rows, lead_rows / (SELECT count(*) FROM lead_staging) AS lead_share
+FROM (SELECT pdf_url, count(*) AS lead_rows FROM lead_staging WHERE pdf_url IS NOT NULL GROUP BY pdf_url)
+ORDER BY lead_rows DESC, pdf_url ASC LIMIT 20
+"""

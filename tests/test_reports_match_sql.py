@@ -57,6 +57,8 @@ CASES = [
     (dg.restaged_lead_versions, dg.RESTAGED_LEAD_VERSIONS_SQL),
     (dg.documents_per_agency, dg.DOCUMENTS_PER_AGENCY_SQL),
     (dg.target_versions_superseded, dg.TARGET_VERSIONS_SUPERSEDED_SQL),
+    (dg.meeting_date_quality, dg.MEETING_DATE_QUALITY_SQL),
+    (dg.top_cited_pdfs, dg.TOP_CITED_PDFS_SQL),
 ]
 
 
