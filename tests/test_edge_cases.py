@@ -172,3 +172,14 @@ def test_table_bytes_reads_sizes(spark, workdir):
     folder = write_tables(spark, workdir)
     assert table_bytes(spark, f"{folder}/lead_staging.parquet") > 0
     assert table_bytes(spark, f"{folder}/missing") == 0
+
+
+def test_operators_take_another_character(spark):
+    # Made-up values holding the unit separator U+001F instead of NUL.
+    sep = "\u001f"
+    cases = [("s1", "a.pdf", OLD, f"x{sep}y{sep}", None, None), ("s2", "b.pdf", OLD, "clean", None, None)]
+    df = staging_df(spark, cases)
+    assert audit(df, char=sep).first()["title_bad"] == 1
+    assert audit(df).first()["title_bad"] == 0
+    assert {r["uuid"]: r["title"] for r in scrub(df, char=sep).collect()} == {"s1": "xy", "s2": "clean"}
+    assert [(r["uuid"], r["nul_count"]) for r in nul_cells(df, char=sep).collect()] == [("s1", 2)]
