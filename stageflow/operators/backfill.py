@@ -41,10 +41,20 @@ HOT_KEY_BUCKETS = 64
 # A key is hot when it carries at least this share of all leads; there can be
 # at most 1 / HOT_KEY_SHARE such keys, which bounds the hot-key list.
 HOT_KEY_SHARE = 0.01
+# ... and at least this many leads: below that one join partition holds the
+# key's rows comfortably and salting would only add work.
+HOT_KEY_MIN_ROWS = 50_000
 
 
-def hot_keys(leads: DataFrame, key: str, total_rows: int, min_share: float = HOT_KEY_SHARE) -> list:
-    """Non-NULL keys carrying at least `min_share` of `total_rows` leads.
+def hot_keys(
+    leads: DataFrame,
+    key: str,
+    total_rows: int,
+    min_share: float = HOT_KEY_SHARE,
+    min_rows: int = HOT_KEY_MIN_ROWS,
+) -> list:
+    """Non-NULL keys carrying at least `min_share` of `total_rows` leads and at
+    least `min_rows` leads.
 
     One narrow aggregation of the key column (partial counts per task, then a
     shuffle of one row per key and task). At most 1 / min_share keys can
@@ -52,7 +62,7 @@ def hot_keys(leads: DataFrame, key: str, total_rows: int, min_share: float = HOT
     the list collected to the driver has a fixed size bound. Salting any
     subset of keys leaves the join's result unchanged.
     """
-    threshold = max(1, math.ceil(min_share * total_rows))
+    threshold = max(1, min_rows, math.ceil(min_share * total_rows))
     bound = max(1, int(1 / min_share))
     counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(bound)

@@ -9,8 +9,8 @@ One run:
 4. counts the curated table;
 5. appends one promoted row per staged row: meeting date backfilled from the
    latest document date of its path, NULs removed, conformed to the 24 curated
-   columns. PDF paths cited by at least 1 % of the leads are salted in the
-   join. The re-audit of the cleaned values is observed during this write,
+   columns. PDF paths cited by at least 1 % of the leads (and by enough
+   leads to matter) are salted in the join. The re-audit of the cleaned values is observed during this write,
    so it costs no extra scan;
 6. recounts the curated table from a fresh read;
 7. purges the pinned staging rows only if the curated table grew by exactly
@@ -35,7 +35,17 @@ from pyspark.sql import types as T
 from stageflow.functions.dates import RunClock
 from stageflow.functions.reconcile import PURGED, reconcile_value
 from stageflow.functions.text import dirty_cell_count
-from stageflow.operators.backfill import CLAMPED, COPIED, NULLED, UNMATCHED, attach_latest, backfill, hot_keys, outcome
+from stageflow.operators.backfill import (
+    CLAMPED,
+    COPIED,
+    HOT_KEY_MIN_ROWS,
+    NULLED,
+    UNMATCHED,
+    attach_latest,
+    backfill,
+    hot_keys,
+    outcome,
+)
 from stageflow.operators.conform import conform, require_schema
 from stageflow.operators.profile import row_count
 from stageflow.operators.quality import scrub
@@ -147,10 +157,13 @@ def promote(
     *,
     purge: bool = True,
     on_step: StepHook | None = None,
+    hot_path_min_rows: int = HOT_KEY_MIN_ROWS,
 ) -> PromotionReport:
     """Run one promotion of `tables.staging` into `tables.target`.
 
     `as_of` fixes the run instant for the date clamp (now when omitted).
+    PDF paths cited by at least 1 % of the leads and at least
+    `hot_path_min_rows` leads are salted in the backfill join.
     Raises SchemaMismatch before writing anything if staging has drifted.
     """
     clock = RunClock(as_of) if as_of else RunClock.now()
@@ -171,7 +184,7 @@ def promote(
     target_before = read_target(spark, tables.target).count()
     notify("counted_target", {"target_before": target_before})
 
-    hot = hot_keys(leads, "pdf_url", source_rows)
+    hot = hot_keys(leads, "pdf_url", source_rows, min_rows=hot_path_min_rows)
     if hot:
         log.info("spreading %d PDF paths that each carry at least 1%% of the leads", len(hot))
     batch = promoted_rows(leads, read_documents(spark, tables.documents), clock, hot=hot)

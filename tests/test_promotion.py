@@ -45,7 +45,8 @@ def test_guard_verdicts(counts, verdict):
 
 def test_normal_run_appends_and_purges(spark, workdir):
     tables = _tables(spark, workdir)
-    report = promote(spark, tables, AS_OF)
+    # Every path with a lead counts as hot here, so the salted join is exercised.
+    report = promote(spark, tables, AS_OF, hot_path_min_rows=1)
     assert (report.source_rows, report.target_before, report.target_after) == (12, 5, 17)
     assert (report.dirty_cells_before, report.dirty_cells_after, report.outcome) == (3, 0, "purged")
     assert read_staging(spark, tables.staging).count() == 0

@@ -70,7 +70,7 @@ def test_promotion_matches_plain_python(spark, leads, docs, curated):
     ).write.parquet(tables.documents)
     spark.createDataFrame(target_rows, TARGET_SCHEMA).write.parquet(tables.target)
 
-    report = promote(spark, tables, AS_OF)
+    report = promote(spark, tables, AS_OF, hot_path_min_rows=1)
 
     expected = Counter(target_rows) + Counter(_expected_added(staging_rows, doc_rows))
     assert Counter(tuple(r) for r in read_target(spark, tables.target).collect()) == expected

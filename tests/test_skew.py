@@ -59,7 +59,7 @@ def _largest_partition_share(df) -> float:
 
 def test_hot_and_null_paths_are_spread(spark, shuffle_join):
     leads, docs, clock = _skewed_staging(spark), documents_df(spark), RunClock(AS_OF)
-    hot = hot_keys(leads, "pdf_url", ROWS)
+    hot = hot_keys(leads, "pdf_url", ROWS, min_rows=1)
     assert hot == ["a.pdf"]
     salted = backfill(leads, docs, clock, hot=hot)
     assert salted.count() == ROWS
