@@ -121,15 +121,19 @@ def promote_stream(
     """Start the incremental promotion of `tables.staging` (a folder of arriving
     files) into `tables.target`. With `available_now` the query processes what
     has arrived and stops; otherwise it triggers every `processing_time`.
+    `as_of` fixes the run instant for every micro-batch; without it each
+    micro-batch uses the time it starts.
 
     The document index is read as a static lookup at each micro-batch, so
     documents indexed between triggers are used by later batches; only the
     uploads of paths cited in the micro-batch are aggregated.
     """
-    clock = RunClock(as_of) if as_of else RunClock.now()
+    fixed_clock = RunClock(as_of) if as_of else None
     ledger = f"{checkpoint.rstrip('/')}/sink"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch is a run: without a fixed as_of it reads the clock.
+        clock = fixed_clock or RunClock.now()
         docs = read_documents(batch.sparkSession, tables.documents)
         rows = promoted_rows(batch, docs, clock, restrict_lookup=True)
         idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id, row_count=batch.count())
