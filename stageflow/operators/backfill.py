@@ -69,6 +69,25 @@ def hot_keys(
     return [r[0] for r in heaviest.select(key).collect()]
 
 
+def adaptive_skew_split(spark) -> bool:
+    """TRUE when adaptive execution will split skewed join partitions itself."""
+    enabled = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return enabled and skew
+
+
+def hot_keys_unless_adaptive(leads: DataFrame, key: str) -> list | None:
+    """Hot keys to salt when adaptive skew splitting is off, else None.
+
+    Reports lean on adaptive execution for hot keys; on a session without it
+    they pay one narrow pre-aggregation instead of risking one oversized
+    join partition.
+    """
+    if adaptive_skew_split(leads.sparkSession):
+        return None
+    return hot_keys(leads, key, leads.count())
+
+
 def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
     """The join key, with NULL replaced by a salt derived from `salt_columns`.
 

@@ -44,6 +44,7 @@ from stageflow.operators.backfill import (
     attach_latest,
     backfill,
     hot_keys,
+    hot_keys_unless_adaptive,
     outcome,
 )
 from stageflow.operators.conform import conform, require_schema
@@ -269,7 +270,8 @@ def promote_preview(spark: SparkSession, tables_dir: str, as_of: datetime | None
     narrow = staging(spark, tables_dir).select(
         "pdf_url", "uuid", "staged_at", dirty_cell_count(TEXT_COLUMNS).alias("_dirty")
     )
-    joined = attach_latest(narrow, documents(spark, tables_dir), salt_columns=LEAD_SALT).withColumn(
+    hot = hot_keys_unless_adaptive(narrow, "pdf_url")
+    joined = attach_latest(narrow, documents(spark, tables_dir), salt_columns=LEAD_SALT, hot=hot).withColumn(
         "outcome", outcome(clock)
     )
     lead_side = joined.agg(

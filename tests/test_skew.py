@@ -72,3 +72,13 @@ def test_without_salting_the_hot_path_piles_up(spark, shuffle_join):
     leads, docs, clock = _skewed_staging(spark), documents_df(spark), RunClock(AS_OF)
     plain = backfill(leads, docs, clock)
     assert _largest_partition_share(plain) >= 0.4
+
+
+def test_reports_salt_hot_paths_without_adaptive_execution(spark, shuffle_join, workdir):
+    from stageflow.operators.backfill import hot_keys_unless_adaptive
+
+    leads = _skewed_staging(spark)
+    # The fixture turned adaptive execution off, so the pre-pass runs.
+    assert hot_keys_unless_adaptive(leads, "pdf_url") is not None
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert hot_keys_unless_adaptive(leads, "pdf_url") is None
