@@ -241,7 +241,9 @@ def rewrite_staging(spark: SparkSession, staging_path: str, documents_path: str,
 
 def promote_batch(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The rows one promotion run would append, without writing them."""
-    return promoted_rows(staging(spark, tables_dir), documents(spark, tables_dir), report_clock(as_of))
+    leads = staging(spark, tables_dir)
+    hot = hot_keys_unless_adaptive(leads, "pdf_url")
+    return promoted_rows(leads, documents(spark, tables_dir), report_clock(as_of), hot=hot)
 
 
 def conform_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
