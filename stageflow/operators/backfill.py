@@ -10,14 +10,17 @@ execution: a small reduced index is broadcast from measured sizes, a large
 one is joined by shuffle.
 
 Skew on the lead side is handled in the join key itself. Leads without a path
-are salted so they do not all hash to one partition, and known hot paths
-(`hot_keys`) are salted over several buckets with their single lookup row
-replicated per bucket. Adaptive skew-join splitting covers what is left.
+are salted so they do not all hash to one partition, and hot paths
+(`hot_keys`) are salted over buckets sized to the heaviest path, with their
+single lookup row replicated per bucket. Adaptive skew-join splitting cannot
+stand in for this: the lookup side is an aggregate whose partitioning already
+serves the join, so there is no shuffle stage under the join for it to split.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,56 +39,53 @@ _BUCKET = "_bf_bucket"
 
 # Leads without a key are spread over this many join partitions.
 NULL_KEY_BUCKETS = 1024
-# Leads of one hot key are spread over this many join partitions.
-HOT_KEY_BUCKETS = 64
-# A key is hot when it carries at least this share of all leads; there can be
-# at most 1 / HOT_KEY_SHARE such keys, which bounds the hot-key list.
-HOT_KEY_SHARE = 0.01
-# ... and at least this many leads: below that one join partition holds the
-# key's rows comfortably and salting would only add work.
+# At most this many keys are treated as hot; the list collected to the driver
+# is bounded by it.
+MAX_HOT_KEYS = 100
+# A key is hot when it carries at least this many leads: below that one join
+# partition holds the key's rows comfortably and salting would only add work.
 HOT_KEY_MIN_ROWS = 50_000
+# Hot keys are spread so that a bucket holds about this many leads, ...
+ROWS_PER_HOT_BUCKET = 100_000
+# ... over at most this many buckets, so the lookup grows by at most
+# MAX_HOT_KEYS * MAX_HOT_BUCKETS narrow rows.
+MAX_HOT_BUCKETS = 32_768
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys to salt in a join, and how many buckets to spread each over."""
+
+    keys: tuple
+    buckets: int
+
+    def __bool__(self) -> bool:
+        return bool(self.keys)
 
 
 def hot_keys(
     leads: DataFrame,
     key: str,
-    total_rows: int,
-    min_share: float = HOT_KEY_SHARE,
     min_rows: int = HOT_KEY_MIN_ROWS,
-) -> list:
-    """Non-NULL keys carrying at least `min_share` of `total_rows` leads and at
-    least `min_rows` leads.
+    limit: int = MAX_HOT_KEYS,
+    rows_per_bucket: int = ROWS_PER_HOT_BUCKET,
+) -> HotKeys:
+    """The heaviest non-NULL keys (at most `limit`) carrying at least
+    `min_rows` leads, with a bucket count that leaves about `rows_per_bucket`
+    leads of the heaviest key per bucket.
 
     One narrow aggregation of the key column (partial counts per task, then a
-    shuffle of one row per key and task). At most 1 / min_share keys can
-    qualify; the heaviest that many are kept even if `total_rows` is stale, so
-    the list collected to the driver has a fixed size bound. Salting any
-    subset of keys leaves the join's result unchanged.
+    shuffle of one row per key and task) and a top-`limit` collect, so the list
+    on the driver has a fixed size bound whatever the data. Salting any subset
+    of keys leaves a join's result unchanged.
     """
-    threshold = max(1, min_rows, math.ceil(min_share * total_rows))
-    bound = max(1, int(1 / min_share))
     counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(bound)
-    return [r[0] for r in heaviest.select(key).collect()]
-
-
-def adaptive_skew_split(spark) -> bool:
-    """TRUE when adaptive execution will split skewed join partitions itself."""
-    enabled = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
-    return enabled and skew
-
-
-def hot_keys_unless_adaptive(leads: DataFrame, key: str) -> list | None:
-    """Hot keys to salt when adaptive skew splitting is off, else None.
-
-    Reports lean on adaptive execution for hot keys; on a session without it
-    they pay one narrow pre-aggregation instead of risking one oversized
-    join partition.
-    """
-    if adaptive_skew_split(leads.sparkSession):
-        return None
-    return hot_keys(leads, key, leads.count())
+    heaviest = counts.where(F.col("count") >= max(1, min_rows)).orderBy(F.desc("count")).limit(limit).collect()
+    if not heaviest:
+        return HotKeys((), 1)
+    largest = max(r["count"] for r in heaviest)
+    buckets = min(MAX_HOT_BUCKETS, max(2, math.ceil(largest / rows_per_bucket)))
+    return HotKeys(tuple(r[key] for r in heaviest), buckets)
 
 
 def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
@@ -125,8 +125,7 @@ def attach_latest(
     value: str = "pdf_date",
     salt_columns=None,
     restrict_lookup: bool = False,
-    hot: list | None = None,
-    hot_buckets: int = HOT_KEY_BUCKETS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Leads with two helper columns: `_bf_hit` (TRUE when matched, else NULL)
     and `_bf_latest` (the path's greatest date). Use the column helpers below
@@ -141,11 +140,10 @@ def attach_latest(
     off when the leads are a small slice, such as one streaming micro-batch,
     whose distinct keys Spark can broadcast into the index scan.
 
-    `hot` lists keys (see `hot_keys`) whose leads are spread over
-    `hot_buckets` join partitions by a row-hash salt; their one lookup row is
+    `hot` (see `hot_keys`) lists keys whose leads are spread over
+    `hot.buckets` join partitions by a row-hash salt; their one lookup row is
     replicated once per bucket, so the lookup grows by at most
-    len(hot) * hot_buckets rows. This holds even where adaptive skew-join
-    splitting is off.
+    len(hot.keys) * hot.buckets narrow rows.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     if restrict_lookup:
@@ -155,11 +153,12 @@ def attach_latest(
     salt = leads.columns if salt_columns is None else salt_columns
     condition = (spread_null_key(key_col, salt) == F.col(_KEY)) & key_col.isNotNull()
     if hot:
+        keys = list(hot.keys)
         row_hash = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt])
-        lead_bucket = F.when(key_col.isin(list(hot)), F.pmod(row_hash, F.lit(hot_buckets))).otherwise(F.lit(0))
-        buckets = F.when(
-            F.col(_KEY).isin(list(hot)), F.sequence(F.lit(0), F.lit(hot_buckets - 1))
-        ).otherwise(F.array(F.lit(0)))
+        lead_bucket = F.when(key_col.isin(keys), F.pmod(row_hash, F.lit(hot.buckets))).otherwise(F.lit(0))
+        buckets = F.when(F.col(_KEY).isin(keys), F.sequence(F.lit(0), F.lit(hot.buckets - 1))).otherwise(
+            F.array(F.lit(0))
+        )
         lookup = lookup.withColumn(_BUCKET, F.explode(buckets))
         condition = condition & (lead_bucket.cast("int") == F.col(_BUCKET))
     return leads.join(lookup, condition, "left").drop(_KEY, _BUCKET)
@@ -204,7 +203,7 @@ def backfill(
     outcome_column: str | None = None,
     salt_columns=None,
     restrict_lookup: bool = False,
-    hot: list | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replace `column` of every lead with the clamped latest document date of
     its path; leads without a matching path keep their value.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
-from stageflow.operators.backfill import UNMATCHED, backfill, hot_keys_unless_adaptive, outcome_counts, spread_null_key
+from stageflow.operators.backfill import UNMATCHED, backfill, hot_keys, outcome_counts, spread_null_key
 from stageflow.plans.common import documents, report_clock, staging
 
 
@@ -26,8 +26,7 @@ LEAD_SALT = ("uuid", "staged_at")
 def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Staged leads with meeting_date backfilled, plus old_meeting_date and outcome.
 
-    Hot PDF paths are left to adaptive skew splitting, or salted explicitly
-    when the session has it turned off.
+    Hot PDF paths are found by a narrow pre-aggregation and salted in the join.
     """
     leads = staging(spark, tables_dir)
     return backfill(
@@ -37,7 +36,7 @@ def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | Non
         old_column="old_meeting_date",
         outcome_column="outcome",
         salt_columns=LEAD_SALT,
-        hot=hot_keys_unless_adaptive(leads, "pdf_url"),
+        hot=hot_keys(leads, "pdf_url"),
     )
 
 

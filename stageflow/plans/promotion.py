@@ -9,8 +9,8 @@ One run:
 4. counts the curated table;
 5. appends one promoted row per staged row: meeting date backfilled from the
    latest document date of its path, NULs removed, conformed to the 24 curated
-   columns. PDF paths cited by at least 1 % of the leads (and by enough
-   leads to matter) are salted in the join. The re-audit of the cleaned values is observed during this write,
+   columns. PDF paths cited by enough leads to crowd one join partition are
+   salted in the join. The re-audit of the cleaned values is observed during this write,
    so it costs no extra scan;
 6. recounts the curated table from a fresh read;
 7. purges the pinned staging rows only if the curated table grew by exactly
@@ -40,11 +40,11 @@ from stageflow.operators.backfill import (
     COPIED,
     HOT_KEY_MIN_ROWS,
     NULLED,
+    HotKeys,
     UNMATCHED,
     attach_latest,
     backfill,
     hot_keys,
-    hot_keys_unless_adaptive,
     outcome,
 )
 from stageflow.operators.conform import conform, require_schema
@@ -105,7 +105,7 @@ def promoted_rows(
     clock: RunClock,
     *,
     restrict_lookup: bool = False,
-    hot: list | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows a run appends: backfilled meeting date (matched on the path as
     staged), NULs removed from the text columns, conformed to the curated schema.
@@ -163,7 +163,7 @@ def promote(
     """Run one promotion of `tables.staging` into `tables.target`.
 
     `as_of` fixes the run instant for the date clamp (now when omitted).
-    PDF paths cited by at least 1 % of the leads and at least
+    The (at most 100) heaviest PDF paths cited by at least
     `hot_path_min_rows` leads are salted in the backfill join.
     Raises SchemaMismatch before writing anything if staging has drifted.
     """
@@ -185,9 +185,9 @@ def promote(
     target_before = read_target(spark, tables.target).count()
     notify("counted_target", {"target_before": target_before})
 
-    hot = hot_keys(leads, "pdf_url", source_rows, min_rows=hot_path_min_rows)
+    hot = hot_keys(leads, "pdf_url", min_rows=hot_path_min_rows)
     if hot:
-        log.info("spreading %d PDF paths that each carry at least 1%% of the leads", len(hot))
+        log.info("spreading %d hot PDF paths over %d join buckets each", len(hot.keys), hot.buckets)
     batch = promoted_rows(leads, read_documents(spark, tables.documents), clock, hot=hot)
     observed = Observation("promoted_batch")
     batch = batch.observe(
@@ -242,7 +242,7 @@ def rewrite_staging(spark: SparkSession, staging_path: str, documents_path: str,
 def promote_batch(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The rows one promotion run would append, without writing them."""
     leads = staging(spark, tables_dir)
-    hot = hot_keys_unless_adaptive(leads, "pdf_url")
+    hot = hot_keys(leads, "pdf_url")
     return promoted_rows(leads, documents(spark, tables_dir), report_clock(as_of), hot=hot)
 
 
@@ -272,7 +272,7 @@ def promote_preview(spark: SparkSession, tables_dir: str, as_of: datetime | None
     narrow = staging(spark, tables_dir).select(
         "pdf_url", "uuid", "staged_at", dirty_cell_count(TEXT_COLUMNS).alias("_dirty")
     )
-    hot = hot_keys_unless_adaptive(narrow, "pdf_url")
+    hot = hot_keys(narrow, "pdf_url")
     joined = attach_latest(narrow, documents(spark, tables_dir), salt_columns=LEAD_SALT, hot=hot).withColumn(
         "outcome", outcome(clock)
     )

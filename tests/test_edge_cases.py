@@ -149,8 +149,8 @@ def test_salted_hot_keys_give_the_same_rows(spark):
     from stageflow.operators.backfill import hot_keys
 
     leads, docs, clock = staging_df(spark), documents_df(spark), RunClock(AS_OF)
-    hot = hot_keys(leads, "pdf_url", leads.count(), min_share=0.15, min_rows=1)
-    assert sorted(hot) == ["a.pdf", "f.pdf"]
+    hot = hot_keys(leads, "pdf_url", min_rows=2, rows_per_bucket=1)
+    assert sorted(hot.keys) == ["a.pdf", "f.pdf"] and hot.buckets == 2
     plain = backfill(leads, docs, clock, outcome_column="outcome")
     salted = backfill(leads, docs, clock, outcome_column="outcome", hot=hot)
     assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, salted.collect()))

@@ -59,8 +59,8 @@ def _largest_partition_share(df) -> float:
 
 def test_hot_and_null_paths_are_spread(spark, shuffle_join):
     leads, docs, clock = _skewed_staging(spark), documents_df(spark), RunClock(AS_OF)
-    hot = hot_keys(leads, "pdf_url", ROWS, min_rows=1)
-    assert hot == ["a.pdf"]
+    hot = hot_keys(leads, "pdf_url", min_rows=ROWS // 10, rows_per_bucket=50)
+    assert hot.keys == ("a.pdf",) and hot.buckets == 32
     salted = backfill(leads, docs, clock, hot=hot)
     assert salted.count() == ROWS
     # 60 % of the rows are hot or keyless; spread, no partition holds more
@@ -74,11 +74,8 @@ def test_without_salting_the_hot_path_piles_up(spark, shuffle_join):
     assert _largest_partition_share(plain) >= 0.4
 
 
-def test_reports_salt_hot_paths_without_adaptive_execution(spark, shuffle_join, workdir):
-    from stageflow.operators.backfill import hot_keys_unless_adaptive
-
+def test_hot_key_list_is_bounded(spark):
     leads = _skewed_staging(spark)
-    # The fixture turned adaptive execution off, so the pre-pass runs.
-    assert hot_keys_unless_adaptive(leads, "pdf_url") is not None
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert hot_keys_unless_adaptive(leads, "pdf_url") is None
+    hot = hot_keys(leads, "pdf_url", min_rows=1, limit=3)
+    assert len(hot.keys) == 3 and hot.keys[0] == "a.pdf"
+    assert not hot_keys(leads, "pdf_url", min_rows=ROWS + 1)
