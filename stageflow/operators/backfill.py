@@ -69,6 +69,7 @@ def hot_keys(
     min_rows: int = HOT_KEY_MIN_ROWS,
     limit: int = MAX_HOT_KEYS,
     rows_per_bucket: int = ROWS_PER_HOT_BUCKET,
+    total_rows: int | None = None,
 ) -> HotKeys:
     """The heaviest non-NULL keys (at most `limit`) carrying at least
     `min_rows` leads, with a bucket count that leaves about `rows_per_bucket`
@@ -77,8 +78,13 @@ def hot_keys(
     One narrow aggregation of the key column (partial counts per task, then a
     shuffle of one row per key and task) and a top-`limit` collect, so the list
     on the driver has a fixed size bound whatever the data. Salting any subset
-    of keys leaves a join's result unchanged.
+    of keys leaves a join's result unchanged. A table with fewer than
+    `min_rows` rows (`total_rows`, counted when not given) has no hot key, and
+    the aggregation is skipped.
     """
+    total = leads.count() if total_rows is None else total_rows
+    if total < max(1, min_rows):
+        return HotKeys((), 1)
     counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= max(1, min_rows)).orderBy(F.desc("count")).limit(limit).collect()
     if not heaviest:

@@ -185,7 +185,7 @@ def promote(
     target_before = read_target(spark, tables.target).count()
     notify("counted_target", {"target_before": target_before})
 
-    hot = hot_keys(leads, "pdf_url", min_rows=hot_path_min_rows)
+    hot = hot_keys(leads, "pdf_url", min_rows=hot_path_min_rows, total_rows=source_rows)
     if hot:
         log.info("spreading %d hot PDF paths over %d join buckets each", len(hot.keys), hot.buckets)
     batch = promoted_rows(leads, read_documents(spark, tables.documents), clock, hot=hot)
