@@ -41,26 +41,40 @@ _BUCKET = "_bf_bucket"
 NULL_KEY_BUCKETS = 1024
 # At most this many keys are treated as hot; the list collected to the driver
 # is bounded by it.
-MAX_HOT_KEYS = 100
+MAX_HOT_KEYS = 1000
 # A key is hot when it carries at least this many leads: below that one join
 # partition holds the key's rows comfortably and salting would only add work.
 HOT_KEY_MIN_ROWS = 50_000
-# Hot keys are spread so that a bucket holds about this many leads, ...
+# A hot key is spread so that a bucket holds about this many of its leads,
 ROWS_PER_HOT_BUCKET = 100_000
-# ... over at most this many buckets, so the lookup grows by at most
-# MAX_HOT_KEYS * MAX_HOT_BUCKETS narrow rows.
-MAX_HOT_BUCKETS = 32_768
+# with the bucket count rounded up to one of these tiers. Tiers keep the
+# per-row test to a few set lookups, and the lookup grows by one narrow row
+# per bucket, so in proportion to the hot rows.
+BUCKET_TIERS = (2, 8, 64, 512, 4096, 32768)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys to salt in a join, and how many buckets to spread each over."""
+    """Keys to salt in a join, grouped by how many buckets each is spread over."""
 
-    keys: tuple
-    buckets: int
+    tiers: tuple  # ((buckets, (key, ...)), ...)
+
+    @property
+    def keys(self) -> tuple:
+        return tuple(k for _, keys in self.tiers for k in keys)
+
+    @property
+    def buckets(self) -> int:
+        """The largest bucket count used."""
+        return max((b for b, _ in self.tiers), default=1)
 
     def __bool__(self) -> bool:
-        return bool(self.keys)
+        return bool(self.tiers)
+
+
+def _tier(rows: int, rows_per_bucket: int) -> int:
+    wanted = math.ceil(rows / rows_per_bucket)
+    return next((t for t in BUCKET_TIERS if t >= wanted), BUCKET_TIERS[-1])
 
 
 def hot_keys(
@@ -72,8 +86,8 @@ def hot_keys(
     total_rows: int | None = None,
 ) -> HotKeys:
     """The heaviest non-NULL keys (at most `limit`) carrying at least
-    `min_rows` leads, with a bucket count that leaves about `rows_per_bucket`
-    leads of the heaviest key per bucket.
+    `min_rows` leads, each with a bucket count that leaves about
+    `rows_per_bucket` of its leads per bucket (rounded up to a tier).
 
     One narrow aggregation of the key column (partial counts per task, then a
     shuffle of one row per key and task) and a top-`limit` collect, so the list
@@ -84,14 +98,13 @@ def hot_keys(
     """
     total = leads.count() if total_rows is None else total_rows
     if total < max(1, min_rows):
-        return HotKeys((), 1)
+        return HotKeys(())
     counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= max(1, min_rows)).orderBy(F.desc("count")).limit(limit).collect()
-    if not heaviest:
-        return HotKeys((), 1)
-    largest = max(r["count"] for r in heaviest)
-    buckets = min(MAX_HOT_BUCKETS, max(2, math.ceil(largest / rows_per_bucket)))
-    return HotKeys(tuple(r[key] for r in heaviest), buckets)
+    by_tier: dict[int, list] = {}
+    for row in heaviest:
+        by_tier.setdefault(_tier(row["count"], rows_per_bucket), []).append(row[key])
+    return HotKeys(tuple((b, tuple(keys)) for b, keys in sorted(by_tier.items())))
 
 
 def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
@@ -146,10 +159,10 @@ def attach_latest(
     off when the leads are a small slice, such as one streaming micro-batch,
     whose distinct keys Spark can broadcast into the index scan.
 
-    `hot` (see `hot_keys`) lists keys whose leads are spread over
-    `hot.buckets` join partitions by a row-hash salt; their one lookup row is
-    replicated once per bucket, so the lookup grows by at most
-    len(hot.keys) * hot.buckets narrow rows.
+    `hot` (see `hot_keys`) lists keys whose leads are spread over their
+    tier's number of join partitions by a row-hash salt; a key's one lookup
+    row is replicated once per bucket, so the lookup grows by one narrow row
+    per bucket.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     if restrict_lookup:
@@ -159,12 +172,14 @@ def attach_latest(
     salt = leads.columns if salt_columns is None else salt_columns
     condition = (spread_null_key(key_col, salt) == F.col(_KEY)) & key_col.isNotNull()
     if hot:
-        keys = list(hot.keys)
         row_hash = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt])
-        lead_bucket = F.when(key_col.isin(keys), F.pmod(row_hash, F.lit(hot.buckets))).otherwise(F.lit(0))
-        buckets = F.when(F.col(_KEY).isin(keys), F.sequence(F.lit(0), F.lit(hot.buckets - 1))).otherwise(
-            F.array(F.lit(0))
-        )
+        # One CASE branch per tier: a lead of a hot key gets a bucket below its
+        # tier's count; the key's lookup row is repeated for every bucket.
+        lead_bucket = F.lit(0)
+        buckets = F.array(F.lit(0))
+        for count, keys in reversed(hot.tiers):
+            lead_bucket = F.when(key_col.isin(list(keys)), F.pmod(row_hash, F.lit(count))).otherwise(lead_bucket)
+            buckets = F.when(F.col(_KEY).isin(list(keys)), F.sequence(F.lit(0), F.lit(count - 1))).otherwise(buckets)
         lookup = lookup.withColumn(_BUCKET, F.explode(buckets))
         condition = condition & (lead_bucket.cast("int") == F.col(_BUCKET))
     return leads.join(lookup, condition, "left").drop(_KEY, _BUCKET)

@@ -163,7 +163,7 @@ def promote(
     """Run one promotion of `tables.staging` into `tables.target`.
 
     `as_of` fixes the run instant for the date clamp (now when omitted).
-    The (at most 100) heaviest PDF paths cited by at least
+    The (at most 1,000) heaviest PDF paths cited by at least
     `hot_path_min_rows` leads are salted in the backfill join.
     Raises SchemaMismatch before writing anything if staging has drifted.
     """

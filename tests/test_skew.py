@@ -60,7 +60,7 @@ def _largest_partition_share(df) -> float:
 def test_hot_and_null_paths_are_spread(spark, shuffle_join):
     leads, docs, clock = _skewed_staging(spark), documents_df(spark), RunClock(AS_OF)
     hot = hot_keys(leads, "pdf_url", min_rows=ROWS // 10, rows_per_bucket=50)
-    assert hot.keys == ("a.pdf",) and hot.buckets == 32
+    assert hot.keys == ("a.pdf",) and hot.buckets == 64
     salted = backfill(leads, docs, clock, hot=hot)
     assert salted.count() == ROWS
     # 60 % of the rows are hot or keyless; spread, no partition holds more
@@ -74,6 +74,15 @@ def test_without_salting_the_hot_path_piles_up(spark, shuffle_join):
     assert _largest_partition_share(plain) >= 0.4
 
 
+def test_hot_keys_get_buckets_by_size(spark):
+    leads = _skewed_staging(spark)
+    # a.pdf has 1600 leads, each p<n>.pdf about 5.
+    hot = hot_keys(leads, "pdf_url", min_rows=5, rows_per_bucket=2)
+    tiers = dict(hot.tiers)
+    assert tiers[4096] == ("a.pdf",)
+    assert all(b in (8,) for b, keys in hot.tiers if "a.pdf" not in keys)
+
+
 def test_hot_key_list_is_bounded(spark):
     leads = _skewed_staging(spark)
     hot = hot_keys(leads, "pdf_url", min_rows=1, limit=3)
