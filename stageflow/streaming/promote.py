@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stageflow.functions.dates import RunClock
+from stageflow.operators.backfill import hot_keys
 from stageflow.plans.promotion import promoted_rows
 from stageflow.schemas import STAGING_SCHEMA
 from stageflow.session import path_exists
@@ -126,7 +127,8 @@ def promote_stream(
 
     The document index is read as a static lookup at each micro-batch, so
     documents indexed between triggers are used by later batches; only the
-    uploads of paths cited in the micro-batch are aggregated.
+    uploads of paths cited in the micro-batch are aggregated, and hot paths of
+    a large micro-batch are salted as in the batch run.
     """
     fixed_clock = RunClock(as_of) if as_of else None
     ledger = f"{checkpoint.rstrip('/')}/sink"
@@ -134,9 +136,11 @@ def promote_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch is a run: without a fixed as_of it reads the clock.
         clock = fixed_clock or RunClock.now()
+        n = batch.count()
+        hot = hot_keys(batch, "pdf_url", total_rows=n)
         docs = read_documents(batch.sparkSession, tables.documents)
-        rows = promoted_rows(batch, docs, clock, restrict_lookup=True)
-        idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id, row_count=batch.count())
+        rows = promoted_rows(batch, docs, clock, restrict_lookup=True, hot=hot)
+        idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id, row_count=n)
 
     writer = (
         staging_stream(spark, tables.staging, path_glob, max_files_per_trigger)
