@@ -57,6 +57,7 @@ from stageflow.sources.tables import (
     LeadTables,
     Snapshot,
     append,
+    empty_table,
     files_since,
     read_documents,
     read_target,
@@ -125,8 +126,11 @@ def purge_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:
     emptied table keeps a schema-bearing file and stays readable.
     """
     late = files_since(spark, snapshot)
-    kept = late.read(spark, STAGING_SCHEMA)
-    replace_table(spark, snapshot.location, kept, STAGING_SCHEMA, "staging-purge")
+    if not late.files:
+        # Nothing to keep, so nothing is read from staging: empty it directly.
+        empty_table(spark, snapshot.location, STAGING_SCHEMA)
+        return
+    replace_table(spark, snapshot.location, late.read(spark, STAGING_SCHEMA), STAGING_SCHEMA, "staging-purge")
 
 
 def purge_if_verified(

@@ -4,6 +4,7 @@ from stageflow.sources.tables import (
     LeadTables,
     Snapshot,
     append,
+    empty_table,
     files_since,
     read_documents,
     read_staging,
@@ -17,6 +18,7 @@ __all__ = [
     "LeadTables",
     "Snapshot",
     "append",
+    "empty_table",
     "files_since",
     "read_documents",
     "read_staging",

@@ -123,6 +123,16 @@ def append(df: DataFrame, location: str) -> None:
         rows.write.mode("append").parquet(location)
 
 
+def empty_table(spark: SparkSession, location: str, schema) -> None:
+    """Replace the table's rows with none, keeping a schema-bearing file (or,
+    for a catalog table, its definition) so it stays readable."""
+    empty = spark.createDataFrame([], schema)
+    if is_catalog_table(spark, location):
+        empty.select(*spark.table(location).columns).write.insertInto(location, overwrite=True)
+    else:
+        empty.write.mode("overwrite").parquet(location)
+
+
 def replace_table(spark: SparkSession, location: str, df: DataFrame, schema, purpose: str) -> None:
     """Replace the table's rows with the rows of `df`.
 

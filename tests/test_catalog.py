@@ -64,3 +64,11 @@ def test_stream_from_and_to_catalog_tables(spark, workdir):
     assert target.count() == before + 12
     expected = promoted_rows(staging_df(spark), documents_df(spark), RunClock(AS_OF))
     assert expected.exceptAll(target).isEmpty()
+
+
+def test_purge_without_late_rows_empties_a_catalog_table(spark):
+    tables = _catalog_tables(spark)
+    report = promote(spark, tables, AS_OF)
+    assert report.outcome == "purged"
+    assert read_staging(spark, tables.staging).count() == 0
+    assert spark.table(tables.staging).schema == STAGING_SCHEMA
