@@ -194,3 +194,16 @@ def test_audit_stream_counts_each_file_once(spark, workdir):
     audit_stream(spark, arrivals, out, checkpoint).awaitTermination()
     row = spark.read.parquet(out).first()
     assert (row["title_bad"], row["pdf_url_bad"], row["uuid_bad"]) == (2, 1, 0)
+
+
+def test_status_reports_corrupt_staging(spark, workdir):
+    import os
+
+    folder = f"{workdir}/corrupt"
+    os.makedirs(folder)
+    # Made-up bytes that are not a Parquet file.
+    with open(f"{folder}/part-00000.parquet", "wb") as out:
+        out.write(b"not a parquet file at all")
+    row = staging_status(spark, folder).first()
+    assert row["status"] == "error" and row["total_leads"] is None
+    assert row["message"].startswith("staging cannot be read")
