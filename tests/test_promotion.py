@@ -207,3 +207,21 @@ def test_status_reports_corrupt_staging(spark, workdir):
     row = staging_status(spark, folder).first()
     assert row["status"] == "error" and row["total_leads"] is None
     assert row["message"].startswith("staging cannot be read")
+
+
+def test_mistyped_staging_fails_before_writing(spark, workdir):
+    folder = write_tables(spark, workdir, cases=[])
+    tables = LeadTables.in_folder(folder)
+    mistyped = f"{workdir}/mistyped"
+    staging_df(spark).withColumn("meeting_date", F.col("meeting_date").cast("string")).write.parquet(mistyped)
+    with pytest.raises(SchemaMismatch):
+        promote(spark, LeadTables(mistyped, tables.documents, tables.target), AS_OF)
+    assert read_target(spark, tables.target).count() == 5
+
+
+def test_failed_rewrite_leaves_staging_as_it_was(spark, workdir):
+    tables = _tables(spark, workdir)
+    before = _rows(read_staging(spark, tables.staging))
+    with pytest.raises(Exception):
+        rewrite_staging(spark, tables.staging, f"{workdir}/no_such_index", AS_OF)
+    assert _rows(read_staging(spark, tables.staging)) == before
