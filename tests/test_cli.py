@@ -59,3 +59,22 @@ def test_stream_commands(spark, workdir):
     out = f"{workdir}/audit"
     assert main(["audit-stream", "--staging", arrivals, "--output", out, "--checkpoint", f"{workdir}/ck2"]) == 0
     assert spark.read.parquet(out).first()["title_bad"] == 2
+
+
+def test_every_report_is_reachable_by_name():
+    import inspect
+
+    from stageflow.__main__ import REPORT_MODULES, _report
+
+    names = [
+        name
+        for module in REPORT_MODULES
+        for name, fn in vars(module).items()
+        if inspect.isfunction(fn) and fn.__module__ == module.__name__
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    ]
+    assert len(names) >= 45
+    for name in names:
+        assert callable(_report(name))
+    with pytest.raises(SystemExit):
+        _report("no_such_report")
