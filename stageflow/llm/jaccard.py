@@ -7,10 +7,10 @@ shingles in common, a number fixed by a + b. The join treats sets by size:
   they list the same subset, so nothing is left to compare.
 * Large sets are filed in inverted lists under the first shingles of a fixed
   global order, as many as guarantee that linked sets meet in a list. The
-  order puts frequent shingles (shared passages) last, which keeps lists short.
+  order is by frequency, so shared passages come last, which keeps lists short.
 
 A size counts as small while its subsets cost less than its lists. Within a
-list, sets are first compared with the list's smallest only. Sets joined that
+list, sets are first compared with the list's two ends only. Sets joined that
 way need no further comparison with each other, so a large group of near copies
 costs a few rows per copy; only sets that are still apart are compared pairwise.
 """
@@ -30,9 +30,9 @@ from stageflow.llm.components import components
 from stageflow.llm.shingles import mix, shingle_set
 from stageflow.llm.storage import stored
 
-#: A shingle is frequent if it makes up this share of all of them: there can be
-#: no more than 4 million such shingles, 32 MB, whatever the size of the corpus.
-FREQUENT_SHARE = 1 / 4_000_000
+#: So many of the most frequent shingles are ordered by their counts, which every
+#: task gets in 16 MB; the others count as equally rare.
+ORDERED_SHINGLES = 1_000_000
 #: Shingles counted together within a task.
 COUNTED_AT_ONCE = 4_000_000
 #: Cost of comparing two sets met in a list, in rows.
@@ -101,7 +101,7 @@ def _describe(words: int, percent: int, small: int):
 
     def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
         values, count = np.unique(np.concatenate(sets), return_counts=True)
-        often = count >= max(2, sum(map(len, sets)) * FREQUENT_SHARE)
+        often = count > 1
         return _described("frequent", int(often.sum()), value=_signed(values[often]), count=pa.array(count[often], pa.int64()))
 
     def subsets(sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -146,18 +146,18 @@ def _entries(words: int, percent: int, smallest: int, frequent):
     """Large sets' places in the inverted lists: (shingle, often, set_id)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = frequent.value
+        known, counts = frequent.value
         for batch in batches:
             lists, often, ids = [], [], []
             for text in _texts(batch):
                 shingles = shingle_set(text, words)
                 if len(shingles) < smallest:
                     continue
-                at = np.searchsorted(last, shingles)
-                common = last[np.minimum(at, len(last) - 1)] == shingles if len(last) else np.zeros(len(shingles), dtype=bool)
-                first = np.argsort(common, kind="stable")[: list_count(len(shingles), percent)]
+                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                count = np.where(known[at] == shingles, counts[at], 0)
+                first = np.argsort(count, kind="stable")[: list_count(len(shingles), percent)]
                 lists.append(shingles[first])
-                often.append(common[first])
+                often.append(count[first] > 0)
                 ids.append(np.full(len(first), _set_id(shingles)))
             if lists:
                 yield pa.record_batch(
@@ -233,20 +233,32 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, *, percent: int,
     return stored(_both(close, whole, "shingles").mapInArrow(_linked(percent), "a long, b long"), "links")
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The rows with the largest counts, ORDERED_SHINGLES at most. Counts of a
+    quarter of an octave stay together, so there are few sums to look at."""
+    counts = counts.withColumn("class", F.floor(F.log2("count") * 4))
+    least, room = 1 << 10, ORDERED_SHINGLES
+    for row in sorted(counts.groupBy("class").agg(F.count("*").alias("n")).collect(), reverse=True):
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["class"]
+    return counts.where(F.col("class") >= least).drop("class")
+
+
 def _lists(entries: DataFrame) -> DataFrame:
-    """(shingle, set_id, least) of the lists that hold several sets, with the
-    smallest set id of each list. Lists of infrequent shingles are short, so
+    """(shingle, set_id, least, most) of the lists that hold several sets, with
+    the smallest and largest set id of each list. Lists of infrequent shingles are short, so
     each is read whole; those of frequent ones are only ever aggregated."""
     each = Window.partitionBy("shingle")
     short = (
         entries.where("NOT often")
         .select("shingle", "set_id", F.min("set_id").over(each).alias("least"), F.max("set_id").over(each).alias("most"))
         .where("least < most")
-        .select("shingle", "set_id", "least")
     )
     long = entries.where("often").select("shingle", "set_id").distinct()
     ends = long.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
-    return short.distinct().union(long.join(ends, "shingle").select("shingle", "set_id", "least"))
+    return short.distinct().union(long.join(ends, "shingle"))
 
 
 def _still_apart(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -254,7 +266,7 @@ def _still_apart(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     placed = sets.join(groups, sets.set_id == groups.id, "left").select("set_id", "n", F.coalesce("component", "set_id").alias("part"))
     standing = stored(lists.join(placed, "set_id"), "placed-lists")
     mixed = standing.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = standing.where("set_id != least").join(mixed, "shingle").select("shingle", "set_id", "n", "part")
+    rest = standing.where("set_id != least AND set_id != most").join(mixed, "shingle").select("shingle", "set_id", "n", "part")
     a, b = rest.alias("a"), rest.alias("b")
     fits = needed(F.col("a.n"), F.col("b.n"), percent) <= F.least("a.n", "b.n")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.set_id") < F.col("b.set_id")) & fits)
@@ -290,17 +302,19 @@ def jaccard_groups(docs: DataFrame, *, percent: int = 80, words: int = 5) -> Dat
         .select(F.col("least.set_id").alias("a"), F.col("set_id").alias("b"))
     )
 
-    shingles = members.agg(F.sum("n")).first()[0] or 0
     counts = described.where("kind = 'frequent'").groupBy("value").agg(F.sum("count").alias("count"))
-    frequent = counts.where(F.col("count") >= max(2, shingles * FREQUENT_SHARE)).select("value").toPandas()["value"]
-    last = docs.sparkSession.sparkContext.broadcast(np.sort(frequent.to_numpy(dtype=np.int64).view(np.uint64)))
+    frequent = _most_frequent(counts).toPandas().to_numpy(dtype=np.int64)
+    # The first row is no shingle's: lookups need at least one.
+    frequent = np.vstack([np.zeros((1, 2), dtype=np.int64), frequent])
+    frequent = frequent[np.argsort(frequent[:, 0].view(np.uint64))]
+    last = docs.sparkSession.sparkContext.broadcast((frequent[:, 0].view(np.uint64).copy(), frequent[:, 1].copy()))
     # The smallest partner of the smallest large set also stands in the lists.
     smallest = -(-(small + 1) * percent // 100)
-    entries = docs.mapInArrow(_entries(words, percent, smallest, last), "shingle long, often boolean, set_id long")
+    entries = stored(docs.mapInArrow(_entries(words, percent, smallest, last), "shingle long, often boolean, set_id long"), "entries")
     lists = stored(_lists(entries), "lists")
 
-    to_least = lists.where("set_id != least").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = alike.union(_links(to_least, docs, sets, percent=percent, words=words))
+    to_ends = lists.select(F.explode(F.array("least", "most")).alias("a"), F.col("set_id").alias("b")).where("a != b")
+    links = alike.union(_links(to_ends.distinct(), docs, sets, percent=percent, words=words))
     groups = components(links)
     more = _links(_still_apart(lists, sets, groups, percent), docs, sets, percent=percent, words=words)
     if not more.isEmpty():
