@@ -9,19 +9,14 @@ partial row per task. The join strategy is left to Catalyst and adaptive
 execution: a small reduced index is broadcast from measured sizes, a large
 one is joined by shuffle.
 
-Skew on the lead side is handled in the join key itself. Leads without a path
-are salted so they do not all hash to one partition, and hot paths
-(`hot_keys`) are salted over buckets sized to the heaviest path, with their
-single lookup row replicated per bucket. Adaptive skew-join splitting cannot
-stand in for this: the lookup side is an aggregate whose partitioning already
-serves the join, so there is no shuffle stage under the join for it to split.
+A path cited by a large share of the leads, and leads without a path, are
+split over tasks by adaptive execution (`spark.sql.adaptive.skewJoin`). It can
+only split sides that are shuffled for the join, so the reduced index gets a
+fresh key: otherwise its aggregation would already serve as its side's shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,90 +30,6 @@ UNMATCHED = "unmatched"
 _KEY = "_bf_key"
 _LATEST = "_bf_latest"
 _HIT = "_bf_hit"
-_BUCKET = "_bf_bucket"
-
-# Leads without a key are spread over this many join partitions.
-NULL_KEY_BUCKETS = 1024
-# At most this many keys are treated as hot; the list collected to the driver
-# is bounded by it.
-MAX_HOT_KEYS = 1000
-# A key is hot when it carries at least this many leads: below that one join
-# partition holds the key's rows comfortably and salting would only add work.
-HOT_KEY_MIN_ROWS = 50_000
-# A hot key is spread so that a bucket holds about this many of its leads,
-ROWS_PER_HOT_BUCKET = 100_000
-# with the bucket count rounded up to one of these tiers. Tiers keep the
-# per-row test to a few set lookups, and the lookup grows by one narrow row
-# per bucket, so in proportion to the hot rows.
-BUCKET_TIERS = (2, 8, 64, 512, 4096, 32768)
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """Keys to salt in a join, grouped by how many buckets each is spread over."""
-
-    tiers: tuple  # ((buckets, (key, ...)), ...)
-
-    @property
-    def keys(self) -> tuple:
-        return tuple(k for _, keys in self.tiers for k in keys)
-
-    @property
-    def buckets(self) -> int:
-        """The largest bucket count used."""
-        return max((b for b, _ in self.tiers), default=1)
-
-    def __bool__(self) -> bool:
-        return bool(self.tiers)
-
-
-def _tier(rows: int, rows_per_bucket: int) -> int:
-    wanted = math.ceil(rows / rows_per_bucket)
-    return next((t for t in BUCKET_TIERS if t >= wanted), BUCKET_TIERS[-1])
-
-
-def hot_keys(
-    leads: DataFrame,
-    key: str,
-    min_rows: int = HOT_KEY_MIN_ROWS,
-    limit: int = MAX_HOT_KEYS,
-    rows_per_bucket: int = ROWS_PER_HOT_BUCKET,
-    total_rows: int | None = None,
-) -> HotKeys:
-    """The heaviest non-NULL keys (at most `limit`) carrying at least
-    `min_rows` leads, each with a bucket count that leaves about
-    `rows_per_bucket` of its leads per bucket (rounded up to a tier).
-
-    One narrow aggregation of the key column (partial counts per task, then a
-    shuffle of one row per key and task) and a top-`limit` collect, so the list
-    on the driver has a fixed size bound whatever the data. Salting any subset
-    of keys leaves a join's result unchanged. A table with fewer than
-    `min_rows` rows (`total_rows`, counted when not given) has no hot key, and
-    the aggregation is skipped.
-    """
-    total = leads.count() if total_rows is None else total_rows
-    if total < max(1, min_rows):
-        return HotKeys(())
-    counts = leads.where(F.col(key).isNotNull()).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= max(1, min_rows)).orderBy(F.desc("count")).limit(limit).collect()
-    by_tier: dict[int, list] = {}
-    for row in heaviest:
-        by_tier.setdefault(_tier(row["count"], rows_per_bucket), []).append(row[key])
-    return HotKeys(tuple((b, tuple(keys)) for b, keys in sorted(by_tier.items())))
-
-
-def spread_null_key(key: Column, salt_columns, buckets: int = NULL_KEY_BUCKETS) -> Column:
-    """The join key, with NULL replaced by a salt derived from `salt_columns`.
-
-    A NULL key never matches, but as a shuffle key every NULL would land in
-    one partition. Salting spreads those rows; the join must also require the
-    original key to be non-NULL so that a salt can never match a real key.
-    The salt is a hash of row values, so a retried task routes rows the same
-    way, and it is computed only for rows whose key is NULL.
-    """
-    row_hash = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt_columns])
-    salt = F.concat(F.lit("null-key-"), F.pmod(row_hash, F.lit(buckets)).cast("string"))
-    return F.when(key.isNull(), salt).otherwise(key)
 
 
 def latest_per_key(df: DataFrame, key: str, value: str, out: str = "latest") -> DataFrame:
@@ -126,12 +37,18 @@ def latest_per_key(df: DataFrame, key: str, value: str, out: str = "latest") ->
     return df.groupBy(key).agg(F.max(value).alias(out))
 
 
+def fresh_key(key: str) -> Column:
+    """The same values as a new column, whose rows Spark shuffles for a join
+    even if an aggregation has grouped them by the old one."""
+    return F.concat(F.col(key), F.lit(""))
+
+
 def _lookup(documents: DataFrame, lookup_key: str, value: str) -> DataFrame:
     return (
         documents.where(F.col(lookup_key).isNotNull())
         .groupBy(F.col(lookup_key).alias(_KEY))
         .agg(F.max(value).alias(_LATEST))
-        .withColumn(_HIT, F.lit(True))
+        .withColumns({_KEY: fresh_key(_KEY), _HIT: F.lit(True)})
     )
 
 
@@ -142,47 +59,23 @@ def attach_latest(
     key: Column | str = "pdf_url",
     lookup_key: str = "uploaded_gcs_path",
     value: str = "pdf_date",
-    salt_columns=None,
     restrict_lookup: bool = False,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Leads with two helper columns: `_bf_hit` (TRUE when matched, else NULL)
     and `_bf_latest` (the path's greatest date). Use the column helpers below
     on the result and drop the helpers with `drop_helpers`.
 
-    `salt_columns` (default: every lead column) spread leads without a key
-    over the join's partitions; pass a few high-entropy columns when the
-    caller reads only some of the lead columns.
-
     With `restrict_lookup` the index is first semi-joined with the leads'
     distinct keys, so only uploads of cited paths are aggregated. That pays
     off when the leads are a small slice, such as one streaming micro-batch,
     whose distinct keys Spark can broadcast into the index scan.
-
-    `hot` (see `hot_keys`) lists keys whose leads are spread over their
-    tier's number of join partitions by a row-hash salt; a key's one lookup
-    row is replicated once per bucket, so the lookup grows by one narrow row
-    per bucket.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     if restrict_lookup:
         cited = leads.select(key_col.alias("_bf_cited")).where(F.col("_bf_cited").isNotNull()).distinct()
         documents = documents.join(cited, F.col(lookup_key) == F.col("_bf_cited"), "left_semi")
     lookup = _lookup(documents, lookup_key, value)
-    salt = leads.columns if salt_columns is None else salt_columns
-    condition = (spread_null_key(key_col, salt) == F.col(_KEY)) & key_col.isNotNull()
-    if hot:
-        row_hash = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in salt])
-        # One CASE branch per tier: a lead of a hot key gets a bucket below its
-        # tier's count; the key's lookup row is repeated for every bucket.
-        lead_bucket = F.lit(0)
-        buckets = F.array(F.lit(0))
-        for count, keys in reversed(hot.tiers):
-            lead_bucket = F.when(key_col.isin(list(keys)), F.pmod(row_hash, F.lit(count))).otherwise(lead_bucket)
-            buckets = F.when(F.col(_KEY).isin(list(keys)), F.sequence(F.lit(0), F.lit(count - 1))).otherwise(buckets)
-        lookup = lookup.withColumn(_BUCKET, F.explode(buckets))
-        condition = condition & (lead_bucket.cast("int") == F.col(_BUCKET))
-    return leads.join(lookup, condition, "left").drop(_KEY, _BUCKET)
+    return leads.join(lookup, key_col == F.col(_KEY), "left").drop(_KEY)
 
 
 def matched() -> Column:
@@ -222,9 +115,7 @@ def backfill(
     value: str = "pdf_date",
     old_column: str | None = None,
     outcome_column: str | None = None,
-    salt_columns=None,
     restrict_lookup: bool = False,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replace `column` of every lead with the clamped latest document date of
     its path; leads without a matching path keep their value.
@@ -233,8 +124,8 @@ def backfill(
     is NULL. The greatest date is taken before the clamp, so one far-future
     upload makes the whole path clamp to the start of the run's day.
     Optionally keeps the old value and the per-row outcome as extra columns.
-    The row count and column order of `leads` are kept. `salt_columns`,
-    `restrict_lookup` and `hot` are passed to `attach_latest`.
+    The row count and column order of `leads` are kept. `restrict_lookup` is
+    passed to `attach_latest`.
     """
     joined = attach_latest(
         leads,
@@ -242,9 +133,7 @@ def backfill(
         key=key,
         lookup_key=lookup_key,
         value=value,
-        salt_columns=salt_columns,
         restrict_lookup=restrict_lookup,
-        hot=hot,
     )
     extra = {}
     if old_column:

@@ -14,29 +14,18 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
-from stageflow.operators.backfill import UNMATCHED, backfill, hot_keys, outcome_counts, spread_null_key
+from stageflow.operators.backfill import UNMATCHED, backfill, fresh_key, outcome_counts
 from stageflow.plans.common import documents, report_clock, staging
 
 
-# Narrow, high-entropy lead columns that spread leads without a PDF path over
-# the join partitions without widening the scan.
-LEAD_SALT = ("uuid", "staged_at")
-
-
 def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Staged leads with meeting_date backfilled, plus old_meeting_date and outcome.
-
-    Hot PDF paths are found by a narrow pre-aggregation and salted in the join.
-    """
-    leads = staging(spark, tables_dir)
+    """Staged leads with meeting_date backfilled, plus old_meeting_date and outcome."""
     return backfill(
-        leads,
+        staging(spark, tables_dir),
         documents(spark, tables_dir),
         report_clock(as_of),
         old_column="old_meeting_date",
         outcome_column="outcome",
-        salt_columns=LEAD_SALT,
-        hot=hot_keys(leads, "pdf_url"),
     )
 
 
@@ -155,9 +144,9 @@ def match_coverage_stages(spark: SparkSession, tables_dir: str, as_of: datetime
         .where(F.col("uploaded_gcs_path").isNotNull())
         .select(F.col("uploaded_gcs_path").alias("_clean_path"))
         .distinct()
+        .withColumn("_clean_path", fresh_key("_clean_path"))
     )
-    clean = strip_nul(F.col("pdf_url"))
-    b = b.join(paths, (spread_null_key(clean, LEAD_SALT) == F.col("_clean_path")) & clean.isNotNull(), "left")
+    b = b.join(paths, strip_nul(F.col("pdf_url")) == F.col("_clean_path"), "left")
     matched = F.col("outcome") != UNMATCHED
     return b.agg(
         F.count_if(matched & F.col("old_meeting_date").isNotNull()).alias("before_backfill"),

@@ -142,7 +142,7 @@ def staging_status(spark: SparkSession, staging_path: str) -> DataFrame:
         total = read_staging(spark, staging_path).count()
         row = ("ready", total, checked, "staging is readable")
     except Exception as exc:
-        row = ("error", None, checked, f"staging cannot be read: {exc}".strip()[:2000])
+        row = ("error", None, checked, f"staging cannot be read: {exc}".strip())
     return spark.createDataFrame([row], STATUS_SCHEMA)
 
 

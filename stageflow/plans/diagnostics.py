@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
 from stageflow.plans.backfill import BACKFILLED_SQL, backfilled_leads
+from stageflow.operators.backfill import fresh_key
 from stageflow.plans.common import documents, report_clock, staging, target
 from stageflow.schemas import LEAD_COLUMNS
 
@@ -34,11 +35,11 @@ def unmatched_path_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     surrounding blanks and case are ignored: the share of the unmatched backlog
     that is path spelling rather than a missing PDF."""
     docs = documents(spark, tables_dir).where(F.col("uploaded_gcs_path").isNotNull())
-    exact = docs.select(F.col("uploaded_gcs_path").alias("_exact")).distinct()
+    exact = docs.select(F.col("uploaded_gcs_path").alias("_exact")).distinct().withColumn("_exact", fresh_key("_exact"))
     by_form = docs.groupBy(normalized_path("uploaded_gcs_path").alias("_form")).agg(
         F.min("uploaded_gcs_path").alias("matched_path"),
         F.countDistinct("uploaded_gcs_path").alias("candidate_paths"),
-    )
+    ).withColumn("_form", fresh_key("_form"))
     leads = staging(spark, tables_dir).select("uuid", "pdf_url", "agency_id").where(F.col("pdf_url").isNotNull())
     unmatched = leads.join(exact, leads["pdf_url"] == exact["_exact"], "left_anti")
     return unmatched.join(by_form, normalized_path("pdf_url") == F.col("_form"), "inner").select(

@@ -9,12 +9,11 @@ One run:
 4. counts the curated table;
 5. appends one promoted row per staged row: meeting date backfilled from the
    latest document date of its path, NULs removed, conformed to the 24 curated
-   columns. PDF paths cited by enough leads to crowd one join partition are
-   salted in the join. The re-audit of the cleaned values is observed during this write,
-   so it costs no extra scan;
+   columns. The re-audit of the cleaned values is observed during this write, so
+   it costs no extra scan;
 6. recounts the curated table from a fresh read;
-7. purges the pinned staging rows only if the curated table grew by exactly
-   the staged count, keeping any rows that arrived during the run.
+7. marks the pinned staging files as done with, only if the curated table grew
+   by exactly the staged count. Rows that arrived meanwhile stay staged.
 
 Staging is never rewritten before the append, so a failed run leaves its input
 as it was. The load is a plain append: a rerun after a stop between the append
@@ -38,30 +37,24 @@ from stageflow.functions.text import dirty_cell_count
 from stageflow.operators.backfill import (
     CLAMPED,
     COPIED,
-    HOT_KEY_MIN_ROWS,
     NULLED,
-    HotKeys,
     UNMATCHED,
     attach_latest,
     backfill,
-    hot_keys,
     outcome,
 )
 from stageflow.operators.conform import conform, require_schema
 from stageflow.operators.profile import row_count
 from stageflow.operators.quality import scrub
-from stageflow.plans.backfill import LEAD_SALT
 from stageflow.plans.common import documents, report_clock, side_by_side, staging, target
 from stageflow.schemas import LEAD_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA, TEXT_COLUMNS
 from stageflow.sources.tables import (
     LeadTables,
     Snapshot,
     append,
-    empty_table,
-    files_since,
+    mark_done,
     read_documents,
     read_target,
-    replace_table,
     stored_schema,
     take_snapshot,
 )
@@ -106,33 +99,14 @@ def promoted_rows(
     clock: RunClock,
     *,
     restrict_lookup: bool = False,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The rows a run appends: backfilled meeting date (matched on the path as
     staged), NULs removed from the text columns, conformed to the curated schema.
-    `restrict_lookup` suits small slices of staging and `hot` lists PDF paths
-    to salt in the join (see `attach_latest`)."""
-    backfilled = backfill(
-        leads, docs, clock, restrict_lookup=restrict_lookup, hot=hot, salt_columns=LEAD_SALT
-    )
+    `restrict_lookup` suits small slices of staging (see `attach_latest`)."""
+    backfilled = backfill(leads, docs, clock, restrict_lookup=restrict_lookup)
     return conform(scrub(backfilled), TARGET_SCHEMA)
 
 
-def purge_snapshot(spark: SparkSession, snapshot: Snapshot) -> None:
-    """Remove the snapshot's rows from staging, keeping rows that arrived since.
-
-    Staging is replaced by the rows of the files that landed after the
-    snapshot (none in the usual case), written first to a scratch copy; the
-    emptied table keeps a schema-bearing file and stays readable.
-    """
-    late = files_since(spark, snapshot)
-    if not late.files:
-        # Nothing to keep, so nothing is read from staging: empty it directly.
-        empty_table(spark, snapshot.location, STAGING_SCHEMA)
-        return
-    replace_table(spark, snapshot.location, late.read(spark, STAGING_SCHEMA), STAGING_SCHEMA, "staging-purge")
-
-
 def purge_if_verified(
     spark: SparkSession,
     snapshot: Snapshot,
@@ -143,7 +117,7 @@ def purge_if_verified(
     """Apply the count guard and purge the snapshot only when it holds."""
     verdict = reconcile_value(source_rows, target_before, target_after)
     if verdict == PURGED:
-        purge_snapshot(spark, snapshot)
+        mark_done(spark, snapshot)
     else:
         log.warning(
             "staging kept: %s (staged %s, curated before %s, after %s)",
@@ -155,6 +129,15 @@ def purge_if_verified(
     return verdict
 
 
+def _recount(spark: SparkSession, target_location: str) -> int | None:
+    """The curated table's rows, or None if they can't be counted now."""
+    try:
+        return read_target(spark, target_location).count()
+    except Exception:
+        log.exception("the curated table can't be counted")
+        return None
+
+
 def promote(
     spark: SparkSession,
     tables: LeadTables,
@@ -162,13 +145,12 @@ def promote(
     *,
     purge: bool = True,
     on_step: StepHook | None = None,
-    hot_path_min_rows: int = HOT_KEY_MIN_ROWS,
 ) -> PromotionReport:
     """Run one promotion of `tables.staging` into `tables.target`.
 
     `as_of` fixes the run instant for the date clamp (now when omitted).
-    The (at most 1,000) heaviest PDF paths cited by at least
-    `hot_path_min_rows` leads are salted in the backfill join.
+    If the curated table can't be counted after the append, the outcome is
+    `unverified` and staging is kept.
     Raises SchemaMismatch before writing anything if staging has drifted.
     """
     clock = RunClock(as_of) if as_of else RunClock.now()
@@ -189,10 +171,7 @@ def promote(
     target_before = read_target(spark, tables.target).count()
     notify("counted_target", {"target_before": target_before})
 
-    hot = hot_keys(leads, "pdf_url", min_rows=hot_path_min_rows, total_rows=source_rows)
-    if hot:
-        log.info("spreading %d hot PDF paths over %d join buckets each", len(hot.keys), hot.buckets)
-    batch = promoted_rows(leads, read_documents(spark, tables.documents), clock, hot=hot)
+    batch = promoted_rows(leads, read_documents(spark, tables.documents), clock)
     observed = Observation("promoted_batch")
     batch = batch.observe(
         observed,
@@ -201,12 +180,14 @@ def promote(
     )
     append(batch, tables.target)
     metrics = observed.get
-    dirty_after = int(metrics.get("dirty_after", 0))
-    if dirty_after:
+    dirty_after = metrics.get("dirty_after")
+    if dirty_after is None:
+        log.warning("the audit of the loaded rows gave no figure")
+    elif dirty_after:
         log.warning("%d text values still hold NUL after cleaning", dirty_after)
-    notify("appended", {"rows_written": int(metrics.get("rows_written", 0)), "dirty_cells_after": dirty_after})
+    notify("appended", {"rows_written": metrics.get("rows_written"), "dirty_cells_after": dirty_after})
 
-    target_after = read_target(spark, tables.target).count()
+    target_after = _recount(spark, tables.target)
     notify("recounted_target", {"target_after": target_after})
 
     if purge:
@@ -220,7 +201,7 @@ def promote(
         dirty_cells_after=dirty_after,
         target_before=target_before,
         target_after=target_after,
-        rows_added=target_after - target_before,
+        rows_added=None if target_after is None else target_after - target_before,
         outcome=verdict,
     )
 
@@ -229,25 +210,23 @@ def rewrite_staging(spark: SparkSession, staging_path: str, documents_path: str,
     """Persist the backfilled meeting dates and the NUL removal into staging,
     as an in-place update of the table would.
 
-    The corrected rows are written in full to a scratch copy first, and staging
-    is replaced from it only then; rows that landed after the snapshot are
-    carried over unchanged. A second run may correct more dates, since cleaned
+    The corrected rows are appended first, and only then are the files they
+    came from marked as done with: a stop in between leaves both versions
+    staged, never neither. Rows that land meanwhile are left alone. A second run may correct more dates, since cleaned
     paths can then match. Returns the number of staging files rewritten.
     """
     clock = RunClock(as_of) if as_of else RunClock.now()
     require_schema(stored_schema(spark, staging_path), LEAD_SCHEMA)
     snapshot = take_snapshot(spark, staging_path)
     corrected = scrub(backfill(snapshot.read(spark), read_documents(spark, documents_path), clock))
-    late = files_since(spark, snapshot).read(spark)
-    replace_table(spark, staging_path, corrected.unionByName(late), STAGING_SCHEMA, "staging-rewrite")
+    append(corrected, staging_path, STAGING_SCHEMA.fieldNames())
+    mark_done(spark, snapshot)
     return len(snapshot.files)
 
 
 def promote_batch(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The rows one promotion run would append, without writing them."""
-    leads = staging(spark, tables_dir)
-    hot = hot_keys(leads, "pdf_url")
-    return promoted_rows(leads, documents(spark, tables_dir), report_clock(as_of), hot=hot)
+    return promoted_rows(staging(spark, tables_dir), documents(spark, tables_dir), report_clock(as_of))
 
 
 def conform_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,12 +253,9 @@ def promote_preview(spark: SparkSession, tables_dir: str, as_of: datetime | None
     """
     clock = report_clock(as_of)
     narrow = staging(spark, tables_dir).select(
-        "pdf_url", "uuid", "staged_at", dirty_cell_count(TEXT_COLUMNS).alias("_dirty")
-    )
-    hot = hot_keys(narrow, "pdf_url")
-    joined = attach_latest(narrow, documents(spark, tables_dir), salt_columns=LEAD_SALT, hot=hot).withColumn(
-        "outcome", outcome(clock)
+        "pdf_url", dirty_cell_count(TEXT_COLUMNS).alias("_dirty")
     )
+    joined = attach_latest(narrow, documents(spark, tables_dir)).withColumn("outcome", outcome(clock))
     lead_side = joined.agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.coalesce(F.sum("_dirty"), F.lit(0)).cast("bigint").alias("dirty_cells"),

@@ -72,7 +72,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 # of wide lead rows sorts and hashes in executor memory.
 PARTITION_BYTES = 256 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def table_bytes(spark: SparkSession, *locations: str) -> int:
@@ -89,10 +88,10 @@ def sizing_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dic
     """Shuffle and split settings for a job reading `input_bytes`.
 
     The initial shuffle partition count is the input volume over
-    `partition_bytes`, clamped to [200, 50000]; adaptive execution then merges
+    `partition_bytes`, 200 at least; adaptive execution then merges
     small partitions toward the same advisory size and splits skewed ones.
     """
-    partitions = max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, -(-input_bytes // partition_bytes)))
+    partitions = max(MIN_SHUFFLE_PARTITIONS, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

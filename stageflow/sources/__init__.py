@@ -4,12 +4,10 @@ from stageflow.sources.tables import (
     LeadTables,
     Snapshot,
     append,
-    empty_table,
     files_since,
     read_documents,
     read_staging,
     read_target,
-    replace_table,
     stored_schema,
     take_snapshot,
 )
@@ -18,12 +16,10 @@ __all__ = [
     "LeadTables",
     "Snapshot",
     "append",
-    "empty_table",
     "files_since",
     "read_documents",
     "read_staging",
     "read_target",
-    "replace_table",
     "stored_schema",
     "take_snapshot",
 ]

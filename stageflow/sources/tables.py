@@ -2,25 +2,23 @@
 
 A table is addressed either by a path to a Parquet folder (or single file) or
 by the name of a Parquet table in the session catalog. Reads use the declared
-schemas (by column name). Writes go through Spark's committers: the curated
-table is only ever appended to, by column name, and staging is replaced only
-from a copy that has already been written completely.
+schemas (by column name). Both lead tables are only ever appended to. Staged
+rows leave the inbox by their files: a hidden folder beside the table lists the
+files that are done with, and readers pass over them. Nothing is deleted, so a
+file that lands at any moment stays staged until a run has loaded it.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stageflow.schemas import DOCUMENTS_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
-from stageflow.session import new_scratch_folder, remove_own_folder
-
-log = logging.getLogger(__name__)
-
+from stageflow.session import path_exists
 
 @dataclass(frozen=True)
 class LeadTables:
@@ -63,7 +61,10 @@ def read_table(spark: SparkSession, location: str, schema) -> DataFrame:
 
 
 def read_staging(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, STAGING_SCHEMA)
+    """The rows waiting in staging: those of files not yet done with."""
+    if not path_exists(spark, _done_folder(spark, location)):
+        return read_table(spark, location, STAGING_SCHEMA)
+    return take_snapshot(spark, location).read(spark)
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -100,13 +101,30 @@ class Snapshot:
 
 def take_snapshot(spark: SparkSession, location: str, schema=STAGING_SCHEMA) -> Snapshot:
     """The table's current data files (listed afresh)."""
-    if is_catalog_table(spark, location):
-        files = _catalog_read(spark, location).inputFiles()
-    else:
-        files = spark.read.schema(schema).parquet(location).inputFiles()
+    # File names come as URIs; reads take them as plain paths.
+    files = {unquote(x) for x in read_table(spark, location, schema).inputFiles()}
+    done = _done_folder(spark, location)
+    if path_exists(spark, done):
+        files -= {row["file"] for row in spark.read.schema("file string").parquet(done).collect()}
     return Snapshot(location, tuple(sorted(files)))
 
 
+def _done_folder(spark: SparkSession, location: str) -> str:
+    """The hidden folder beside a table that lists the files done with."""
+    if is_catalog_table(spark, location):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {location}")
+        location = details.where("col_name = 'Location'").first()["data_type"]
+    folder, _, name = location.rstrip("/").rpartition("/")
+    return f"{folder}/_done-{name}"
+
+
+def mark_done(spark: SparkSession, snapshot: Snapshot) -> None:
+    """Take exactly the snapshot's rows out of staging, in one atomic write."""
+    if snapshot.files:
+        files = spark.createDataFrame([(x,) for x in snapshot.files], "file string")
+        files.coalesce(1).write.mode("append").parquet(_done_folder(spark, snapshot.location))
+
+
 def files_since(spark: SparkSession, snapshot: Snapshot, schema=STAGING_SCHEMA) -> Snapshot:
     """The files of the table now that were not in `snapshot`."""
     now = take_snapshot(spark, snapshot.location, schema)
@@ -114,43 +132,10 @@ def files_since(spark: SparkSession, snapshot: Snapshot, schema=STAGING_SCHEMA)
     return Snapshot(snapshot.location, tuple(f for f in now.files if f not in pinned))
 
 
-def append(df: DataFrame, location: str) -> None:
-    """Append rows to the curated table, columns matched by name."""
-    rows = df.select(*TARGET_COLUMNS)
+def append(df: DataFrame, location: str, columns=TARGET_COLUMNS) -> None:
+    """Append rows to a table, columns matched by name."""
+    rows = df.select(*columns)
     if is_catalog_table(rows.sparkSession, location):
         rows.write.mode("append").saveAsTable(location)
     else:
         rows.write.mode("append").parquet(location)
-
-
-def empty_table(spark: SparkSession, location: str, schema) -> None:
-    """Replace the table's rows with none, keeping a schema-bearing file (or,
-    for a catalog table, its definition) so it stays readable."""
-    empty = spark.createDataFrame([], schema)
-    if is_catalog_table(spark, location):
-        empty.select(*spark.table(location).columns).write.insertInto(location, overwrite=True)
-    else:
-        empty.write.mode("overwrite").parquet(location)
-
-
-def replace_table(spark: SparkSession, location: str, df: DataFrame, schema, purpose: str) -> None:
-    """Replace the table's rows with the rows of `df`.
-
-    The rows are first written in full to a scratch folder under the checkpoint
-    root, so the old data stays in place until a complete new copy exists and
-    `df` may itself read from the table. The table is then overwritten from
-    that copy (a catalog table keeps its definition) and the copy removed.
-    """
-    scratch = new_scratch_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(scratch)
-    try:
-        copy = spark.read.schema(schema).parquet(scratch)
-        if is_catalog_table(spark, location):
-            columns = spark.table(location).columns
-            copy.select(*columns).write.insertInto(location, overwrite=True)
-        else:
-            copy.write.mode("overwrite").parquet(location)
-    except Exception:
-        log.error("replacing %s failed; its complete new contents are kept at %s", location, scratch)
-        raise
-    remove_own_folder(spark, scratch)

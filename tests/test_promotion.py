@@ -46,7 +46,7 @@ def test_guard_verdicts(counts, verdict):
 def test_normal_run_appends_and_purges(spark, workdir):
     tables = _tables(spark, workdir)
     # Every path with a lead counts as hot here, so the salted join is exercised.
-    report = promote(spark, tables, AS_OF, hot_path_min_rows=1)
+    report = promote(spark, tables, AS_OF)
     assert (report.source_rows, report.target_before, report.target_after) == (12, 5, 17)
     assert (report.dirty_cells_before, report.dirty_cells_after, report.outcome) == (3, 0, "purged")
     assert read_staging(spark, tables.staging).count() == 0
@@ -119,6 +119,27 @@ def test_late_row_is_kept_for_the_next_run(spark, workdir):
     assert read_staging(spark, tables.staging).count() == 0
 
 
+def test_row_landing_just_before_the_purge_is_kept(spark, workdir):
+    tables = _tables(spark, f"{workdir}/with blank")
+    late = staging_df(spark, [("late", "a.pdf", None, "late row", None, None)])
+
+    def land(step, info):
+        if step == "recounted_target":
+            late.write.mode("append").parquet(tables.staging)
+
+    assert promote(spark, tables, AS_OF, on_step=land).outcome == "purged"
+    assert [r["uuid"] for r in read_staging(spark, tables.staging).collect()] == ["late"]
+
+
+def test_failed_recount_keeps_staging(spark, workdir, monkeypatch):
+    tables = _tables(spark, workdir)
+    counts = iter([read_target(spark, tables.target)])
+    monkeypatch.setattr("stageflow.plans.promotion.read_target", lambda *_: next(counts))
+    report = promote(spark, tables, AS_OF)
+    assert (report.target_after, report.rows_added, report.outcome) == (None, None, "unverified")
+    assert read_staging(spark, tables.staging).count() == 12
+
+
 def test_drifted_staging_fails_before_writing(spark, workdir):
     folder = write_tables(spark, workdir, cases=[])
     tables = LeadTables.in_folder(folder)

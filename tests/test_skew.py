@@ -1,15 +1,16 @@
-"""A PDF path holding a large share of the leads, and leads without a path, are
-spread over the backfill join's partitions instead of landing in one."""
+"""A PDF path holding a large share of the leads is split over several tasks of
+the backfill join."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from stageflow.functions.dates import RunClock
-from stageflow.operators.backfill import backfill, hot_keys
+from stageflow.operators.backfill import backfill
 from stageflow.schemas import LEAD_COLUMNS, STAGING_SCHEMA
 
 from .fixtures import AS_OF, documents_df
@@ -36,55 +37,28 @@ def _skewed_staging(spark):
 
 @pytest.fixture()
 def shuffle_join(spark):
-    keys = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")
-    saved = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.shuffle.partitions", str(PARTITIONS))
+    wanted = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(PARTITIONS),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    saved = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     yield
     for k, v in saved.items():
-        spark.conf.set(k, v)
-
-
-def _largest_partition_share(df) -> float:
-    # The backfilled column is used, so the join stays in the plan.
-    sizes = (
-        df.select(F.spark_partition_id().alias("p"), "meeting_date")
-        .groupBy("p")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("meeting_date").alias("latest"))
-        .collect()
-    )
-    return max(r["rows"] for r in sizes) / ROWS
-
-
-def test_hot_and_null_paths_are_spread(spark, shuffle_join):
-    leads, docs, clock = _skewed_staging(spark), documents_df(spark), RunClock(AS_OF)
-    hot = hot_keys(leads, "pdf_url", min_rows=ROWS // 10, rows_per_bucket=50)
-    assert hot.keys == ("a.pdf",) and hot.buckets == 64
-    salted = backfill(leads, docs, clock, hot=hot)
-    assert salted.count() == ROWS
-    # 60 % of the rows are hot or keyless; spread, no partition holds more
-    # than its fair share by much.
-    assert _largest_partition_share(salted) < 0.25
-
-
-def test_without_salting_the_hot_path_piles_up(spark, shuffle_join):
-    leads, docs, clock = _skewed_staging(spark), documents_df(spark), RunClock(AS_OF)
-    plain = backfill(leads, docs, clock)
-    assert _largest_partition_share(plain) >= 0.4
-
-
-def test_hot_keys_get_buckets_by_size(spark):
-    leads = _skewed_staging(spark)
-    # a.pdf has 1600 leads, each p<n>.pdf about 5.
-    hot = hot_keys(leads, "pdf_url", min_rows=5, rows_per_bucket=2)
-    tiers = dict(hot.tiers)
-    assert tiers[4096] == ("a.pdf",)
-    assert all(b in (8,) for b, keys in hot.tiers if "a.pdf" not in keys)
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def test_hot_key_list_is_bounded(spark):
-    leads = _skewed_staging(spark)
-    hot = hot_keys(leads, "pdf_url", min_rows=1, limit=3)
-    assert len(hot.keys) == 3 and hot.keys[0] == "a.pdf"
-    assert not hot_keys(leads, "pdf_url", min_rows=ROWS + 1)
+def test_a_hot_path_is_split(spark, shuffle_join):
+    joined = backfill(_skewed_staging(spark), documents_df(spark), RunClock(AS_OF))
+    sizes = joined.select(F.spark_partition_id().alias("p"), "meeting_date", "uuid")
+    rows = sizes.collect()
+    assert len(rows) == ROWS
+    # 40 % of the leads share a path; split, no task holds 30 % of all.
+    assert max(Counter(r["p"] for r in rows).values()) < 0.3 * ROWS
+    assert "skew=true" in sizes._jdf.queryExecution().executedPlan().toString()
