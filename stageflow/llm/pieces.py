@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
-MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Distinct words whose pieces a Python worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+#: Characters encoded at a time.
+ENCODED_TOGETHER = 2_000_000
 UNIGRAM, BPE = 1, 2
 BYTE = 6
 
@@ -57,9 +58,20 @@ class Pieces:
         ]
         self.spelled[self.unknown] = " ⁇ ".encode()
         self.stored = [i.to_bytes(4, "little") for i in range(len(self.texts))]
+        self.word = self._word_pattern()
         self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
 
+    def _word_pattern(self) -> re.Pattern:
+        """Marked words, cut before punctuation that no piece joins to a letter,
+        so that a word is the same whatever follows it."""
+        apart = {chr(x) for x in range(128) if not chr(x).isalnum()}
+        joined = {(x[i], x[i + 1]) for x in self.ids for i in range(len(x) - 1)}
+        while bound := {b for a, b in joined if b in apart and a not in apart and a != MARK}:
+            apart -= bound
+        letters = f"[^{MARK}{re.escape(''.join(sorted(apart)))}]+"
+        return re.compile(f"{MARK}*{letters}|{MARK}*[^{MARK}]+|{MARK}+")
+
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair, leftmost first."""
         parts = list(text)
@@ -139,15 +151,24 @@ class Pieces:
             before = word
 
     def encode(self, texts: list[str | None]) -> pa.Array:
-        split = [MARKED_WORD.findall((MARK + x).replace(" ", MARK)) if x else [] for x in texts]
-        new = {w for words in split for w in words if w not in self.words}
+        parts: list[bytes] = []
+        while len(parts) < len(texts):
+            size, end = 0, len(parts)
+            while end < len(texts) and size < ENCODED_TOGETHER:
+                size, end = size + len(texts[end] or ""), end + 1
+            parts += self._encode(texts[len(parts) : end])
+        return _lists([len(x) // 4 for x in parts], np.frombuffer(b"".join(parts), dtype="<i4"), [x is None for x in texts])
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
+        split = [self.word.findall((MARK + x).replace(" ", MARK)) if x else [] for x in texts]
+        distinct = set().union(*split)
+        new = distinct.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words.clear()
-            new = {w for words in split for w in words}
+            new = distinct
         self.encode_words(list(new))
         known = self.words.__getitem__
-        parts = [b"".join(map(known, words)) for words in split]
-        return _lists([len(x) // 4 for x in parts], np.frombuffer(b"".join(parts), dtype="<i4"), [x is None for x in texts])
+        return [b"".join(map(known, words)) for words in split]
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         spelled = self.spelled.__getitem__
