@@ -10,9 +10,13 @@ shingles in common, a number fixed by a + b. The join treats sets by size:
   order is by frequency, so shared passages come last, which keeps lists short.
 
 A size counts as small while its subsets cost less than its lists. Within a
-list, sets are first compared with the list's two ends only. Sets joined that
-way need no further comparison with each other, so a large group of near copies
-costs a few rows per copy; only sets that are still apart are compared pairwise.
+list, sets are first compared with its center only: the set with the most
+shingles from the list's own on, which in a group of near copies is a text with
+few edits, as those make rare shingles.
+Sets joined that way need no comparison with each other, so a large group of
+near copies costs a few rows per copy. Of the sets still apart, those pairs are
+compared that can have enough in common from the list's shingle on: in the first
+list where two linked sets meet, all that they share is still to come.
 """
 
 from __future__ import annotations
@@ -143,12 +147,13 @@ def _describe(words: int, percent: int, small: int):
 
 
 def _entries(words: int, percent: int, smallest: int, frequent):
-    """Large sets' places in the inverted lists: (shingle, often, set_id)."""
+    """Large sets' places in the inverted lists: (shingle, often, set_id,
+    ahead), where ahead counts the set's shingles from this one on."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
-            lists, often, ids = [], [], []
+            lists, often, ids, ahead = [], [], [], []
             for text in _texts(batch):
                 shingles = shingle_set(text, words)
                 if len(shingles) < smallest:
@@ -159,11 +164,11 @@ def _entries(words: int, percent: int, smallest: int, frequent):
                 lists.append(shingles[first])
                 often.append(count[first] > 0)
                 ids.append(np.full(len(first), _set_id(shingles)))
+                ahead.append(len(shingles) - np.arange(len(first), dtype=np.int32))
             if lists:
-                yield pa.record_batch(
-                    [_signed(np.concatenate(lists)), pa.array(np.concatenate(often)), _signed(np.concatenate(ids))],
-                    names=["shingle", "often", "set_id"],
-                )
+                often, ahead = (pa.array(np.concatenate(x)) for x in (often, ahead))
+                columns = [_signed(np.concatenate(lists)), often, _signed(np.concatenate(ids)), ahead]
+                yield pa.record_batch(columns, names=["shingle", "often", "set_id", "ahead"])
 
     return rows
 
@@ -247,28 +252,26 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
 
 
 def _lists(entries: DataFrame) -> DataFrame:
-    """(shingle, set_id, least, most) of the lists that hold several sets, with
-    the smallest and largest set id of each list. Lists of infrequent shingles are short, so
-    each is read whole; those of frequent ones are only ever aggregated."""
+    """(shingle, set_id, ahead, center) of the lists that hold several sets.
+    Lists of infrequent shingles are short, so each is read whole; those of
+    frequent ones are only ever aggregated."""
     each = Window.partitionBy("shingle")
-    short = (
-        entries.where("NOT often")
-        .select("shingle", "set_id", F.min("set_id").over(each).alias("least"), F.max("set_id").over(each).alias("most"))
-        .where("least < most")
-    )
-    long = entries.where("often").select("shingle", "set_id").distinct()
-    ends = long.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
-    return short.distinct().union(long.join(ends, "shingle"))
+    ends = {"least": F.min("set_id"), "most": F.max("set_id"), "center": F.max(F.struct("ahead", "set_id"))}
+    short = entries.where("NOT often").drop("often").withColumns({name: end.over(each) for name, end in ends.items()})
+    long = entries.where("often").drop("often").distinct()
+    long = long.join(long.groupBy("shingle").agg(*(end.alias(name) for name, end in ends.items())), "shingle")
+    lists = short.where("least < most").distinct().unionByName(long.where("least < most"))
+    return lists.select("shingle", "set_id", "ahead", F.col("center.set_id").alias("center"))
 
 
 def _still_apart(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a list, were not compared yet and are not joined."""
+    """Pairs (a, b) that may be linked, were not compared yet and are not joined."""
     placed = sets.join(groups, sets.set_id == groups.id, "left").select("set_id", "n", F.coalesce("component", "set_id").alias("part"))
     standing = stored(lists.join(placed, "set_id"), "placed-lists")
     mixed = standing.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = standing.where("set_id != least AND set_id != most").join(mixed, "shingle").select("shingle", "set_id", "n", "part")
+    rest = standing.where("set_id != center").join(mixed, "shingle").select("shingle", "set_id", "n", "ahead", "part")
     a, b = rest.alias("a"), rest.alias("b")
-    fits = needed(F.col("a.n"), F.col("b.n"), percent) <= F.least("a.n", "b.n")
+    fits = needed(F.col("a.n"), F.col("b.n"), percent) <= F.least("a.ahead", "b.ahead")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.set_id") < F.col("b.set_id")) & fits)
     return met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
@@ -310,11 +313,11 @@ def jaccard_groups(docs: DataFrame, *, percent: int = 80, words: int = 5) -> Dat
     last = docs.sparkSession.sparkContext.broadcast((frequent[:, 0].view(np.uint64).copy(), frequent[:, 1].copy()))
     # The smallest partner of the smallest large set also stands in the lists.
     smallest = -(-(small + 1) * percent // 100)
-    entries = stored(docs.mapInArrow(_entries(words, percent, smallest, last), "shingle long, often boolean, set_id long"), "entries")
+    entries = stored(docs.mapInArrow(_entries(words, percent, smallest, last), "shingle long, often boolean, set_id long, ahead int"), "entries")
     lists = stored(_lists(entries), "lists")
 
-    to_ends = lists.select(F.explode(F.array("least", "most")).alias("a"), F.col("set_id").alias("b")).where("a != b")
-    links = alike.union(_links(to_ends.distinct(), docs, sets, percent=percent, words=words))
+    to_centers = lists.select(F.col("center").alias("a"), F.col("set_id").alias("b")).where("a != b").distinct()
+    links = alike.union(_links(to_centers, docs, sets, percent=percent, words=words))
     groups = components(links)
     more = _links(_still_apart(lists, sets, groups, percent), docs, sets, percent=percent, words=words)
     if not more.isEmpty():
