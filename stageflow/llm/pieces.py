@@ -86,35 +86,39 @@ class Pieces:
         """Whether merging leaves this pair of pieces as it is; left is -1 at a
         word's start and after a character that is no piece."""
         pieces = [self.texts[x] for x in (left, right) if x >= 0]
-        return self.merged("".join(pieces)) == pieces
-
-    def _last_merged(self, word: str, end: int, reached: list) -> tuple[int, int, float]:
-        """Start and id of the last piece of the merged word[:end]."""
-        start, endings, pairs = end, self.endings, self.pairs
-        while start:
-            start -= 1
-            piece = endings.get(word[start:end])
-            if piece is None:
-                break
-            if piece >= 0:
-                pair = (reached[start][0] << 32) + piece
-                apart = pairs.get(pair)
-                if apart is None:
-                    apart = pairs[pair] = self._stays_apart(reached[start][0], piece)
-                if apart:
-                    return start, piece, 0.0
-        return end - 1, -1, 0.0
-
-    def _best_last(self, word: str, end: int, reached: list) -> tuple[int, int, float]:
-        """Start and id of the last piece on the best way to word[:end], and its score."""
-        best = (end - 1, -1, reached[end - 1][2] + self.unknown_score)
-        for start in range(end - 1, -1, -1):
-            piece = self.endings.get(word[start:end])
-            if piece is None:
-                break
-            if piece >= 0 and (score := reached[start][2] + self.scores[piece]) > best[2]:
-                best = (start, piece, score)
-        return best
+        text = "".join(pieces)
+        return (len(pieces) == 1 or text not in self.ids) and self.merged(text) == pieces
+
+    def _merge(self, word: str, reached: list) -> None:
+        """Extend `reached` to the word's end by the last piece of each merged word[:end]."""
+        endings, pairs = self.endings, self.pairs
+        for end in range(len(reached), len(word) + 1):
+            start = end - 1
+            while start >= 0 and (piece := endings.get(word[start:end])) is not None:
+                if piece >= 0:
+                    before = reached[start][0]
+                    pair = (before << 32) + piece
+                    apart = pairs.get(pair)
+                    if apart is None:
+                        apart = pairs[pair] = self._stays_apart(before, piece)
+                    if apart:
+                        reached.append((piece, start, 0.0))
+                        break
+                start -= 1
+            else:
+                reached.append((-1, end - 1, 0.0))
+
+    def _score(self, word: str, reached: list) -> None:
+        """Extend `reached` to the word's end by the last piece on the best way to each position."""
+        for end in range(len(reached), len(word) + 1):
+            best = (-1, end - 1, reached[end - 1][2] + self.unknown_score)
+            for start in range(end - 1, -1, -1):
+                piece = self.endings.get(word[start:end])
+                if piece is None:
+                    break
+                if piece >= 0 and (score := reached[start][2] + self.scores[piece]) > best[2]:
+                    best = (piece, start, score)
+            reached.append(best)
 
     def _way(self, word: str, reached: list[tuple[int, int, float]]) -> bytes:
         """The ids on the way to the word's end. A character that is no piece
@@ -133,7 +137,7 @@ class Pieces:
 
     def encode_words(self, words: list[str]) -> None:
         """Remember the pieces of these words as little-endian 32-bit ids."""
-        step = self._last_merged if self.kind == BPE else self._best_last
+        extend = self._merge if self.kind == BPE else self._score
         #: For every position of the current word: last piece, its start, score.
         reached: list[tuple[int, int, float]] = [(-1, 0, 0.0)]
         before = ""
@@ -144,9 +148,7 @@ class Pieces:
                     break
                 shared += 1
             del reached[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                start, piece, score = step(word, end, reached)
-                reached.append((piece, start, score))
+            extend(word, reached)
             self.words[word] = self._way(word, reached)
             before = word
 
