@@ -5,7 +5,7 @@ or any named report over a folder of tables.
     python -m stageflow status --staging S
     python -m stageflow stream --staging DIR --documents D --target T --checkpoint C [--every "5 minutes"] [--max-files N]
     python -m stageflow audit-stream --staging DIR --output O --checkpoint C [--every "5 minutes"]
-    python -m stageflow report NAME --tables DIR [--as-of ISO] [--rows 20]
+    python -m stageflow report NAME --tables DIR [--as-of ISO] [--rows 20 | --output DIR]
 
 Set spark.checkpoint.dir (for example with spark-submit --conf) to a folder
 shared by the cluster: purges, rewrites and streams stage their files there.
@@ -64,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("name")
     r.add_argument("--tables", required=True)
     r.add_argument("--as-of", type=datetime.fromisoformat)
-    r.add_argument("--rows", type=int, default=20)
+    shown = r.add_mutually_exclusive_group()
+    shown.add_argument("--rows", type=int, default=20, help="rows to print")
+    shown.add_argument("--output", help="new folder for the whole result as Parquet, instead of printing rows")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -106,7 +108,11 @@ def main(argv: list[str] | None = None) -> int:
     else:
         fn = _report(args.name)
         kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
-        fn(spark, args.tables, **kwargs).show(args.rows, truncate=False)
+        result = fn(spark, args.tables, **kwargs)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
     return 0
 
 

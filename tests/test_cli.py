@@ -36,6 +36,12 @@ def test_report_and_status(spark, workdir, capsys):
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["total_leads"] == 12
 
 
+def test_report_writes_its_whole_result(spark, workdir):
+    folder = write_tables(spark, workdir)
+    assert main(["report", "nul_scrub", "--tables", folder, "--output", f"{workdir}/scrubbed"]) == 0
+    assert spark.read.parquet(f"{workdir}/scrubbed").count() == 12
+
+
 def test_promote(spark, workdir, capsys):
     tables = LeadTables.in_folder(write_tables(spark, workdir))
     args = ["promote", "--staging", tables.staging, "--documents", tables.documents, "--target", tables.target]
