@@ -13,7 +13,7 @@ from stageflow.operators.conform import check_schema
 from stageflow.operators.profile import key_overlap, repeat_profile, repeated_keys, row_count
 from stageflow.plans.common import staging, target
 from stageflow.schemas import LEAD_SCHEMA
-from stageflow.sources.tables import LeadTables, read_staging, stored_schema
+from stageflow.sources.tables import LeadTables, read_staging, stored_schema, take_snapshot
 
 
 def staging_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +152,7 @@ def backlog_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging's stored columns and types against the declared 20-column schema."""
-    found = stored_schema(spark, LeadTables.in_folder(tables_dir).staging)
+    """The columns and types stored in all staging files against the declared
+    20-column schema."""
+    found = stored_schema(spark, take_snapshot(spark, LeadTables.in_folder(tables_dir).staging))
     return check_schema(spark, found, LEAD_SCHEMA)

@@ -2,9 +2,9 @@
 
 One run:
 
-1. checks staging's stored schema, and fails before writing if a declared
-   column is missing or mistyped;
-2. pins the staging files it will load (later arrivals wait for the next run);
+1. pins the staging files it will load (later arrivals wait for the next run);
+2. checks the stored schema of all of them, and fails before writing if a
+   declared column is missing or mistyped in any;
 3. counts the pinned rows and their NUL-bearing cells in one scan;
 4. counts the curated table;
 5. appends one promoted row per staged row: meeting date backfilled from the
@@ -156,8 +156,8 @@ def promote(
     clock = RunClock(as_of) if as_of else RunClock.now()
     notify = on_step or (lambda step, info: None)
 
-    require_schema(stored_schema(spark, tables.staging), LEAD_SCHEMA)
     snapshot = take_snapshot(spark, tables.staging)
+    require_schema(stored_schema(spark, snapshot), LEAD_SCHEMA)
     leads = snapshot.read(spark)
     counts = leads.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -216,8 +216,8 @@ def rewrite_staging(spark: SparkSession, staging_path: str, documents_path: str,
     paths can then match. Returns the number of staging files rewritten.
     """
     clock = RunClock(as_of) if as_of else RunClock.now()
-    require_schema(stored_schema(spark, staging_path), LEAD_SCHEMA)
     snapshot = take_snapshot(spark, staging_path)
+    require_schema(stored_schema(spark, snapshot), LEAD_SCHEMA)
     corrected = scrub(backfill(snapshot.read(spark), read_documents(spark, documents_path), clock))
     append(corrected, staging_path, STAGING_SCHEMA.fieldNames())
     mark_done(spark, snapshot)

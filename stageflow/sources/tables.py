@@ -13,11 +13,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import re
+import uuid
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stageflow.schemas import DOCUMENTS_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
+from stageflow.schemas import DOCUMENTS_SCHEMA, LEAD_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
 from stageflow.session import path_exists
 
 @dataclass(frozen=True)
@@ -75,13 +82,6 @@ def read_target(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, TARGET_SCHEMA)
 
 
-def stored_schema(spark: SparkSession, location: str):
-    """The schema as stored (files or catalog), not the declared one."""
-    if is_catalog_table(spark, location):
-        return _catalog_read(spark, location).schema
-    return spark.read.parquet(location).schema
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """The files of a table at one instant.
@@ -102,13 +102,63 @@ class Snapshot:
 def take_snapshot(spark: SparkSession, location: str, schema=STAGING_SCHEMA) -> Snapshot:
     """The table's current data files (listed afresh)."""
     # File names come as URIs; reads take them as plain paths.
-    files = {unquote(x) for x in read_table(spark, location, schema).inputFiles()}
+    table = _catalog_read(spark, location) if is_catalog_table(spark, location) else read_table(spark, location, schema)
+    files = {unquote(x) for x in table.inputFiles()}
     done = _done_folder(spark, location)
     if path_exists(spark, done):
         files -= {row["file"] for row in spark.read.schema("file string").parquet(done).collect()}
     return Snapshot(location, tuple(sorted(files)))
 
 
+def _file_schemas(spark: SparkSession, files: tuple[str, ...]) -> list[T.StructType]:
+    """Schemas that together have every column and type of the files: one,
+    unless files disagree on a type."""
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*files).schema]
+    except (PySparkException, Py4JJavaError):
+        if len(files) == 1:
+            raise
+    middle = len(files) // 2
+    return _file_schemas(spark, files[:middle]) + _file_schemas(spark, files[middle:])
+
+
+def _columns_with_gaps(spark: SparkSession, files: tuple[str, ...], fields: list[T.StructField]) -> set[str]:
+    """The columns that a file with rows lacks.
+
+    Such a file yields the column's default, here a value made up for this call,
+    where a stored NULL stays NULL. No stored value equals it, so the statistics
+    of files that have all columns let the scan pass over their rows.
+    """
+    token = uuid.uuid4()
+    instant = f"TIMESTAMP '9998-01-01 00:00:00.{token.int % 10**6:06d}+00:00'"
+    markers = {f.name: instant if isinstance(f.dataType, T.TimestampType) else f"'{token.hex}'" for f in fields}
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": markers[f.name]}) for f in fields])
+    lacks = {name: F.col(name) == F.expr(marker) for name, marker in markers.items()}
+    found = spark.read.schema(marked).parquet(*files).where(reduce(or_, lacks.values()))
+    gaps = found.agg(*(F.bool_or(x).alias(name) for name, x in lacks.items())).first()
+    return {name for name in markers if gaps[name]}
+
+
+def stored_schema(spark: SparkSession, snapshot: Snapshot, declared: T.StructType = LEAD_SCHEMA) -> T.StructType:
+    """The schema as stored in all files of the snapshot, not the declared one.
+
+    A declared column that any file with rows lacks is left out, and one that
+    any file holds with another type has that type. Without files it is the
+    schema of the table.
+    """
+    if not snapshot.files:
+        by_name = is_catalog_table(spark, snapshot.location)
+        return (_catalog_read(spark, snapshot.location) if by_name else spark.read.parquet(snapshot.location)).schema
+    expected = {f.name: f.dataType for f in declared.fields}
+    stored: dict[str, T.StructField] = {}
+    for field in (f for schema in _file_schemas(spark, snapshot.files) for f in schema.fields):
+        if field.name not in stored or field.dataType != expected.get(field.name, field.dataType):
+            stored[field.name] = field
+    as_declared = [f for f in declared.fields if f.name in stored and stored[f.name].dataType == f.dataType]
+    gaps = _columns_with_gaps(spark, snapshot.files, as_declared) if as_declared else set()
+    return T.StructType([f for name, f in stored.items() if name not in gaps])
+
+
 def _done_folder(spark: SparkSession, location: str) -> str:
     """The hidden folder beside a table that lists the files done with."""
     if is_catalog_table(spark, location):

@@ -21,16 +21,19 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stageflow.functions.dates import RunClock
+from stageflow.operators.conform import require_schema
 from stageflow.plans.promotion import promoted_rows
-from stageflow.schemas import STAGING_SCHEMA
+from stageflow.schemas import LEAD_SCHEMA, STAGING_SCHEMA
 from stageflow.session import path_exists
-from stageflow.sources.tables import LeadTables, append, is_catalog_table, read_documents, read_target
+from stageflow.sources.tables import LeadTables, Snapshot, append, is_catalog_table, read_documents, read_target, stored_schema
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +130,9 @@ def promote_stream(
     The document index is read as a static lookup at each micro-batch, so
     documents indexed between triggers are used by later batches; only the
     uploads of paths cited in the micro-batch are aggregated.
+
+    A file that lacks a declared column stops the query with SchemaMismatch, and
+    one that holds it with another type can't be read; neither writes anything.
     """
     fixed_clock = RunClock(as_of) if as_of else None
     ledger = f"{checkpoint.rstrip('/')}/sink"
@@ -134,13 +140,18 @@ def promote_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each micro-batch is a run: without a fixed as_of it reads the clock.
         clock = fixed_clock or RunClock.now()
-        n = batch.count()
+        pinned = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set("_file").alias("files")).first()
+        n, files = pinned["n"], tuple(sorted(map(unquote, pinned["files"])))
+        if files:
+            require_schema(stored_schema(batch.sparkSession, Snapshot(tables.staging, files)), LEAD_SCHEMA)
+        batch = batch.drop("_file")
         docs = read_documents(batch.sparkSession, tables.documents)
         rows = promoted_rows(batch, docs, clock, restrict_lookup=True)
         idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id, row_count=n)
 
     writer = (
         staging_stream(spark, tables.staging, path_glob, max_files_per_trigger)
+        .select("*", F.col("_metadata.file_path").alias("_file"))
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source")
     )

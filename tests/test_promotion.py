@@ -3,14 +3,17 @@ incremental variant, on small tables written to a fresh folder per test."""
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stageflow.functions.reconcile import reconcile_value
 from stageflow.operators.conform import SchemaMismatch, conform
-from stageflow.plans.backlog import staging_status
+from stageflow.plans.backlog import conform_schema_check, staging_status
 from stageflow.plans.promotion import promote, promoted_rows, rewrite_staging
 from stageflow.functions.dates import RunClock
 from stageflow.schemas import STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
@@ -140,6 +143,27 @@ def test_failed_recount_keeps_staging(spark, workdir, monkeypatch):
     assert read_staging(spark, tables.staging).count() == 12
 
 
+@pytest.mark.parametrize("column", ["title", "meeting_date", "mistyped"])
+def test_one_drifted_file_among_several_stops_the_run(spark, workdir, column):
+    tables = _tables(spark, workdir)
+    drifted = staging_df(spark).limit(1)
+    drifted = drifted.withColumn("title", F.lit(1)) if column == "mistyped" else drifted.drop(column)
+    # The late name sorts last, so the first file is a good one.
+    drifted.coalesce(1).write.parquet(f"{workdir}/drifted")
+    Path(tables.staging).mkdir(exist_ok=True)
+    shutil.copy(next(Path(f"{workdir}/drifted").glob("part-*.parquet")), f"{tables.staging}/zz-drifted.parquet")
+    verdicts = {r["column_name"]: r["verdict"] for r in conform_schema_check(spark, workdir).collect()}
+    name, verdict = ("title", "type_mismatch") if column == "mistyped" else (column, "missing")
+    assert {k: v for k, v in verdicts.items() if v not in ("ok", "extra")} == {name: verdict}
+    with pytest.raises(SchemaMismatch, match=name):
+        promote(spark, tables, AS_OF)
+    with pytest.raises(SchemaMismatch, match=name):
+        rewrite_staging(spark, tables.staging, tables.documents, AS_OF)
+    with pytest.raises(StreamingQueryException, match="title" if column == "mistyped" else "SchemaMismatch"):
+        promote_stream(spark, tables, f"{workdir}/stream", AS_OF).awaitTermination()
+    assert read_target(spark, tables.target).count() == 5
+
+
 def test_drifted_staging_fails_before_writing(spark, workdir):
     folder = write_tables(spark, workdir, cases=[])
     tables = LeadTables.in_folder(folder)
