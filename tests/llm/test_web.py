@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from stageflow.llm.license_names import text_templates
 from stageflow.llm.licenses import scan_licenses
 from stageflow.llm.url_trust import judge_urls, spread
 from stageflow.llm.warc import members, parse, read_archives, record, write_archives
@@ -98,3 +99,20 @@ def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
         "a/bc/w.py": ("MIT", "directory"),
     }
     assert scan_licenses(table.limit(0)).count() == 0
+
+
+def test_license_texts_headers_and_notices_are_told_from_their_relatives(spark):
+    texts = {f"{i}-{license}/LICENSE": (license, f"Copyright (c) 2021 Some Holder\n\n{text}") for i, (license, text) in enumerate(text_templates())}
+    mit = next(text for license, text in text_templates() if license == "MIT")
+    texts["untitled/LICENSE"] = ("MIT", mit.removeprefix("MIT License"))
+    notices = {
+        "lesser": ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        "attribution": ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        "mozilla": ("MPL-2.0", "Licensed under the MPL, Version 2.0."),
+        "later": ("GPL-2.0", "Distributed under the GPLv2 or later."),
+        "none": (None, "A driving license is needed for the whole general public."),
+    }
+    given = texts | notices
+    table = spark.createDataFrame([(path, text) for path, (_, text) in given.items()], "path string, text string")
+    found = {r["path"]: r["license"] for r in scan_licenses(table).collect()}
+    assert found == {path: license for path, (license, _) in given.items()}
