@@ -18,6 +18,7 @@ LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 SPEAKS_OF_LICENSE = r"(?i)licen[sc]ed?\b|copyright|\b[al]?gpl"
 #: Lines that name a holder, which differ between files of one license.
 HOLDER = r"(?im)^[^\p{L}\p{N}\n]*+(?:copyright\s*+(?:\(c\)|©|[0-9<]|the regents)|c\) |all rights reserved).*$"
+COMMENT = r"(?im)^[ \t]*+(?://+|/\*+|\*+/?|#+|--+|;+|%+|<!--|rem\b)(.*+)$"
 
 
 def _terms(text: Column | str) -> Column:
@@ -26,9 +27,18 @@ def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]++)*+"), F.lit(0))
 
 
+def _passages(text: Column) -> Column:
+    """Runs of comment lines, and paragraphs of other lines, each as one line."""
+    marked = F.regexp_replace(F.regexp_replace(text, r"\r\n?", "\n"), COMMENT, "\1$1\2")
+    joined = F.regexp_replace(F.regexp_replace(marked, "\2\n\1", " "), "(?<![\2\n])\n(?![ \t]*+[\n\1])", " ")
+    return F.split(joined, "[\n\1\2]+")
+
+
 def _statements(text: Column) -> Column:
-    """The lines that speak of a license."""
-    return F.array_distinct(F.filter(F.split(text, r"\R"), lambda x: x.rlike(SPEAKS_OF_LICENSE)))
+    """The lines, sentences and passages that speak of a license."""
+    sentences = F.flatten(F.transform(_passages(text), lambda x: F.split(x, r"(?<=[.!?])\s+|(?<=[。！？])")))
+    spoken = F.concat(F.split(text, r"\R"), sentences, _passages(F.regexp_replace(text, HOLDER, "")))
+    return F.array_distinct(F.transform(F.filter(spoken, lambda x: x.rlike(SPEAKS_OF_LICENSE)), F.trim))
 
 
 def _directory(path: Column | str) -> Column:
@@ -67,7 +77,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, texts: D
 
     found is `own` for a statement in the file, `directory` for an inherited
     license, which comes without score, and null where no license applies.
-    Statements are the lines that speak of a license, compared with `templates`, and the whole text of a
+    Statements are the lines, sentences, paragraphs and runs of comment lines
+    that speak of a license, compared with `templates`, and the whole text of a
     license file, compared with `texts` too (both license, text). The best match
     counts, but one with a full text comes first, as such texts name other
     licenses. Rows without a path are left out, null and empty texts have no

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from stageflow.llm.license_names import text_templates
+from stageflow.llm.license_names import GNU_HEADER, HEADERS, text_templates
 from stageflow.llm.licenses import scan_licenses
 from stageflow.llm.url_trust import judge_urls, spread
 from stageflow.llm.warc import members, parse, read_archives, record, write_archives
@@ -105,11 +105,16 @@ def test_license_texts_headers_and_notices_are_told_from_their_relatives(spark):
     texts = {f"{i}-{license}/LICENSE": (license, f"Copyright (c) 2021 Some Holder\n\n{text}") for i, (license, text) in enumerate(text_templates())}
     mit = next(text for license, text in text_templates() if license == "MIT")
     texts["untitled/LICENSE"] = ("MIT", mit.removeprefix("MIT License"))
+    wrapped = "\n".join(f" * {line}" for line in GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1").splitlines())
     notices = {
+        "between": ("MIT", "It reads tables of any size and shape. Released under the MIT License. More examples are in the other folder."),
         "lesser": ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
         "attribution": ("CC-BY-4.0", "Licensed under CC BY 4.0."),
         "mozilla": ("MPL-2.0", "Licensed under the MPL, Version 2.0."),
         "later": ("GPL-2.0", "Distributed under the GPLv2 or later."),
+        "wrapped.c": ("LGPL-2.1", f"/*\n{wrapped}\n */\nint main() {{}}"),
+        "wrapped.py": ("Apache-2.0", "import os\n# Released under the\n# Apache License,\n# Version 2.0.\nos.getcwd()"),
+        "header.rs": ("MPL-2.0", "\r\n".join(f"// {line}" for line in HEADERS["MPL-2.0"].splitlines())),
         "none": (None, "A driving license is needed for the whole general public."),
     }
     given = texts | notices
