@@ -25,7 +25,10 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: Words with a digit or an at sign: what an unknown identifier may look like.
 MAYBE = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++"
-#: The least that a word must have in common with a kind to be taken for it.
+#: Groups of digits joined by single blanks, brackets, dots or hyphens, which may
+#: be one identifier: (640) 555-0953.
+GROUPS = r"(?<!\S)\(?[0-9]++(?:\)?[ .-]?\(?[0-9]++)++(?=\p{P}*+(?:\s|$))"
+#: The least that such a value must have in common with a kind to be taken for it.
 RESEMBLES = {
     "email": r"@",
     "ip": r"^[^0-9A-Fa-f]*[0-9A-Fa-f]+[.:][0-9A-Fa-f]*[.:]",
@@ -121,13 +124,21 @@ def trusted_values(uses: DataFrame, *, rounds: int = 3, support: float = 3.0, tr
     return learned.where(F.col("score") >= trust).groupBy("value").agg(F.max_by("kind", F.struct("score", -F.col("kind"))).alias("kind"))
 
 
+def _apart(spans: Column, taken: Column) -> Column:
+    """The spans that share no place with those taken."""
+    return F.filter(spans, lambda x: ~F.exists(taken, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+
+
 def discovered(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, more): spans that only their wording gives away, for
     the texts of `docs` (doc_id, text) that have any."""
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), known_formats("text").alias("known"), _matches(text, MAYBE).alias("maybe"))
-    found = found.where((F.size("known") > 0) | (F.size("maybe") > 0))
-    free = F.filter("maybe", lambda x: ~F.exists("known", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    found = docs.select(
+        "doc_id", F.xxhash64(text).alias("text_hash"), known_formats("text").alias("known"), _matches(text, GROUPS).alias("groups"), _matches(text, MAYBE).alias("maybe")
+    )
+    found = found.where((F.size("known") > 0) | (F.size("maybe") > 0)).withColumn("groups", _apart(F.col("groups"), F.col("known")))
+    # Words within a value of several groups are no values of their own.
+    free = F.concat("groups", _apart(_apart(F.col("maybe"), F.col("known")), F.col("groups")))
     unknown = F.transform(free, lambda x: F.struct(F.lit(None).cast("int").alias("kind"), x["start"], x["end"], x["value"], x["before"]))
     spans = found.select("doc_id", "text_hash", F.explode(F.concat("known", unknown)).alias("x")).select(
         "doc_id", "text_hash", "x.kind", "x.start", "x.end", "x.value", _wording(F.col("x.before")).alias("wording")

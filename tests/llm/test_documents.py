@@ -142,6 +142,14 @@ def test_wordings_reveal_unknown_identifiers(spark):
     assert trusted_values(spark.createDataFrame([], "wording string, value string, kind int")).count() == 0
 
 
+def test_wordings_reveal_numbers_in_several_groups(spark):
+    # Made-up numbers, written in groups.
+    forms = ["(640) 555-0953", "640 555 0953", "640.555.0953", "(640)555-0953"]
+    texts = [f"please call me +1 640 555 09{i}" for i in range(10, 50)] + [f"please call me {x}, or write" for x in forms]
+    found = find_personal_data(table(spark, [*texts, "rooms 12 and 640 555 0954"])).orderBy("doc_id").withColumn("masked", masked("text", "spans")).collect()
+    assert [r["masked"] for r in found[40:]] == ["please call me <PHONE>, or write"] * 4 + ["rooms 12 and 640 555 0954"]
+
+
 def test_pieces_equal_the_reference_encoder(spark):
     import sentencepiece
 
