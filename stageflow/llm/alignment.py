@@ -25,18 +25,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stageflow.llm.storage import stored
 
 #: Characters of text in one table, but for a longer single document.
-ALIGNED_TOGETHER = 3_000_000
+ALIGNED_TOGETHER = 1_000_000
 #: How byte-level vocabularies cut a text before they merge bytes.
 CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of blanks too long for the faster of two byte-level encoders.
 LONG_BLANKS = re.compile(r"\s{20000}")
 
-TABLE = """table string, doc_id array<long>, n_a array<int>, n_b array<int>, n_groups array<int>, groups_sha256 array<string>,
-    n_links array<int>, links array<int>, a array<int>, b array<int>, counts array<long>"""
+#: Documents aligned together. `links` are positions in the lists a and b of
+#: linked ids, for one document after the other, as compressed 32-bit numbers.
+TABLE = pa.schema(
+    [("table", pa.string()), ("doc_id", pa.list_(pa.int64())), ("groups_sha256", pa.list_(pa.string())), ("links", pa.binary())]
+    + [(x, pa.list_(pa.int32())) for x in ("n_a", "n_b", "n_groups", "n_links", "a", "b")]
+    + [("counts", pa.list_(pa.int64()))]
+)
 
 
 @dataclass(frozen=True)
@@ -143,7 +149,7 @@ def _aligned(doc_ids: list, texts: list[str | None], left: Tokens, right: Tokens
         "n_groups": [per_document(of_group)],
         "groups_sha256": [digests],
         "n_links": [per_document(document)],
-        "links": [encoded.indices.to_numpy()],
+        "links": [pa.compress(encoded.indices.to_numpy().tobytes(), "zstd", asbytes=True)],
         "a": [pairs >> 32],
         "b": [pairs & 0xFFFFFFFF],
         "counts": [counts["count_all"].to_numpy()],
@@ -154,9 +160,6 @@ def aligned_tables(docs: DataFrame, byte_level_file: str | Path, piece_file: str
     """Documents (doc_id, text) in tables of some megabytes, one row each, with
     the links between their tokens as positions in a list of linked ids."""
     files = Path(byte_level_file).read_bytes(), Path(piece_file).read_bytes()
-    columns = ["table", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "links", "a", "b", "counts"]
-    types = [pa.string()] + [pa.list_(x) for x in (pa.int64(), *[pa.int32()] * 3, pa.string(), *[pa.int32()] * 4, pa.int64())]
-    schema = pa.schema(list(zip(columns, types, strict=True)))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = byte_level(files[0]), pieces(files[1])
@@ -165,9 +168,9 @@ def aligned_tables(docs: DataFrame, byte_level_file: str | Path, piece_file: str
             cuts = np.flatnonzero(np.diff(sizes // ALIGNED_TOGETHER, prepend=-1))
             for start, end in zip(cuts, [*cuts[1:], len(sizes)], strict=True):
                 part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_pydict(_aligned(part["doc_id"].to_pylist(), part["text"].to_pylist(), left, right), schema=schema)
+                yield pa.RecordBatch.from_pydict(_aligned(part["doc_id"].to_pylist(), part["text"].to_pylist(), left, right), schema=TABLE)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, TABLE)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, from_arrow_schema(TABLE))
 
 
 def linked_ids(tables: DataFrame) -> DataFrame:
@@ -182,10 +185,10 @@ DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 
 def _document_rows(table: pa.Table, found: pa.Table) -> pa.Table:
     """The documents of one table, their links valued by what was `found` for its ids."""
-    row = {name: table[name].combine_chunks()[0].values for name in table.column_names if name != "table"}
+    row = {name: table[name].combine_chunks()[0].values for name in table.column_names if name not in ("table", "links")}
     found = found.sort_by("position")
-    links = row["links"].to_numpy()
-    ends = np.r_[0, np.cumsum(row["n_links"].to_numpy())]
+    ends = np.r_[0, np.cumsum(row["n_links"].to_numpy(), dtype=np.int64)]
+    links = np.frombuffer(pa.decompress(table["links"][0].as_buffer(), int(ends[-1]) * 4, "zstd"), dtype="<i4")
 
     def added(values: np.ndarray) -> np.ndarray:
         sums = np.r_[0, np.cumsum(values[links], dtype=np.int64)]
