@@ -15,14 +15,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Distinct words whose pieces a Python worker remembers between batches.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 250_000
 #: Characters encoded at a time.
-ENCODED_TOGETHER = 2_000_000
+ENCODED_TOGETHER = 1_000_000
 UNIGRAM, BPE = 1, 2
 BYTE = 6
 
@@ -221,14 +222,24 @@ def decode(tokens: Column | str, model_file: str | Path) -> Column:
     return decoded(tokens)
 
 
+def encode_checked(text: Column | str, model_file: str | Path) -> Column:
+    """The struct (tokens, restored) of a text column: its piece ids, and whether
+    decoding them gives the text back, U+2581 taken as a blank. Null gives nulls."""
+    model = Path(model_file).read_bytes()
+
+    @F.arrow_udf("struct<tokens: array<int>, restored: boolean>")
+    def checked(texts: pa.Array) -> pa.Array:
+        tokens = _pieces(model).encode(texts.to_pylist())
+        restored = pc.equal(_pieces(model).decode(tokens), pc.replace_substring(texts, MARK, " "))
+        return pa.StructArray.from_arrays([tokens, restored], ["tokens", "restored"])
+
+    return checked(text)
+
+
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's piece ids, their number, and whether decoding them
     gives the text back. The 32,000-piece model lies in TOKENIZER_DIR."""
     model = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return docs.withColumn("tokens", encode("text", model)).select(
-        "doc_id",
-        F.when(F.col("tokens").isNotNull(), F.size("tokens")).alias("n_tokens"),
-        (decode("tokens", model) == F.translate("text", MARK, " ")).alias("restored"),
-        "tokens",
-    )
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", encode_checked("text", model).alias("_checked"))
+    tokens = F.col("_checked.tokens")
+    return docs.select("doc_id", F.when(tokens.isNotNull(), F.size(tokens)).alias("n_tokens"), "_checked.restored", "_checked.tokens")

@@ -14,7 +14,7 @@ from stageflow.llm.jaccard import jaccard_groups, largest_small_set
 from stageflow.llm.language import fit_languages, held_out, identify_languages
 from stageflow.llm.mixing import mix_sources, source_targets
 from stageflow.llm.personal_data import KINDS, find_personal_data, masked, trusted_values
-from stageflow.llm.pieces import MARK, Pieces, decode, encode
+from stageflow.llm.pieces import MARK, Pieces, decode, document_pieces, encode
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
 MODEL = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
@@ -176,3 +176,14 @@ def test_unigram_pieces_equal_the_reference_encoder():
     data = model.SerializeToString()
     texts = ["abab bba", "a", "xxab x", "b" * 9, "aabbaba abba"]
     assert Pieces(data).encode(texts).to_pylist() == sentencepiece.SentencePieceProcessor(model_proto=data).encode(texts)
+
+
+def test_document_pieces_encode_each_text_once(spark, workdir):
+    texts = ["two  words", None, "", "▁mark", "日本 ½\x00"]
+    table(spark, texts).write.parquet(f"{workdir}/documents.parquet")
+    found = document_pieces(spark, workdir)
+    expected = {i: (None if t is None else len(Pieces(MODEL.read_bytes()).encode([t])[0]), None if t is None else True) for i, t in enumerate(texts)}
+    assert {r["doc_id"]: (r["n_tokens"], r["restored"]) for r in found.collect()} == expected
+    assert found._jdf.queryExecution().executedPlan().toString().count("checked(") == 1
+    table(spark, []).write.parquet(f"{workdir}/none/documents.parquet")
+    assert document_pieces(spark, f"{workdir}/none").count() == 0
