@@ -1,14 +1,14 @@
 """Command line: run a promotion, a status check, the incremental promotion,
 or any named report over a folder of tables.
 
-    python -m stageflow promote --staging S --documents D --target T [--as-of ISO] [--no-purge]
+    python -m stageflow promote --staging S --documents D --target T [--as-of ISO] [--no-purge] [--resume]
     python -m stageflow status --staging S
     python -m stageflow stream --staging DIR --documents D --target T --checkpoint C [--every "5 minutes"] [--max-files N]
     python -m stageflow audit-stream --staging DIR --output O --checkpoint C [--every "5 minutes"]
     python -m stageflow report NAME --tables DIR [--as-of ISO] [--rows 20 | --output DIR]
 
-Set spark.checkpoint.dir (for example with spark-submit --conf) to a folder
-shared by the cluster: purges, rewrites and streams stage their files there.
+Changes to a table are prepared in a hidden folder of that table, so a command
+that was stopped can be run again.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--target", required=True)
     p.add_argument("--as-of", type=datetime.fromisoformat)
     p.add_argument("--no-purge", action="store_true")
+    p.add_argument("--resume", action="store_true", help="complete a run that was stopped, if there is one")
     s = sub.add_parser("status")
     s.add_argument("--staging", required=True)
     st = sub.add_parser("stream")
@@ -74,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         size_for_tables(spark, args.staging, args.documents)
     if args.command == "promote":
         tables = LeadTables(args.staging, args.documents, args.target)
-        report = promotion.promote(spark, tables, args.as_of, purge=not args.no_purge)
+        report = promotion.promote(spark, tables, args.as_of, purge=not args.no_purge, resume=args.resume)
         print(json.dumps(asdict(report)))
     elif args.command == "status":
         print(json.dumps(backlog.staging_status(spark, args.staging).first().asDict(), default=str))

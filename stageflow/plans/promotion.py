@@ -10,24 +10,25 @@ One run:
 5. appends one promoted row per staged row: meeting date backfilled from the
    latest document date of its path, NULs removed, conformed to the 24 curated
    columns. The re-audit of the cleaned values is observed during this write, so
-   it costs no extra scan;
+   it costs no extra scan. All rows are written before the first one appears;
 6. recounts the curated table from a fresh read;
-7. marks the pinned staging files as done with, only if the curated table grew
-   by exactly the staged count. Rows that arrived meanwhile stay staged.
+7. purges the pinned staging files, only if the curated table grew by exactly
+   the staged count. Rows that arrived meanwhile stay staged.
 
-Staging is never rewritten before the append, so a failed run leaves its input
-as it was. The load is a plain append: a rerun after a stop between the append
-and the purge loads the batch again, as the count guard cannot tell.
+A rerun after a stop loads the batch again from its start, as a plain append
+does. With `resume`, a run continues the stopped one instead: it adds what is
+missing and then purges, wherever that one stopped.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
-from datetime import datetime
+from dataclasses import asdict, astuple, dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,13 +49,14 @@ from stageflow.operators.profile import row_count
 from stageflow.operators.quality import scrub
 from stageflow.plans.common import documents, report_clock, side_by_side, staging, target
 from stageflow.schemas import LEAD_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA, TEXT_COLUMNS
+from stageflow.sources.changes import Change, TableFile, finish_changes, open_changes
 from stageflow.sources.tables import (
     LeadTables,
     Snapshot,
-    append,
-    mark_done,
+    purge,
     read_documents,
     read_target,
+    storage_path,
     stored_schema,
     take_snapshot,
 )
@@ -117,7 +119,7 @@ def purge_if_verified(
     """Apply the count guard and purge the snapshot only when it holds."""
     verdict = reconcile_value(source_rows, target_before, target_after)
     if verdict == PURGED:
-        mark_done(spark, snapshot)
+        purge(spark, snapshot)
     else:
         log.warning(
             "staging kept: %s (staged %s, curated before %s, after %s)",
@@ -138,24 +140,80 @@ def _recount(spark: SparkSession, target_location: str) -> int | None:
         return None
 
 
+class StagingReplaced(RuntimeError):
+    """Staged files were replaced or removed while a run was reading them."""
+
+
+def require_unchanged(spark: SparkSession, snapshot: Snapshot) -> None:
+    """Raise StagingReplaced unless every file of the snapshot is still staged as it was."""
+    gone = {*snapshot.files} - {*take_snapshot(spark, snapshot.location).files}
+    if gone:
+        raise StagingReplaced(f"replaced or removed while being read: {sorted(f.path for f in gone)}")
+
+
+LOAD = "load-"
+
+
 def promote(
     spark: SparkSession,
     tables: LeadTables,
     as_of: datetime | None = None,
     *,
     purge: bool = True,
+    resume: bool = False,
+    first: Column | None = None,
     on_step: StepHook | None = None,
 ) -> PromotionReport:
     """Run one promotion of `tables.staging` into `tables.target`.
 
     `as_of` fixes the run instant for the date clamp (now when omitted).
-    If the curated table can't be counted after the append, the outcome is
-    `unverified` and staging is kept.
-    Raises SchemaMismatch before writing anything if staging has drifted.
+    With `resume`, the latest run that was stopped after writing its rows is
+    completed, as of its own instant; without one, this is an ordinary run.
+    Staged rows that meet the condition `first` appear in the curated table
+    before the others. If the curated table can't be counted after the append,
+    the outcome is `unverified` and staging is kept.
+    Raises SchemaMismatch if staging has drifted, and StagingReplaced if its files
+    are replaced during the run, both before the curated table changes.
     """
-    clock = RunClock(as_of) if as_of else RunClock.now()
     notify = on_step or (lambda step, info: None)
+    finish_changes(spark, storage_path(spark, tables.staging))
+    target_path = storage_path(spark, tables.target)
+    stopped = sorted((x for x in open_changes(spark, target_path) if x.name.startswith(LOAD)), key=lambda x: x.name)
+    if resume and stopped:
+        load = stopped.pop()
+    else:
+        load = _written_load(spark, tables, target_path, RunClock(as_of) if as_of else RunClock.now(), first, notify)
+    for abandoned in stopped:
+        abandoned.close()
+
+    counted = load.note()
+    load.carry_out(lambda step: notify("appended_part", {"part": step}))
+    notify("appended", {"rows_written": counted["source_rows"], "dirty_cells_after": counted["dirty_cells_after"]})
+    target_before = counted["target_before"]
+    target_after = _recount(spark, tables.target)
+    notify("recounted_target", {"target_after": target_after})
+
+    snapshot = Snapshot(tables.staging, counted["staging_root"], tuple(TableFile(*x) for x in counted["staged"]))
+    if purge:
+        verdict = purge_if_verified(spark, snapshot, counted["source_rows"], target_before, target_after)
+    else:
+        verdict = reconcile_value(counted["source_rows"], target_before, target_after)
+    load.close()
+    notify("reconciled", {"outcome": verdict})
+    return PromotionReport(
+        source_rows=counted["source_rows"],
+        dirty_cells_before=counted["dirty_cells_before"],
+        dirty_cells_after=counted["dirty_cells_after"],
+        target_before=target_before,
+        target_after=target_after,
+        rows_added=None if target_after is None else target_after - target_before,
+        outcome=verdict,
+    )
+
 
+def _written_load(spark: SparkSession, tables: LeadTables, target_path: str, clock: RunClock, first: Column | None, notify: StepHook) -> Change:
+    """Everything up to the append: the promoted rows, written but not yet in the
+    curated table, with a note of the counts and staging files behind them."""
     snapshot = take_snapshot(spark, tables.staging)
     require_schema(stored_schema(spark, snapshot), LEAD_SCHEMA)
     leads = snapshot.read(spark)
@@ -171,56 +229,72 @@ def promote(
     target_before = read_target(spark, tables.target).count()
     notify("counted_target", {"target_before": target_before})
 
-    batch = promoted_rows(leads, read_documents(spark, tables.documents), clock)
-    observed = Observation("promoted_batch")
-    batch = batch.observe(
-        observed,
-        F.count(F.lit(1)).alias("rows_written"),
-        F.coalesce(F.sum(dirty_cell_count(TEXT_COLUMNS)), F.lit(0)).alias("dirty_after"),
-    )
-    append(batch, tables.target)
-    metrics = observed.get
-    dirty_after = metrics.get("dirty_after")
-    if dirty_after is None:
-        log.warning("the audit of the loaded rows gave no figure")
-    elif dirty_after:
+    # Names sort by time, so the latest stopped load is the last one.
+    load = Change(spark, target_path, f"{LOAD}{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    docs = read_documents(spark, tables.documents)
+    is_first = F.coalesce(first, F.lit(False)) if first is not None else None
+    dirty_after = 0
+    for part in [leads] if is_first is None else [leads.where(is_first), leads.where(~is_first)]:
+        observed = Observation("promoted_batch")
+        dirty = F.coalesce(F.sum(dirty_cell_count(TEXT_COLUMNS)), F.lit(0)).alias("dirty_after")
+        load.write(promoted_rows(part, docs, clock).observe(observed, dirty))
+        dirty_after += observed.get.get("dirty_after") or 0
+    if dirty_after:
         log.warning("%d text values still hold NUL after cleaning", dirty_after)
-    notify("appended", {"rows_written": metrics.get("rows_written"), "dirty_cells_after": dirty_after})
+    require_unchanged(spark, snapshot)
+    load.record(
+        {
+            "source_rows": source_rows,
+            "dirty_cells_before": dirty_before,
+            "dirty_cells_after": dirty_after,
+            "target_before": target_before,
+            "staging_root": snapshot.root,
+            "staged": [astuple(f) for f in snapshot.files],
+        }
+    )
+    notify("written", {"source_rows": source_rows})
+    return load
 
-    target_after = _recount(spark, tables.target)
-    notify("recounted_target", {"target_after": target_after})
 
-    if purge:
-        verdict = purge_if_verified(spark, snapshot, source_rows, target_before, target_after)
-    else:
-        verdict = reconcile_value(source_rows, target_before, target_after)
-    notify("reconciled", {"outcome": verdict})
-    return PromotionReport(
-        source_rows=source_rows,
-        dirty_cells_before=dirty_before,
-        dirty_cells_after=dirty_after,
-        target_before=target_before,
-        target_after=target_after,
-        rows_added=None if target_after is None else target_after - target_before,
-        outcome=verdict,
-    )
+REWRITE = "rewrite-"
 
 
-def rewrite_staging(spark: SparkSession, staging_path: str, documents_path: str, as_of: datetime | None = None) -> int:
+def rewrite_staging(
+    spark: SparkSession,
+    staging_path: str,
+    documents_path: str,
+    as_of: datetime | None = None,
+    *,
+    on_step: StepHook | None = None,
+) -> int:
     """Persist the backfilled meeting dates and the NUL removal into staging,
     as an in-place update of the table would.
 
-    The corrected rows are appended first, and only then are the files they
-    came from marked as done with: a stop in between leaves both versions
-    staged, never neither. Rows that land meanwhile are left alone. A second run may correct more dates, since cleaned
-    paths can then match. Returns the number of staging files rewritten.
+    All corrected rows are written before the files they came from are replaced.
+    Stopped before that, the rewrite has changed nothing; stopped later, the next
+    call completes it and corrects nothing twice. Rows that land meanwhile are
+    left alone. A second whole run may correct more dates, since cleaned paths
+    can then match. Returns the number of staging files rewritten.
     """
+    notify = on_step or (lambda step, info: None)
+    path = storage_path(spark, staging_path)
+    stopped = [x for x in open_changes(spark, path) if x.name.startswith(REWRITE)]
+    if stopped:
+        replaced = sum(len(x.note()["staged"]) for x in stopped)
+        finish_changes(spark, path)
+        return replaced
+    finish_changes(spark, path)
     clock = RunClock(as_of) if as_of else RunClock.now()
     snapshot = take_snapshot(spark, staging_path)
     require_schema(stored_schema(spark, snapshot), LEAD_SCHEMA)
-    corrected = scrub(backfill(snapshot.read(spark), read_documents(spark, documents_path), clock))
-    append(corrected, staging_path, STAGING_SCHEMA.fieldNames())
-    mark_done(spark, snapshot)
+    rewrite = Change(spark, path, f"{REWRITE}{uuid.uuid4().hex}")
+    rewrite.replace(snapshot.files)
+    rewrite.write(scrub(backfill(snapshot.read(spark), read_documents(spark, documents_path), clock)))
+    notify("written", {})
+    require_unchanged(spark, snapshot)
+    rewrite.record({"staged": [f.path for f in snapshot.files]})
+    rewrite.carry_out(lambda step: notify("replaced_part", {"part": step}))
+    rewrite.close()
     return len(snapshot.files)
 
 
@@ -230,8 +304,16 @@ def promote_batch(spark: SparkSession, tables_dir: str, as_of: datetime | None =
 
 
 def conform_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged leads reshaped to the 24 curated columns, values untouched."""
-    return conform(staging(spark, tables_dir), TARGET_SCHEMA)
+    """Staged leads reshaped to the 24 curated columns, values untouched. Fails
+    if a staging file lacks a declared column or holds it with another type."""
+    return conformed_staging(spark, LeadTables.in_folder(tables_dir).staging)
+
+
+def conformed_staging(spark: SparkSession, location: str) -> DataFrame:
+    """The waiting rows in curated shape, once their stored schema is known to be whole."""
+    snapshot = take_snapshot(spark, location)
+    require_schema(stored_schema(spark, snapshot), LEAD_SCHEMA)
+    return conform(snapshot.read(spark), TARGET_SCHEMA)
 
 
 CONFORM_TO_TARGET_SQL = """

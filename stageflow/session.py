@@ -1,9 +1,7 @@
-"""Session settings for the jobs, and the shared folder they stage writes in."""
+"""Session settings for the jobs, and what they ask of file systems."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: UTC instants, adaptive execution with
@@ -28,43 +26,16 @@ def build_session(app_name: str = "stageflow", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
-
-    Staged rewrites and streaming progress live there, so every executor and a
-    restarted driver see them. There is no machine-local fallback: a job that
-    needs one fails with a clear message instead.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-    return root.rstrip("/")
-
-
-def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder path under the checkpoint root (not yet created)."""
-    return f"{checkpoint_root(spark)}/stageflow-{purpose}-{uuid.uuid4().hex}"
-
-
-def _fs_and_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hadoop_path
-
-
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this library created earlier in the same call."""
-    fs, hadoop_path = _fs_and_path(spark, path)
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, True)
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_and_path(spark, path)
-    return bool(fs.exists(hadoop_path))
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
 # Target bytes per shuffle partition and per file split: large enough to keep
@@ -78,9 +49,9 @@ def table_bytes(spark: SparkSession, *locations: str) -> int:
     """Bytes on storage under the given table paths (metadata only)."""
     total = 0
     for location in locations:
-        fs, hadoop_path = _fs_and_path(spark, location)
-        if fs.exists(hadoop_path):
-            total += int(fs.getContentSummary(hadoop_path).getLength())
+        fs, found = hadoop_path(spark, location)
+        if fs.exists(found):
+            total += int(fs.getContentSummary(found).getLength())
     return total
 
 

@@ -2,21 +2,21 @@
 
 A table is addressed either by a path to a Parquet folder (or single file) or
 by the name of a Parquet table in the session catalog. Reads use the declared
-schemas (by column name). Both lead tables are only ever appended to. Staged
-rows leave the inbox by their files: a hidden folder beside the table lists the
-files that are done with, and readers pass over them. Nothing is deleted, so a
-file that lands at any moment stays staged until a run has loaded it.
+schemas (by column name). Staged rows leave the inbox by their files: a purge
+moves the files that a run has loaded to a hidden folder of the table, so that
+staging is empty for every reader. Streams leave their files in place and log
+them there instead. Files are told apart by path, size and time of change, so one
+that is replaced under the same name is new, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import re
 import uuid
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 
 from stageflow.schemas import DOCUMENTS_SCHEMA, LEAD_SCHEMA, STAGING_SCHEMA, TARGET_COLUMNS, TARGET_SCHEMA
 from stageflow.session import path_exists
+from stageflow.sources.changes import Change, Folder, TableFile
+
+_LOGGED = "path string, size long, modified long"
+
 
 @dataclass(frozen=True)
 class LeadTables:
@@ -60,6 +64,13 @@ def _catalog_read(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def storage_path(spark: SparkSession, location: str) -> str:
+    """The path that holds the files of a table."""
+    if not is_catalog_table(spark, location):
+        return location
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {location}").where("col_name = 'Location'").first()["data_type"]
+
+
 def read_table(spark: SparkSession, location: str, schema) -> DataFrame:
     """The table's declared columns, in declared order."""
     if is_catalog_table(spark, location):
@@ -67,9 +78,13 @@ def read_table(spark: SparkSession, location: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(location)
 
 
+def _log_path(folder: Folder) -> str:
+    return f"{folder.root}/{folder.hidden}/loaded"
+
+
 def read_staging(spark: SparkSession, location: str) -> DataFrame:
-    """The rows waiting in staging: those of files not yet done with."""
-    if not path_exists(spark, _done_folder(spark, location)):
+    """The rows waiting in staging: those of files that no stream has loaded."""
+    if not path_exists(spark, _log_path(Folder.of(spark, storage_path(spark, location)))):
         return read_table(spark, location, STAGING_SCHEMA)
     return take_snapshot(spark, location).read(spark)
 
@@ -91,23 +106,36 @@ class Snapshot:
     """
 
     location: str
-    files: tuple[str, ...]
+    root: str
+    files: tuple[TableFile, ...]
+
+    @property
+    def paths(self) -> tuple[str, ...]:
+        return tuple(f"{self.root}/{f.path}" for f in self.files)
 
     def read(self, spark: SparkSession, schema=STAGING_SCHEMA) -> DataFrame:
         if not self.files:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*self.files)
+        return spark.read.schema(schema).parquet(*self.paths)
 
 
-def take_snapshot(spark: SparkSession, location: str, schema=STAGING_SCHEMA) -> Snapshot:
-    """The table's current data files (listed afresh)."""
-    # File names come as URIs; reads take them as plain paths.
-    table = _catalog_read(spark, location) if is_catalog_table(spark, location) else read_table(spark, location, schema)
-    files = {unquote(x) for x in table.inputFiles()}
-    done = _done_folder(spark, location)
-    if path_exists(spark, done):
-        files -= {row["file"] for row in spark.read.schema("file string").parquet(done).collect()}
-    return Snapshot(location, tuple(sorted(files)))
+def take_snapshot(spark: SparkSession, location: str) -> Snapshot:
+    """The table's current data files, without those that a stream has loaded."""
+    folder = Folder.of(spark, storage_path(spark, location))
+    loaded = loaded_files(spark, location)
+    return Snapshot(location, folder.root, tuple(f for f in folder.list(spark) if f not in loaded))
+
+
+def loaded_files(spark: SparkSession, location: str) -> set[TableFile]:
+    """The files that streams have loaded since the last purge."""
+    path = _log_path(Folder.of(spark, storage_path(spark, location)))
+    return {TableFile(*x) for x in spark.read.schema(_LOGGED).parquet(path).collect()} if path_exists(spark, path) else set()
+
+
+def log_loaded(spark: SparkSession, location: str, files: Iterable[TableFile]) -> None:
+    """Note that these files are loaded, so that no other run loads them again."""
+    rows = spark.createDataFrame([astuple(f) for f in files], _LOGGED)
+    rows.coalesce(1).write.mode("append").parquet(_log_path(Folder.of(spark, storage_path(spark, location))))
 
 
 def _file_schemas(spark: SparkSession, files: tuple[str, ...]) -> list[T.StructType]:
@@ -126,12 +154,12 @@ def _columns_with_gaps(spark: SparkSession, files: tuple[str, ...], fields: list
     """The columns that a file with rows lacks.
 
     Such a file yields the column's default, here a value made up for this call,
-    where a stored NULL stays NULL. No stored value equals it, so the statistics
-    of files that have all columns let the scan pass over their rows.
+    where a stored NULL stays NULL. It sorts after all ordinary text, so the
+    statistics of files that have all columns let the scan pass over their rows.
     """
     token = uuid.uuid4()
     instant = f"TIMESTAMP '9998-01-01 00:00:00.{token.int % 10**6:06d}+00:00'"
-    markers = {f.name: instant if isinstance(f.dataType, T.TimestampType) else f"'{token.hex}'" for f in fields}
+    markers = {f.name: instant if isinstance(f.dataType, T.TimestampType) else f"'\U0010ffff{token.hex}'" for f in fields}
     marked = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": markers[f.name]}) for f in fields])
     lacks = {name: F.col(name) == F.expr(marker) for name, marker in markers.items()}
     found = spark.read.schema(marked).parquet(*files).where(reduce(or_, lacks.values()))
@@ -146,40 +174,40 @@ def stored_schema(spark: SparkSession, snapshot: Snapshot, declared: T.StructTyp
     any file holds with another type has that type. Without files it is the
     schema of the table.
     """
-    if not snapshot.files:
+    files = snapshot.paths
+    if not files:
         by_name = is_catalog_table(spark, snapshot.location)
         return (_catalog_read(spark, snapshot.location) if by_name else spark.read.parquet(snapshot.location)).schema
     expected = {f.name: f.dataType for f in declared.fields}
     stored: dict[str, T.StructField] = {}
-    for field in (f for schema in _file_schemas(spark, snapshot.files) for f in schema.fields):
+    for field in (f for schema in _file_schemas(spark, files) for f in schema.fields):
         if field.name not in stored or field.dataType != expected.get(field.name, field.dataType):
             stored[field.name] = field
     as_declared = [f for f in declared.fields if f.name in stored and stored[f.name].dataType == f.dataType]
-    gaps = _columns_with_gaps(spark, snapshot.files, as_declared) if as_declared else set()
+    gaps = _columns_with_gaps(spark, files, as_declared) if as_declared else set()
     return T.StructType([f for name, f in stored.items() if name not in gaps])
 
 
-def _done_folder(spark: SparkSession, location: str) -> str:
-    """The hidden folder beside a table that lists the files done with."""
-    if is_catalog_table(spark, location):
-        details = spark.sql(f"DESCRIBE TABLE EXTENDED {location}")
-        location = details.where("col_name = 'Location'").first()["data_type"]
-    folder, _, name = location.rstrip("/").rpartition("/")
-    return f"{folder}/_done-{name}"
-
-
-def mark_done(spark: SparkSession, snapshot: Snapshot) -> None:
-    """Take exactly the snapshot's rows out of staging, in one atomic write."""
-    if snapshot.files:
-        files = spark.createDataFrame([(x,) for x in snapshot.files], "file string")
-        files.coalesce(1).write.mode("append").parquet(_done_folder(spark, snapshot.location))
+def purge(spark: SparkSession, snapshot: Snapshot) -> None:
+    """Take exactly the snapshot's rows out of staging, and those that streams
+    have loaded. An empty file keeps the table readable with its schema. A file
+    replaced since the snapshot stays."""
+    path = storage_path(spark, snapshot.location)
+    loaded = {*snapshot.files, *loaded_files(spark, snapshot.location)} & {*Folder.of(spark, path).list(spark)}
+    if loaded:
+        change = Change(spark, path, f"purge-{uuid.uuid4().hex}")
+        change.replace(loaded)
+        change.write(spark.createDataFrame([], STAGING_SCHEMA))
+        change.record()
+        change.carry_out()
+        change.put_away("loaded")
+        change.close()
 
 
-def files_since(spark: SparkSession, snapshot: Snapshot, schema=STAGING_SCHEMA) -> Snapshot:
+def files_since(spark: SparkSession, snapshot: Snapshot) -> Snapshot:
     """The files of the table now that were not in `snapshot`."""
-    now = take_snapshot(spark, snapshot.location, schema)
-    pinned = set(snapshot.files)
-    return Snapshot(snapshot.location, tuple(f for f in now.files if f not in pinned))
+    now = take_snapshot(spark, snapshot.location)
+    return Snapshot(now.location, now.root, tuple(f for f in now.files if f not in snapshot.files))
 
 
 def append(df: DataFrame, location: str, columns=TARGET_COLUMNS) -> None:

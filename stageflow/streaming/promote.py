@@ -1,97 +1,62 @@
 """Promote staged leads continuously as staging files arrive.
 
-The staging folder is read as a file stream with the declared schema; the
-stream's checkpoint records which files were read, so each file is promoted
-once and staging files stay in place (the checkpoint takes the purge's role).
-
-Each micro-batch is promoted exactly as a batch run does it and appended to
-the curated table. `foreachBatch` delivers a batch again when a run stops
-between the append and the checkpoint commit, so the append is made
-idempotent with a small intent record per batch under the checkpoint:
-
-* a replayed batch re-reads the same staging files, so it has the same row
-  count (one promoted row per staged row);
-* before appending, the curated row count and the batch size are recorded;
-* a replay that finds the curated table already grown by exactly that batch
-  skips the append; one that finds it unchanged appends; anything else means
-  another writer interfered, and the batch fails rather than guess.
+The staging folder is read as a file stream with the declared schema. The
+stream's checkpoint records which files were read, and staging files stay in
+place; a log in the staging folder tells batch runs and other streams which ones
+are loaded.
+
+Each micro-batch is promoted exactly as a batch run does it. `foreachBatch`
+delivers a batch again when a run stops before the checkpoint records it, so the
+batch is a change to the curated table named after stream and batch: a replay
+completes the change if it was stopped, and skips it if it was carried out. What
+other writers add or remove meanwhile plays no part in that.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stageflow.functions.dates import RunClock
 from stageflow.operators.conform import require_schema
 from stageflow.plans.promotion import promoted_rows
 from stageflow.schemas import LEAD_SCHEMA, STAGING_SCHEMA
-from stageflow.session import path_exists
-from stageflow.sources.tables import LeadTables, Snapshot, append, is_catalog_table, read_documents, read_target, stored_schema
-
-log = logging.getLogger(__name__)
-
-_INTENT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType(), False),
-        T.StructField("target_before", T.LongType(), False),
-        T.StructField("rows", T.LongType(), False),
-    ]
+from stageflow.sources.changes import Change, Folder, TableFile, finish_changes
+from stageflow.sources.tables import (
+    LeadTables,
+    Snapshot,
+    is_catalog_table,
+    loaded_files,
+    log_loaded,
+    read_documents,
+    storage_path,
+    stored_schema,
 )
 
+log = logging.getLogger(__name__)
 
-class ConcurrentWriteError(RuntimeError):
-    """The curated table changed in a way a replayed batch cannot account for."""
-
-
-def _read_intent(spark: SparkSession, path: str):
-    if not path_exists(spark, path):
-        return None
-    row = spark.read.schema(_INTENT_SCHEMA).json(path).first()
-    return None if row is None else row.asDict()
-
-
-def idempotent_append(
-    spark: SparkSession,
-    rows: DataFrame,
-    target_path: str,
-    ledger: str,
-    batch_id: int,
-    row_count: int | None = None,
+def append_once(
+    spark: SparkSession, rows: Callable[[], DataFrame], target: str, name: str, on_step: Callable[[int], None] | None = None
 ) -> bool:
-    """Append `rows` to the curated table once per batch id. Returns False when
-    the batch had already been appended by an earlier attempt.
-
-    `row_count` is the number of rows `rows` yields; pass it when it is
-    cheaper to count the input (a promoted micro-batch has exactly one row
-    per staged row).
-    """
-    intent_path = f"{ledger}/intent/batch_id={batch_id}"
-    n = rows.count() if row_count is None else row_count
-    before = read_target(spark, target_path).count()
-    intent = _read_intent(spark, intent_path)
-    if intent is not None:
-        if intent["rows"] != n:
-            raise ConcurrentWriteError(f"batch {batch_id}: replay has {n} rows, first attempt had {intent['rows']}")
-        if before == intent["target_before"] + intent["rows"]:
-            log.info("batch %d was already appended; skipping", batch_id)
-            return False
-        if before != intent["target_before"]:
-            raise ConcurrentWriteError(
-                f"batch {batch_id}: curated table has {before} rows, expected "
-                f"{intent['target_before']} or {intent['target_before'] + intent['rows']}"
-            )
-    spark.createDataFrame([(batch_id, before, n)], _INTENT_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        intent_path
-    )
-    append(rows, target_path)
-    return True
+    """Append what `rows` returns to the curated table, once per `name`. Returns
+    False, without calling it, when an earlier attempt has written all rows."""
+    change = Change(spark, storage_path(spark, target), name)
+    if change.done:
+        log.info("%s was already appended", name)
+        return False
+    new = not change.recorded
+    if new:
+        change.write(rows())
+        change.record()
+    change.carry_out(on_step)
+    change.close()
+    return new
 
 
 def staging_stream(
@@ -120,6 +85,7 @@ def promote_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    on_step: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the incremental promotion of `tables.staging` (a folder of arriving
     files) into `tables.target`. With `available_now` the query processes what
@@ -133,27 +99,40 @@ def promote_stream(
 
     A file that lacks a declared column stops the query with SchemaMismatch, and
     one that holds it with another type can't be read; neither writes anything.
+    Spark's file streams know files by name: a file replaced under a name that
+    this stream has read is left to the next batch run. `on_step` is called with
+    a number while a micro-batch's rows enter the curated table.
     """
+    finish_changes(spark, storage_path(spark, tables.staging))
     fixed_clock = RunClock(as_of) if as_of else None
-    ledger = f"{checkpoint.rstrip('/')}/sink"
+    progress = f"{checkpoint.rstrip('/')}/source"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         # Each micro-batch is a run: without a fixed as_of it reads the clock.
         clock = fixed_clock or RunClock.now()
-        pinned = batch.agg(F.count(F.lit(1)).alias("n"), F.collect_set("_file").alias("files")).first()
-        n, files = pinned["n"], tuple(sorted(map(unquote, pinned["files"])))
-        if files:
-            require_schema(stored_schema(batch.sparkSession, Snapshot(tables.staging, files)), LEAD_SCHEMA)
-        batch = batch.drop("_file")
-        docs = read_documents(batch.sparkSession, tables.documents)
-        rows = promoted_rows(batch, docs, clock, restrict_lookup=True)
-        idempotent_append(batch.sparkSession, rows, tables.target, ledger, batch_id, row_count=n)
+        folder = Folder.of(session, storage_path(session, tables.staging))
+        arrived = batch.select("_file.file_path", "_file.file_size", F.unix_millis("_file.file_modification_time")).distinct().collect()
+        files = {TableFile(unquote(path).removeprefix(folder.prefix(session)), size, at): path for path, size, at in arrived}
+        loaded = loaded_files(session, tables.staging)
+
+        def promoted() -> DataFrame:
+            new = [f for f in files if f not in loaded]
+            if new:
+                require_schema(stored_schema(session, Snapshot(tables.staging, folder.root, tuple(new))), LEAD_SCHEMA)
+            leads = batch.where(F.col("_file.file_path").isin([files[f] for f in new])).drop("_file")
+            return promoted_rows(leads, read_documents(session, tables.documents), clock, restrict_lookup=True)
+
+        stream = session.read.json(f"{progress}/metadata").first()["id"]
+        append_once(session, promoted, tables.target, f"stream-{stream}-{batch_id}", on_step)
+        if not loaded.issuperset(files):
+            log_loaded(session, tables.staging, files)
 
     writer = (
         staging_stream(spark, tables.staging, path_glob, max_files_per_trigger)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
+        .select("*", F.col("_metadata").alias("_file"))
         .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source")
+        .option("checkpointLocation", progress)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

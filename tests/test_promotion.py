@@ -218,17 +218,6 @@ def test_stream_loads_each_arrival_once(spark, workdir):
     assert spark.read.parquet(arrivals).count() == 12
 
 
-def test_replayed_batch_is_not_appended_twice(spark, workdir):
-    from stageflow.streaming import idempotent_append
-
-    tables = _tables(spark, workdir, target_rows=3)
-    rows = promoted_rows(staging_df(spark), documents_df(spark), RunClock(AS_OF))
-    ledger = f"{workdir}/ledger"
-    assert idempotent_append(spark, rows, tables.target, ledger, 0) is True
-    assert idempotent_append(spark, rows, tables.target, ledger, 0) is False
-    assert read_target(spark, tables.target).count() == 15
-
-
 def test_audit_stream_counts_each_file_once(spark, workdir):
     arrivals, out, checkpoint = f"{workdir}/arrivals", f"{workdir}/audit", f"{workdir}/checkpoint"
     staging_df(spark, LEAD_CASES[:9]).write.parquet(arrivals)
@@ -270,29 +259,3 @@ def test_failed_rewrite_leaves_staging_as_it_was(spark, workdir):
     with pytest.raises(Exception):
         rewrite_staging(spark, tables.staging, f"{workdir}/no_such_index", AS_OF)
     assert _rows(read_staging(spark, tables.staging)) == before
-
-
-def test_replay_after_intent_without_append_appends(spark, workdir):
-    from stageflow.streaming import idempotent_append
-    from stageflow.streaming.promote import _INTENT_SCHEMA
-
-    tables = _tables(spark, workdir, target_rows=3)
-    rows = promoted_rows(staging_df(spark), documents_df(spark), RunClock(AS_OF))
-    ledger = f"{workdir}/ledger"
-    # A first attempt recorded its intent and stopped before appending.
-    spark.createDataFrame([(7, 3, 12)], _INTENT_SCHEMA).write.json(f"{ledger}/intent/batch_id=7")
-    assert idempotent_append(spark, rows, tables.target, ledger, 7) is True
-    assert read_target(spark, tables.target).count() == 15
-
-
-def test_replay_after_another_writer_stops(spark, workdir):
-    from stageflow.streaming import ConcurrentWriteError, idempotent_append
-
-    tables = _tables(spark, workdir, target_rows=3)
-    rows = promoted_rows(staging_df(spark), documents_df(spark), RunClock(AS_OF))
-    ledger = f"{workdir}/ledger"
-    assert idempotent_append(spark, rows, tables.target, ledger, 0) is True
-    append(read_target(spark, tables.target).limit(1), tables.target)
-    with pytest.raises(ConcurrentWriteError):
-        idempotent_append(spark, rows, tables.target, ledger, 0)
-    assert read_target(spark, tables.target).count() == 16
