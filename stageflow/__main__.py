@@ -20,11 +20,11 @@ import sys
 from dataclasses import asdict
 from datetime import datetime
 
-from stageflow.plans import backfill, backlog, diagnostics, documents, promotion, quality
+from stageflow.plans import backfill, backlog, curation, diagnostics, documents, history, promotion, quality
 from stageflow.session import build_session, size_for_tables
 from stageflow.sources.tables import LeadTables
 
-REPORT_MODULES = (documents, backfill, quality, backlog, promotion, diagnostics)
+REPORT_MODULES = (documents, backfill, quality, backlog, promotion, diagnostics, curation, history)
 
 
 def _report(name: str):

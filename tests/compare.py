@@ -20,6 +20,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

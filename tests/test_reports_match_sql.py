@@ -9,8 +9,10 @@ import pytest
 
 from stageflow.plans import backfill as bf
 from stageflow.plans import backlog as bl
+from stageflow.plans import curation as cu
 from stageflow.plans import diagnostics as dg
 from stageflow.plans import documents as dc
+from stageflow.plans import history as hi
 from stageflow.plans import promotion as pr
 from stageflow.plans import quality as qa
 
@@ -59,6 +61,11 @@ CASES = [
     (dg.target_versions_superseded, dg.TARGET_VERSIONS_SUPERSEDED_SQL),
     (dg.meeting_date_quality, dg.MEETING_DATE_QUALITY_SQL),
     (dg.top_cited_pdfs, dg.TOP_CITED_PDFS_SQL),
+    (cu.staged_leads_latest_version, cu.STAGED_LEADS_LATEST_VERSION_SQL),
+    (hi.daily_promotion_replay, hi.DAILY_PROMOTION_REPLAY_SQL),
+    (hi.lead_version_history, hi.LEAD_VERSION_HISTORY_SQL),
+    (hi.trace_leads_to_uploads, hi.TRACE_LEADS_TO_UPLOADS_SQL),
+    (hi.project_status_changes, hi.PROJECT_STATUS_CHANGES_SQL),
 ]
 
 
@@ -74,6 +81,8 @@ ZONE_CASES = [
     (bf.backfill_meeting_dates, bf.BACKFILL_MEETING_DATES_SQL),
     (dg.staging_arrivals_by_day, dg.STAGING_ARRIVALS_BY_DAY_SQL),
     (pr.promote_batch, pr.PROMOTE_BATCH_SQL),
+    (hi.daily_promotion_replay, hi.DAILY_PROMOTION_REPLAY_SQL),
+    (hi.project_status_changes, hi.PROJECT_STATUS_CHANGES_SQL),
 ]
 
 
