@@ -35,7 +35,6 @@ FAMILIES = {
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 UNDETERMINED = "und"
 CELLS = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that aren't part of a letter count as blanks.
 AS_BLANK = np.array([x if x > 127 or chr(x).isalpha() else 32 for x in range(256)], dtype=np.uint32)
 
@@ -102,7 +101,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         labels, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        known = [i for i, t in enumerate(texts) if t and self.within and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and self.within and any(map(str.isalpha, t))]
         for part in (known[i : i + 256] for i in range(0, len(known), 256)):
             x, part = np.stack([trigrams(texts[i]) for i in part]), np.array(part)
             families, sure = self.families.predict(x)
@@ -123,12 +122,12 @@ def fit_languages(docs: DataFrame, *, per_language: int = 300) -> LanguageModel:
     """A model fitted on `docs` (doc_id, text, lang), held-out ones excepted.
 
     It learns from at most `per_language` documents of each language, chosen by
-    a hash of their id. Rows without text, letters or language teach nothing.
+    a hash of their id, so the list of chosen ids is short. Rows without text, letters or language teach nothing.
     """
     usable = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang", F.row_number().over(by_hash).alias("n")).where(F.col("n") <= per_language)
-    rows = usable.select("doc_id", "lang", "text").join(chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi").toPandas()
+    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").toPandas()
     rows = rows.sort_values(["lang", "doc_id", "text"])
     return LanguageModel(rows["text"].tolist(), rows["lang"].tolist())
 

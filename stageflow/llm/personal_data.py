@@ -9,6 +9,8 @@ worked out in turn over the graph of wordings and values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +39,60 @@ RESEMBLES = {
 }
 #: Characters before a value in which its wording is looked for.
 CONTEXT = 80
+#: Elements of an array that are added up together.
+BLOCK = 256
+#: Beyond the end of any text.
+END = 2**31 - 1
 SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value that is worked out once, however often it occurs."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array, known by name, in pieces of at most BLOCK elements."""
+    last = F.call_function("div", F.size(values) - 1, F.lit(BLOCK)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _before_each(values: Column, combine: Callable[[Column, Column], Column], first: int) -> Column:
+    """What `combine` makes of all numbers before each one, from `first` on.
+
+    Adding to an array copies it, so this is done within blocks, and then over
+    what the blocks come to: time grows with the array, not with its square.
+    """
+
+    def scan(part: Column) -> Column:
+        start = F.array(F.lit(first))
+        return F.aggregate(part, start, lambda done, x: F.concat(done, F.array(combine(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        carried = F.slice(scan(F.transform(blocks, lambda x: F.element_at(x, -1))), F.lit(1), F.size(blocks))
+        return F.flatten(
+            F.zip_with(blocks, carried, lambda x, sofar: F.transform(F.slice(x, F.lit(1), F.size(x) - 1), lambda y: combine(sofar, y)))
+        )
+
+    return _let(_let(values, lambda x: F.transform(_blocks(x), scan)), joined)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their place in code points and what stands before them."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    cut = F.zip_with(found, F.split(text, pattern, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    both = F.zip_with(found, F.split(text, pattern, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
 
-    def add(sofar: Column, x: Column) -> Column:
-        begin = sofar["at"] + F.length(x["gap"])
-        end = begin + F.length(x["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(sofar["spans"], F.array(span)).alias("spans"))
+    def placed(x: Column, at: Column) -> Column:
+        start = at + F.length(x["gap"])
+        before = F.right(x["gap"], F.lit(CONTEXT)).alias("before")
+        return F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"), before)
 
-    placed = F.aggregate(F.filter(cut, lambda x: x["value"].isNotNull()), start, add, lambda x: x["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(SPAN))
+    def spans(cut: Column) -> Column:
+        lengths = F.transform(cut, lambda x: F.length(x["gap"]) + F.length(x["value"]))
+        return F.zip_with(cut, _before_each(lengths, lambda x, y: x + y, 0), placed)
+
+    every = _let(F.filter(both, lambda x: x["value"].isNotNull()), spans)
+    return F.when(F.regexp_like(text, F.lit(pattern)), every).otherwise(F.array().cast(SPAN))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -125,8 +164,26 @@ def trusted_values(uses: DataFrame, *, rounds: int = 3, support: float = 3.0, tr
 
 
 def _apart(spans: Column, taken: Column) -> Column:
-    """The spans that share no place with those taken."""
-    return F.filter(spans, lambda x: ~F.exists(taken, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    """The spans that share no place with those taken: none taken before one ends
+    after its start, and none taken after it starts before its end."""
+
+    def listed(of: Column, is_taken: bool) -> Column:
+        return F.transform(of, lambda x: F.struct(x["start"], x["end"], F.lit(is_taken).alias("taken"), x["value"], x["before"]))
+
+    def free(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda x: F.when(x["taken"], x["end"]).otherwise(0))
+        starts = F.transform(F.reverse(ordered), lambda x: F.when(x["taken"], x["start"]).otherwise(END))
+        reached = _before_each(ends, lambda x, y: F.greatest(x, y), 0)
+        following = F.reverse(_before_each(starts, lambda x, y: F.least(x, y), END))
+        late = F.zip_with(ordered, reached, lambda x, y: F.when(~x["taken"] & (y <= x["start"]), x))
+        alone = F.zip_with(late, following, lambda x, y: F.when(y >= x["end"], x))
+        return F.transform(F.filter(alone, lambda x: x.isNotNull()), lambda x: F.struct(x["start"], x["end"], x["value"], x["before"]))
+
+    def apart(x: Column) -> Column:
+        ordered = F.sort_array(F.concat(listed(x["spans"], False), listed(x["taken"], True)))
+        return F.when((F.size(x["spans"]) == 0) | (F.size(x["taken"]) == 0), x["spans"]).otherwise(_let(ordered, free))
+
+    return _let(F.struct(spans.alias("spans"), taken.alias("taken")), apart)
 
 
 def discovered(docs: DataFrame) -> DataFrame:
@@ -161,7 +218,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kept = docs.drop("known", "spans", "more", "text_hash")
     found = kept.withColumns({"text_hash": F.xxhash64(F.coalesce("text", F.lit(""))), "known": narrow})
     joined = found.alias("d").join(more.alias("m"), F.expr("d.doc_id <=> m.doc_id AND d.text_hash = m.text_hash"), "left")
-    spans = F.array_sort(F.concat("known", F.coalesce("more", F.array().cast("array<struct<kind: int, start: int, end: int>>"))))
+    spans = F.sort_array(F.concat("known", F.coalesce("more", F.array().cast("array<struct<kind: int, start: int, end: int>>"))))
     return joined.select("d.*", spans.alias("spans")).drop("text_hash")
 
 
@@ -170,16 +227,27 @@ def masked(text: Column | str, spans: Column | str) -> Column:
     Overlapping spans become one, named after the first."""
     text = F.col(text) if isinstance(text, str) else text
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-
-    def add(sofar: Column, x: Column) -> Column:
-        gap = F.substring(text, sofar["at"] + 1, x["start"] - sofar["at"])
-        fresh = x["start"] >= sofar["at"]
-        part = F.when(fresh, F.concat(gap, F.element_at(names, x["kind"] + 1))).otherwise("")
-        return F.struct(F.greatest(sofar["at"], x["end"]).alias("at"), F.concat(sofar["done"], part).alias("done"))
+    ordered = F.sort_array(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
+
+    def placed(spans: Column) -> Column:
+        reached = _before_each(F.transform(spans, lambda x: x["end"]), lambda x, y: F.greatest(x, y), 0)
+        return F.zip_with(spans, reached, lambda x, at: F.struct(at.alias("at"), x["start"].alias("start"), x["kind"].alias("kind")))
+
+    def cut(block: Column) -> Column:
+        # Finding a place in a text takes longer the further on it is, so each
+        # block's part of the text is cut out once.
+        first = block[0]["at"]
+        return _let(
+            F.substring(text, first + 1, F.element_at(block, -1)["start"] - first),
+            lambda part: F.transform(
+                F.filter(block, lambda x: x["start"] >= x["at"]),
+                lambda x: F.concat(F.substring(part, x["at"] - first + 1, x["start"] - x["at"]), F.element_at(names, x["kind"] + 1)),
+            ),
+        )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    return F.aggregate(ordered, start, add, lambda x: F.concat(x["done"], F.substring(text, x["at"] + 1, F.length(text))))
+    parts = _let(_let(ordered, placed), lambda x: F.transform(_blocks(x), cut))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda x: x["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.flatten(parts), ""), rest)).otherwise(text)
 
 
 def _listed(spans: Column | str) -> Column:

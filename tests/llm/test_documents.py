@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stageflow.llm.jaccard import jaccard_groups, largest_small_set
 from stageflow.llm.language import fit_languages, held_out, identify_languages
 from stageflow.llm.mixing import mix_sources, source_targets
-from stageflow.llm.personal_data import KINDS, find_personal_data, masked, trusted_values
+from stageflow.llm.personal_data import KINDS, find_personal_data, known_formats, masked, trusted_values
 from stageflow.llm.pieces import MARK, Pieces, decode, document_pieces, encode
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
@@ -187,3 +187,23 @@ def test_document_pieces_encode_each_text_once(spark, workdir):
     assert found._jdf.queryExecution().executedPlan().toString().count("checked(") == 1
     table(spark, []).write.parquet(f"{workdir}/none/documents.parquet")
     assert document_pieces(spark, f"{workdir}/none").count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = table(spark, ["½ ² ①", "½ and words", "12 34"] + ["some plain english words here"] * 5)
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, fit_languages(docs)).collect()}
+    assert (found[0], found[1], found[2]) == ("und", "en", "und")
+
+
+def test_long_lists_of_values_match_plain_python(spark):
+    # A made-up log whose addresses and numbers fill several blocks of the running sums.
+    text = "é " + " ".join(f"row {i} 10.0.{i % 300}.7 x{i}@example.com ref {i}" for i in range(700))
+    docs = table(spark, [text]).select("text", known_formats("text").alias("known"))
+    row = docs.select("known", masked("text", "known").alias("clean")).first()
+    places = [(KINDS.index(k), m.start(), m.end()) for k, p in (("email", r"x\d+@example\.com"), ("ip", r"10\.0\.\d+\.7")) for m in re.finditer(p, text)
+              if k == "email" or int(m.group().split(".")[2]) < 256]
+    assert [(x["kind"], x["start"], x["end"]) for x in row["known"]] == places
+    expected = text
+    for kind, start, end in sorted(places, key=lambda x: -x[1]):
+        expected = f"{expected[:start]}<{KINDS[kind].upper()}>{expected[end:]}"
+    assert row["clean"] == expected
