@@ -9,6 +9,8 @@ worked out in turn over the graph of wordings and values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +39,51 @@ RESEMBLES = {
 }
 #: Characters before a value in which its wording is looked for.
 CONTEXT = 80
+#: Values of a text that are placed together.
+BLOCK = 128
 SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """All numbers so far joined into one, for each number of an array.
+
+    A list that grows by one is copied each time, so blocks of the array are
+    worked out by themselves, and then joined with what comes before them.
+    """
+
+    def upto(array: Column) -> Column:
+        def add(sofar: Column, x: Column) -> Column:
+            return F.concat(sofar, F.array(join(F.coalesce(F.get(sofar, F.size(sofar) - 1), F.lit(0)), x)))
+
+        return F.aggregate(array, F.array().cast("array<int>"), add)
+
+    def joined(blocks: Column) -> Column:
+        before = upto(F.transform(blocks, lambda x: F.element_at(x, -1)))
+        return _bound(before, lambda sums: F.flatten(F.transform(blocks, lambda x, i: F.transform(x, lambda y: join(F.coalesce(F.get(sums, i - 1), F.lit(0)), y)))))
+
+    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))
+    return F.when(F.size(numbers) <= BLOCK, upto(numbers)).otherwise(_bound(F.transform(starts, lambda i: upto(F.slice(numbers, i, BLOCK))), joined))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their place in code points and what stands before them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    cut = F.zip_with(found, F.split(text, pattern, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def add(sofar: Column, x: Column) -> Column:
-        begin = sofar["at"] + F.length(x["gap"])
-        end = begin + F.length(x["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(sofar["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column, gaps: Column) -> Column:
+        lengths = F.transform(found, lambda x, i: F.length(x) + F.length(gaps[i]))
 
-    placed = F.aggregate(F.filter(cut, lambda x: x["value"].isNotNull()), start, add, lambda x: x["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(SPAN))
+        def span(value: Column, i: Column, ends: Column) -> Column:
+            return F.struct((ends[i] - F.length(value)).alias("start"), ends[i].alias("end"), value.alias("value"), F.right(gaps[i], F.lit(CONTEXT)).alias("before"))
+
+        return _bound(_bound(lengths, lambda x: _running(x, lambda a, b: a + b)), lambda ends: F.transform(found, lambda x, i: span(x, i, ends)))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    spans = _bound(F.struct(found.alias("found"), F.split(text, pattern, -1).alias("gaps")), lambda x: placed(x["found"], x["gaps"]))
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPAN))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -125,8 +155,26 @@ def trusted_values(uses: DataFrame, *, rounds: int = 3, support: float = 3.0, tr
 
 
 def _apart(spans: Column, taken: Column) -> Column:
-    """The spans that share no place with those taken."""
-    return F.filter(spans, lambda x: ~F.exists(taken, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    """The spans that share no place with those taken, which are in order and
+    apart from each other. So only the last one that starts before a span's end
+    can reach into it; halving the list finds it."""
+
+    def free(x: Column, others: Column) -> Column:
+        def halve(sofar: Column, _: Column) -> Column:
+            middle = F.shiftright(sofar["low"] + sofar["high"], 1)
+            before = F.coalesce(F.get(others, middle)["start"] < x["end"], F.lit(False))
+            return F.struct(F.when(before, middle + 1).otherwise(sofar["low"]).alias("low"), F.when(before, sofar["high"]).otherwise(middle).alias("high"))
+
+        steps = F.array_repeat(F.lit(0), F.length(F.bin(F.size(others))))
+        earlier = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(others).alias("high")), halve, lambda s: s["low"])
+        return F.coalesce(F.get(others, earlier - 1)["end"] <= x["start"], F.lit(True))
+
+    left = _bound(taken, lambda others: F.filter(spans, lambda x: free(x, others)))
+    return F.when(F.size(taken) > 0, left).otherwise(spans)
+
+
+def _only(spans: str, kind: int) -> Column:
+    return F.filter(spans, lambda x: x["kind"] == kind)
 
 
 def discovered(docs: DataFrame) -> DataFrame:
@@ -136,9 +184,11 @@ def discovered(docs: DataFrame) -> DataFrame:
     found = docs.select(
         "doc_id", F.xxhash64(text).alias("text_hash"), known_formats("text").alias("known"), _matches(text, GROUPS).alias("groups"), _matches(text, MAYBE).alias("maybe")
     )
-    found = found.where((F.size("known") > 0) | (F.size("maybe") > 0)).withColumn("groups", _apart(F.col("groups"), F.col("known")))
+    found = found.where((F.size("known") > 0) | (F.size("maybe") > 0))
+    for kind in range(len(KINDS)):
+        found = found.withColumns({name: _apart(F.col(name), _only("known", kind)) for name in ("groups", "maybe")})
     # Words within a value of several groups are no values of their own.
-    free = F.concat("groups", _apart(_apart(F.col("maybe"), F.col("known")), F.col("groups")))
+    free = F.concat("groups", _apart(F.col("maybe"), F.col("groups")))
     unknown = F.transform(free, lambda x: F.struct(F.lit(None).cast("int").alias("kind"), x["start"], x["end"], x["value"], x["before"]))
     spans = found.select("doc_id", "text_hash", F.explode(F.concat("known", unknown)).alias("x")).select(
         "doc_id", "text_hash", "x.kind", "x.start", "x.end", "x.value", _wording(F.col("x.before")).alias("wording")
@@ -172,14 +222,26 @@ def masked(text: Column | str, spans: Column | str) -> Column:
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
     ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
 
-    def add(sofar: Column, x: Column) -> Column:
-        gap = F.substring(text, sofar["at"] + 1, x["start"] - sofar["at"])
-        fresh = x["start"] >= sofar["at"]
-        part = F.when(fresh, F.concat(gap, F.element_at(names, x["kind"] + 1))).otherwise("")
-        return F.struct(F.greatest(sofar["at"], x["end"]).alias("at"), F.concat(sofar["done"], part).alias("done"))
+    def replaced(x: Column, ends: Column) -> Column:
+        def done(i: Column) -> Column:
+            return F.coalesce(F.get(ends, i - 1), F.lit(0))
+
+        def block(start: Column) -> Column:
+            """The text from the end of the last block's values to the end of this one's."""
+            part = F.substring(text, done(start) + 1, ends[F.least(start + BLOCK, F.size(x)) - 1] - done(start))
+
+            def value(y: Column, i: Column, within: Column) -> Column:
+                at = done(start + i)
+                gap = F.substring(within, at - done(start) + 1, y["start"] - at)
+                return F.when(y["start"] >= at, F.concat(gap, F.element_at(names, y["kind"] + 1))).otherwise("")
+
+            return _bound(part, lambda within: F.array_join(F.transform(F.slice(x, start + 1, BLOCK), lambda y, i: value(y, i, within)), ""))
+
+        blocks = F.transform(F.sequence(F.lit(0), F.size(x) - 1, F.lit(BLOCK)), block)
+        return F.concat(F.array_join(blocks, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    return F.aggregate(ordered, start, add, lambda x: F.concat(x["done"], F.substring(text, x["at"] + 1, F.length(text))))
+    clean = _bound(ordered, lambda x: _bound(_running(F.transform(x, lambda y: y["end"]), F.greatest), lambda ends: replaced(x, ends)))
+    return F.when(F.size(spans) > 0, clean).otherwise(text)
 
 
 def _listed(spans: Column | str) -> Column:
