@@ -52,9 +52,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def spread(seeds: DataFrame, links: DataFrame, *, damping: float = 0.85, rounds: int = 20) -> DataFrame:
     """(host, score) by personalised PageRank from `seeds` (host, weight) over
-    `links` (source, target, links). What hosts without links hold is lost."""
-    whole = seeds.agg(F.sum("weight").alias("whole"))
-    start = stored(seeds.join(F.broadcast(whole)).select("host", (F.col("weight") / F.col("whole")).alias("score")), "trust")
+    `links` (source, target, links). What hosts without links hold is lost.
+
+    Scores add up to the seeds' weights, not to one, so that scores spread from
+    few seeds and from many can be compared."""
+    start = stored(seeds.select("host", F.col("weight").cast("double").alias("score")), "trust")
     if links.isEmpty() or start.isEmpty():
         return start
     out = links.groupBy("source").agg(F.sum("links").alias("out"))

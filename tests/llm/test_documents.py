@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stageflow.llm.jaccard import jaccard_groups, largest_small_set
 from stageflow.llm.language import fit_languages, held_out, identify_languages
 from stageflow.llm.mixing import mix_sources, source_targets
-from stageflow.llm.personal_data import KINDS, find_personal_data, known_formats, masked, trusted_values
+from stageflow.llm.personal_data import KINDS, _apart, find_personal_data, known_formats, masked, trusted_values
 from stageflow.llm.pieces import MARK, Pieces, decode, document_pieces, encode
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
@@ -207,3 +207,27 @@ def test_long_lists_of_values_match_plain_python(spark):
     for kind, start, end in sorted(places, key=lambda x: -x[1]):
         expected = f"{expected[:start]}<{KINDS[kind].upper()}>{expected[end:]}"
     assert row["clean"] == expected
+
+
+def test_spans_apart_from_others_match_all_pairs(spark):
+    pick, rows = random.Random(4), []
+    for _ in range(60):
+        cuts = [sorted(pick.sample(range(120), 2 * pick.randrange(0, 12))) for _ in range(2)]
+        rows.append(tuple(list(zip(x[::2], x[1::2], strict=True)) for x in cuts))
+    spans = "array<struct<start: int, end: int>>"
+    found = spark.createDataFrame(rows, f"a {spans}, b {spans}").select("a", "b", _apart(F.col("a"), F.col("b")).alias("free")).collect()
+    assert all(r["free"] == [x for x in r["a"] if not any(x["start"] < y["end"] and y["start"] < x["end"] for y in r["b"])] for r in found)
+
+
+def test_longer_documents_are_taken_more_often(spark):
+    # Half the documents are nine times as long; with these weights source b takes about 40 % of its words.
+    rows = [(i, "w " * (90 if i % 2 else 10), "en", "ab"[i % 4 > 1], 0) for i in range(4000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    def rates(lengths: float) -> list[float]:
+        found = mix_sources(docs, weights=(4, 1), share=1.0, lengths=lengths).where("source = 'b'")
+        return [r["rate"] for r in found.groupBy("size").agg(F.avg("copies").alias("rate")).orderBy("size").collect()]
+
+    # The target is 0.4 of all words of b: 10 x + 90 * 3 x = 0.4 * 100.
+    assert rates(0.5) == pytest.approx([1 / 7, 3 / 7], abs=0.04)
+    assert rates(0.0) == pytest.approx([0.4, 0.4], abs=0.04)

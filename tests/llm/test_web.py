@@ -79,6 +79,16 @@ def test_trust_follows_links(spark):
     assert {k: got.get(k, 0.0) for k in want} == pytest.approx(want)
 
 
+def test_many_good_links_outweigh_a_bad_one(spark):
+    # Made-up pages: 20 allowed hosts link to liked.org, nobody links to lone.org, and both link to one blocked host.
+    bad = '<a href="https://bad.net/es/x">'
+    rows = [(i, f"http://good{i}.example.com/", '<a href="http://liked.org/">', "z") for i in range(20)]
+    rows += [(20, "http://liked.org/", bad, "z"), (21, "http://lone.org/", bad, "z"), (22, "http://bad.net/es/1", "", "z")]
+    rules = (("allow", "com/"), ("block", "net/es/"))
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+    assert (found[20], found[21], found[22]) == ("allow", "block", "block")
+
+
 def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
     files = {
         "LICENSE": "Released under the MIT License.",
