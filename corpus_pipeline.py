@@ -28,14 +28,21 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. Of rows
-    that share a doc_id, one stays."""
-    groups = stored(jaccard_groups(docs), "near-copies")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    """The document with the smallest id of each group of near copies. Different
+    texts that share an id are judged apart; of rows with the same id and text
+    one stays."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = stored(jaccard_groups(keyed.select(F.col("_key").alias("doc_id"), "text")), "near-copies").withColumnRenamed("doc_id", "_key")
+    others = groups.where("_key != component_id").select("_key", "component_id").distinct()
+    members = others.union(others.select("component_id", "component_id").distinct())
+    named = stored(members.join(keyed.select("_key", "doc_id"), "_key"), "group-members")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    dropped = named.join(first, "component_id").where(F.col("_key") != F.col("first._key")).select("_key")
+    kept = keyed.join(dropped, "_key", "left_anti")
+    repeated = stored(groups.groupBy("_key").count().where("count > 1").select("_key"), "repeated-rows")
     if not repeated.isEmpty():
-        single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(single)
+        single = kept.join(repeated, "_key", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(single)
     return kept.select(docs.columns)
 
 
