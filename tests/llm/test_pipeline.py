@@ -17,3 +17,12 @@ def test_stages_keep_clean_documents(spark, workdir):
     assert found == {i: (t, len(t)) for i, t in enumerate(clean)} | {33: ("write to <EMAIL> today", 22)}
     docs.write.parquet(f"{workdir}/documents.parquet")
     assert corpus_pipeline.run(spark, workdir).where("size(tokens) > 0").count() > 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark, workdir):
+    # Made-up texts: id 1 is used twice, once for a copy of 0, and one row is there three times.
+    texts = [(0, "a b c d e f g"), (1, "a b c d e f g"), (1, "quite another text than all of these"), (2, "one row that is there three times")]
+    rows = [(i, text, "en", "a", 0) for i, text in [*texts, texts[3], texts[3], (None, None)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = [r["text"] for r in corpus_pipeline.one_of_each_group(spark, docs, workdir).collect()]
+    assert sorted(found, key=str) == sorted([texts[0][1], texts[2][1], texts[3][1], None], key=str)
