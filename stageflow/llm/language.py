@@ -93,7 +93,9 @@ class LanguageModel:
     """Machines for the families and, within each, for its languages."""
 
     def __init__(self, texts: list[str], languages: list[str]):
-        x = np.stack([trigrams(t) for t in texts]) if texts else np.zeros((0, CELLS), dtype=np.float32)
+        x = np.zeros((len(texts), CELLS), dtype=np.float32)
+        for row, text in zip(x, texts, strict=True):
+            row[:] = trigrams(text)
         languages = np.array(languages, dtype=object)
         families = np.array([FAMILY.get(re.split("[-_]", x.lower())[0], x) for x in languages], dtype=object)
         self.families = Machines(x, families)

@@ -155,11 +155,10 @@ def trusted_values(uses: DataFrame, *, rounds: int = 3, support: float = 3.0, tr
 
 
 def _apart(spans: Column, taken: Column) -> Column:
-    """The spans that share no place with those taken, which are in order and
-    apart from each other. So only the last one that starts before a span's end
-    can reach into it; halving the list finds it."""
+    """The spans that share no place with those taken. Of the ones that start
+    before a span's end, found by halving the ordered list, none may end within it."""
 
-    def free(x: Column, others: Column) -> Column:
+    def free(x: Column, others: Column, reach: Column) -> Column:
         def halve(sofar: Column, _: Column) -> Column:
             middle = F.shiftright(sofar["low"] + sofar["high"], 1)
             before = F.coalesce(F.get(others, middle)["start"] < x["end"], F.lit(False))
@@ -167,14 +166,12 @@ def _apart(spans: Column, taken: Column) -> Column:
 
         steps = F.array_repeat(F.lit(0), F.length(F.bin(F.size(others))))
         earlier = F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(others).alias("high")), halve, lambda s: s["low"])
-        return F.coalesce(F.get(others, earlier - 1)["end"] <= x["start"], F.lit(True))
+        return F.coalesce(F.get(reach, earlier - 1) <= x["start"], F.lit(True))
 
-    left = _bound(taken, lambda others: F.filter(spans, lambda x: free(x, others)))
-    return F.when(F.size(taken) > 0, left).otherwise(spans)
+    def left(others: Column) -> Column:
+        return _bound(_running(F.transform(others, lambda x: x["end"]), F.greatest), lambda reach: F.filter(spans, lambda x: free(x, others, reach)))
 
-
-def _only(spans: str, kind: int) -> Column:
-    return F.filter(spans, lambda x: x["kind"] == kind)
+    return _bound(F.sort_array(F.transform(taken, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))), left)
 
 
 def discovered(docs: DataFrame) -> DataFrame:
@@ -184,11 +181,10 @@ def discovered(docs: DataFrame) -> DataFrame:
     found = docs.select(
         "doc_id", F.xxhash64(text).alias("text_hash"), known_formats("text").alias("known"), _matches(text, GROUPS).alias("groups"), _matches(text, MAYBE).alias("maybe")
     )
-    found = found.where((F.size("known") > 0) | (F.size("maybe") > 0))
-    for kind in range(len(KINDS)):
-        found = found.withColumns({name: _apart(F.col(name), _only("known", kind)) for name in ("groups", "maybe")})
+    found = found.where((F.size("known") > 0) | (F.size("maybe") > 0)).withColumn("groups", _apart(F.col("groups"), F.col("known")))
     # Words within a value of several groups are no values of their own.
-    free = F.concat("groups", _apart(F.col("maybe"), F.col("groups")))
+    places = F.concat(*(F.transform(x, lambda y: F.struct(y["start"].alias("start"), y["end"].alias("end"))) for x in ("known", "groups")))
+    free = F.concat("groups", _apart(F.col("maybe"), places))
     unknown = F.transform(free, lambda x: F.struct(F.lit(None).cast("int").alias("kind"), x["start"], x["end"], x["value"], x["before"]))
     spans = found.select("doc_id", "text_hash", F.explode(F.concat("known", unknown)).alias("x")).select(
         "doc_id", "text_hash", "x.kind", "x.start", "x.end", "x.value", _wording(F.col("x.before")).alias("wording")
@@ -211,7 +207,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kept = docs.drop("known", "spans", "more", "text_hash")
     found = kept.withColumns({"text_hash": F.xxhash64(F.coalesce("text", F.lit(""))), "known": narrow})
     joined = found.alias("d").join(more.alias("m"), F.expr("d.doc_id <=> m.doc_id AND d.text_hash = m.text_hash"), "left")
-    spans = F.array_sort(F.concat("known", F.coalesce("more", F.array().cast("array<struct<kind: int, start: int, end: int>>"))))
+    spans = F.sort_array(F.concat("known", F.coalesce("more", F.array().cast("array<struct<kind: int, start: int, end: int>>"))))
     return joined.select("d.*", spans.alias("spans")).drop("text_hash")
 
 
@@ -220,7 +216,7 @@ def masked(text: Column | str, spans: Column | str) -> Column:
     Overlapping spans become one, named after the first."""
     text = F.col(text) if isinstance(text, str) else text
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
+    ordered = F.sort_array(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
 
     def replaced(x: Column, ends: Column) -> Column:
         def done(i: Column) -> Column:

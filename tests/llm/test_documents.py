@@ -214,6 +214,8 @@ def test_spans_apart_from_others_match_all_pairs(spark):
     for _ in range(60):
         cuts = [sorted(pick.sample(range(120), 2 * pick.randrange(0, 12))) for _ in range(2)]
         rows.append(tuple(list(zip(x[::2], x[1::2], strict=True)) for x in cuts))
+        # Those taken may overlap and come in any order.
+        rows[-1][1].extend((x, x + pick.randrange(1, 9)) for x in pick.choices(range(120), k=pick.randrange(3)))
     spans = "array<struct<start: int, end: int>>"
     found = spark.createDataFrame(rows, f"a {spans}, b {spans}").select("a", "b", _apart(F.col("a"), F.col("b")).alias("free")).collect()
     assert all(r["free"] == [x for x in r["a"] if not any(x["start"] < y["end"] and y["start"] < x["end"] for y in r["b"])] for r in found)
