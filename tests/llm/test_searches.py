@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from stageflow.llm.vantage import nearest_by_cosine
+from stageflow.llm.vantage import VantageTree, nearest_by_cosine
 from stageflow.llm.voronoi import largest_products
 
 SCHEMA = "vec_id long, vector array<double>, rank string"
@@ -55,3 +55,22 @@ def test_factor_one_is_exact_and_recall_is_high(spark, monkeypatch):
     found = {(r["query_id"], r["vec_id"]) for r in nearest_by_cosine(table, queries).collect()}
     assert len(found & true) >= 0.9 * len(true)
     assert nearest_by_cosine(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_clustered_queries_visit_few_shards(spark, monkeypatch):
+    monkeypatch.setattr("stageflow.llm.vantage.SHARD", 100)
+    monkeypatch.setattr("stageflow.llm.vantage.LEAF", 8)
+    # Clusters far apart, one of them a group of equal vectors larger than a shard.
+    random = np.random.default_rng(2)
+    rows = random.normal(size=(20, 16))[np.arange(2000) % 20] + 0.01 * random.normal(size=(2000, 16))
+    rows[:500] = rows[0]
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    table = vectors(spark, rows)
+    found = nearest_by_cosine(table, table.where("vec_id % 50 = 0"), factor=1)
+    true = expected((unit @ unit.T).round(9).tolist(), range(0, 2000, 50), 5)
+    scores = {(r["query_id"], r["rank"]): round(r["score"], 9) for r in found.collect()}
+    assert scores == {(q, rank): score for q, rank, _, score in true}
+
+    tree = VantageTree(unit[500:], 16)
+    visited, _ = tree.touched(unit[500:], tree.search(unit[500:], 6, 1)[1][:, -1])
+    assert len(visited) < 0.25 * len(tree.leaves) * 1500
