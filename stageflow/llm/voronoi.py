@@ -5,7 +5,8 @@ product belongs to the nearest vector. Pivots divide the vectors into cells.
 Summaries of the cells, the distances of the vectors nearest to each pivot, bound
 how far a query's k-th neighbour can be; by the triangle inequality that leaves
 of each cell a ring of distances to its pivot in which neighbours can lie. A
-group of queries gets the vectors in its rings only, and is solved locally.
+group of queries gets the vectors in its rings only. They are cut into parts by
+distance to their pivot, and each query is solved in the parts it can reach.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 
 from stageflow.llm.vectors import best, matrix, usable
 
-PIVOTS = 32
+#: Pivots: one for so many vectors, within these limits.
+VECTORS_A_PIVOT, FEWEST_PIVOTS, MOST_PIVOTS = 8_192, 32, 512
+#: Steps in which distances to a pivot are counted.
+STEPS = 256
 #: Queries and vectors that meet in one task.
 QUERIES_TOGETHER, VECTORS_TOGETHER = 2_048, 32_768
 FOUND = "query_id long, rank int, vec_id long, score long"
@@ -79,6 +83,20 @@ def _groups(counts: dict[int, int], pivots: np.ndarray) -> list[tuple[int, int,
     return [(cell, g, -(-sizes[g] // (2 * QUERIES_TOGETHER)) or 1) for g, cells in enumerate(groups) for cell in cells]
 
 
+def _parts(steps: list[tuple[int, int, int]]) -> pd.DataFrame:
+    """Part and number of shares for each (cell, step, vectors). Neighbouring
+    steps make one part while they fit in; a step too large for one part, as
+    equal vectors make it, is shared out over several."""
+    rows, part, held, shares = [], 0, 0, 1
+    for cell, step, count in sorted(steps):
+        if held and held + count > VECTORS_TOGETHER:
+            part, held = part + shares, 0
+        held += count
+        shares = -(-held // VECTORS_TOGETHER)
+        rows.append((cell, step, part, shares))
+    return pd.DataFrame(rows, columns=["cell", "step", "part", "shares"])
+
+
 def largest_products(vectors: DataFrame, queries: DataFrame, *, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k largest inner products.
 
@@ -91,20 +109,24 @@ def largest_products(vectors: DataFrame, queries: DataFrame, *, k: int = 10) ->
     spark = vectors.sparkSession
     vectors, queries = (x.select(F.col("vec_id").cast("long"), "vector").where("vec_id IS NOT NULL") for x in (vectors, queries))
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    total = vectors.union(queries).agg(F.max(F.size("vector")).alias("width"), F.max(length).alias("reach")).first()
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toPandas()
+    total = vectors.union(queries).agg(F.max(F.size("vector")).alias("width"), F.max(length).alias("reach"), F.count("*").alias("rows")).first()
+    wanted = min(max(total["rows"] // VECTORS_A_PIVOT, FEWEST_PIVOTS), MOST_PIVOTS)
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).toPandas()
     if not len(sample):
         return spark.createDataFrame([], FOUND)
     width, reach = max(total["width"], 1), total["reach"]
     pivots = _lifted(matrix(sample["vector"], width), reach)
     slack = 1e-6 * np.sqrt(reach) + 1e-6
+    # No two vectors of this length are further apart than all steps together.
+    step = 2 * np.sqrt(reach) / STEPS + 1e-9
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             away = _distances(_lifted(matrix(batch["vector"], width), reach), pivots)
-            yield batch.assign(cell=away.argmin(axis=1).astype("int32"), distance=away.min(axis=1))
+            near = away.min(axis=1)
+            yield batch.assign(cell=away.argmin(axis=1).astype("int32"), distance=near, step=(near // step).astype("int32"))
 
-    placed = vectors.mapInPandas(place, "vec_id long, vector array<double>, cell int, distance double")
+    placed = vectors.mapInPandas(place, "vec_id long, vector array<double>, cell int, distance double, step int")
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,15 +136,23 @@ def largest_products(vectors: DataFrame, queries: DataFrame, *, k: int = 10) ->
     sums = placed.select("cell", "distance").mapInPandas(nearest, "cell int, distance double")
     summary = sums.groupBy("cell").agg(F.slice(F.sort_array(F.collect_list("distance")), 1, k + 1).alias("near")).toPandas()
 
+    parts = _parts([tuple(row) for row in placed.groupBy("cell", "step").count().collect()])
+    reached = parts.groupby(["cell", "part"], as_index=False).agg(first=("step", "min"), last=("step", "max"), shares=("shares", "first"))
+    cells, start, end = reached["cell"].to_numpy(), reached["first"].to_numpy() * step, (reached["last"].to_numpy() + 1) * step
+    shares = [range(x, x + n) for x, n in zip(reached["part"], reached["shares"], strict=True)]
+
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (x.iloc[i : i + 256] for x in batches for i in range(0, len(x), 256)):
             rows = matrix(batch["vector"], width)
             away = _distances(np.c_[rows, np.zeros(len(rows))], pivots)
             most = np.hstack([away[:, [cell]] + np.array(near) for cell, near in zip(summary["cell"], summary["near"], strict=True)])
             limit = np.sort(most, axis=1)[:, k][:, None] + slack if most.shape[1] > k else np.full((len(rows), 1), np.inf)
-            yield batch.assign(cell=away.argmin(axis=1).astype("int32"), low=list(away - limit), high=list(away + limit))
+            low, high = away - limit, away + limit
+            touched = (low[:, cells] <= end) & (high[:, cells] >= start)
+            visits = [sorted({part for i in np.flatnonzero(x) for part in shares[i]}) for x in touched]
+            yield batch.assign(cell=away.argmin(axis=1).astype("int32"), low=list(low), high=list(high), parts=visits)
 
-    bounded = queries.mapInPandas(bound, "vec_id long, vector array<double>, cell int, low array<double>, high array<double>")
+    bounded = queries.mapInPandas(bound, "vec_id long, vector array<double>, cell int, low array<double>, high array<double>, parts array<int>")
     counts = {row["cell"]: row["count"] for row in bounded.groupBy("cell").count().collect()}
     groups = F.broadcast(spark.createDataFrame(_groups(counts, pivots), "cell int, group int, blocks int"))
     grouped = bounded.join(groups, "cell")
@@ -131,14 +161,15 @@ def largest_products(vectors: DataFrame, queries: DataFrame, *, k: int = 10) ->
         .groupBy("group", "blocks", "cell")
         .agg(F.min("ring.low").alias("low"), F.max("ring.high").alias("high"))
     )
-    parts = -(-vectors.count() // VECTORS_TOGETHER)
-    # At most PIVOTS squared rings.
-    needed = placed.join(F.broadcast(rings), "cell").where("distance BETWEEN low AND high").select(
-        "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"), "vec_id", "vector"
+    # At most MOST_PIVOTS squared rings, and STEPS steps for each pivot.
+    ringed = placed.join(F.broadcast(rings), "cell").where("distance BETWEEN low AND high")
+    needed = ringed.join(F.broadcast(spark.createDataFrame(parts, "cell int, step int, part int, shares int")), ["cell", "step"]).select(
+        "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        (F.col("part") + F.pmod(F.xxhash64("vec_id"), F.col("shares"))).cast("int").alias("part"), "vec_id", "vector",
     )
     asking = grouped.select(
         F.col("group").alias("own_group"), F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("part"), F.col("vec_id").alias("query_id"), "vector"
+        F.explode("parts").alias("part"), F.col("vec_id").alias("query_id"), "vector",
     )
     solved = asking.groupBy("own_group", "block", "part").cogroup(needed.groupBy("group", "block", "part")).applyInPandas(_solve(k, width, reach), "query_id long, vec_id long, score long")
     return best(solved, k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from stageflow.llm.vantage import VantageTree, nearest_by_cosine
-from stageflow.llm.voronoi import largest_products
+from stageflow.llm.voronoi import _parts, largest_products
 
 SCHEMA = "vec_id long, vector array<double>, rank string"
 
@@ -28,7 +28,7 @@ def test_products_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("stageflow.llm.voronoi.QUERIES_TOGETHER", 8)
     monkeypatch.setattr("stageflow.llm.voronoi.VECTORS_TOGETHER", 100)
     rows = np.random.default_rng(0).integers(-9, 9, (400, 6)) + 40 * np.eye(6, dtype=int)[np.arange(400) % 6]
-    rows[50:150] = rows[50]
+    rows[50:250] = rows[50]
     table = vectors(spark, rows)
     found = largest_products(table, table.where("vec_id % 5 = 0"), k=7)
     assert sorted(map(tuple, found.collect())) == expected((rows @ rows.T).tolist(), range(0, 400, 5), 7)
@@ -74,3 +74,9 @@ def test_clustered_queries_visit_few_shards(spark, monkeypatch):
     tree = VantageTree(unit[500:], 16)
     visited, _ = tree.touched(unit[500:], tree.search(unit[500:], 6, 1)[1][:, -1])
     assert len(visited) < 0.25 * len(tree.leaves) * 1500
+
+
+def test_parts_hold_bounded_numbers_of_vectors(monkeypatch):
+    monkeypatch.setattr("stageflow.llm.voronoi.VECTORS_TOGETHER", 10)
+    parts = _parts([(1, 0, 3), (0, 2, 4), (0, 3, 5), (1, 4, 35), (1, 5, 1)])
+    assert parts.to_numpy().tolist() == [[0, 2, 0, 1], [0, 3, 0, 1], [1, 0, 1, 1], [1, 4, 2, 4], [1, 5, 6, 1]]
