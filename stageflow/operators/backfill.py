@@ -145,11 +145,17 @@ def backfill(
     return drop_helpers(joined.withColumn(column, backfilled_value(column, clock)))
 
 
-def outcome_counts(leads_with_outcome: DataFrame, outcome_column: str = "outcome", *group) -> DataFrame:
-    """Counts of the four outcomes and their sum, overall or per group."""
+def rows_where(condition: Column, rows: str) -> Column:
+    """How many rows meet a condition, where each one stands for `rows` equal ones."""
+    return F.coalesce(F.sum(F.when(condition, F.col(rows))), F.lit(0))
+
+
+def outcome_counts(leads_with_outcome: DataFrame, *group, outcome_column: str = "outcome", rows: str) -> DataFrame:
+    """Counts of the four outcomes and their sum, overall or per group. Each row
+    stands for as many leads as its column `rows` says."""
     o = F.col(outcome_column)
-    aggs = [F.count_if(o == F.lit(name)).alias(name) for name in (COPIED, CLAMPED, NULLED, UNMATCHED)]
-    aggs.append(F.count(F.lit(1)).alias("staging_rows"))
+    aggs = [rows_where(o == F.lit(name), rows).alias(name) for name in (COPIED, CLAMPED, NULLED, UNMATCHED)]
+    aggs.append(rows_where(F.lit(True), rows).alias("staging_rows"))
     if group:
         return leads_with_outcome.groupBy(*group).agg(*aggs)
     return leads_with_outcome.agg(*aggs)

@@ -1,8 +1,8 @@
 """Reports on the meeting-date backfill of staged leads.
 
 All of them share one plan: staging left-joined to the index reduced to one
-row per path. Counting reports aggregate that join in the same stage, so no
-report collects rows to the driver.
+row per path. Counting reports first count the leads that share a path and
+what else the report tells apart, so a path that many leads cite is joined once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import is_future
 from stageflow.functions.text import strip_nul
-from stageflow.operators.backfill import UNMATCHED, backfill, fresh_key, outcome_counts
+from stageflow.operators.backfill import UNMATCHED, attach_latest, backfill, backfilled_value, drop_helpers, fresh_key, outcome, outcome_counts, rows_where
 from stageflow.plans.common import documents, report_clock, staging
 
 
@@ -29,6 +29,16 @@ def backfilled_leads(spark: SparkSession, tables_dir: str, as_of: datetime | Non
     )
 
 
+def counted_leads(spark: SparkSession, tables_dir: str, as_of: datetime | None, *columns: str) -> DataFrame:
+    """Staged leads counted by path and `columns` (`lead_rows`), with the outcome
+    of their backfill and, where they match, their `new_date`."""
+    clock = report_clock(as_of)
+    leads = staging(spark, tables_dir).groupBy("pdf_url", *columns).agg(F.count("*").alias("lead_rows"))
+    joined = attach_latest(leads, documents(spark, tables_dir))
+    new_date = backfilled_value(F.lit(None).cast("timestamp"), clock)
+    return drop_helpers(joined.withColumns({"outcome": outcome(clock), "new_date": new_date}))
+
+
 # Staging joined to the latest date per path, with the backfill outcome and the
 # new meeting date at the pinned report instant.
 BACKFILLED_SQL = """
@@ -62,7 +72,7 @@ SELECT uuid, pdf_url, old_meeting_date, new_meeting_date AS meeting_date, outcom
 
 def backfill_outcome_counts(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How many staged leads are copied, clamped, nulled or unmatched."""
-    return outcome_counts(backfilled_leads(spark, tables_dir, as_of))
+    return outcome_counts(counted_leads(spark, tables_dir, as_of), rows="lead_rows")
 
 
 BACKFILL_OUTCOME_COUNTS_SQL = BACKFILLED_SQL + """
@@ -77,7 +87,7 @@ FROM b
 
 def backfill_by_agency(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Backfill outcomes per agency as staged (NULL agency included)."""
-    return outcome_counts(backfilled_leads(spark, tables_dir, as_of), "outcome", "agency_id")
+    return outcome_counts(counted_leads(spark, tables_dir, as_of, "agency_id"), "agency_id", rows="lead_rows")
 
 
 BACKFILL_BY_AGENCY_SQL = BACKFILLED_SQL + """
@@ -108,10 +118,10 @@ WHERE outcome = 'nulled' AND old_meeting_date IS NOT NULL
 
 def backfill_changed_rows(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Leads the backfill matches, and those whose meeting date really changes."""
-    b = backfilled_leads(spark, tables_dir, as_of)
-    return b.agg(
-        F.count_if(F.col("outcome") != UNMATCHED).alias("rows_matched"),
-        F.count_if(~F.col("meeting_date").eqNullSafe(F.col("old_meeting_date"))).alias("rows_changed"),
+    matched = F.col("outcome") != UNMATCHED
+    changed = matched & ~F.col("new_date").eqNullSafe(F.col("meeting_date"))
+    return counted_leads(spark, tables_dir, as_of, "meeting_date").agg(
+        rows_where(matched, "lead_rows").alias("rows_matched"), rows_where(changed, "lead_rows").alias("rows_changed")
     )
 
 
@@ -124,9 +134,8 @@ FROM b
 
 def match_coverage(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Matched leads whose meeting date is non-NULL after the backfill."""
-    b = backfilled_leads(spark, tables_dir, as_of)
-    return b.agg(
-        F.count_if((F.col("outcome") != UNMATCHED) & F.col("meeting_date").isNotNull()).alias("updated_count")
+    return counted_leads(spark, tables_dir, as_of).agg(
+        rows_where(F.col("new_date").isNotNull(), "lead_rows").alias("updated_count")
     )
 
 
@@ -138,7 +147,7 @@ SELECT count(*) FILTER (WHERE matched AND new_meeting_date IS NOT NULL) AS updat
 def match_coverage_stages(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Match coverage before the backfill, after it, and once NUL removal lets
     cleaned paths match (the backfill itself used the paths as staged)."""
-    b = backfilled_leads(spark, tables_dir, as_of)
+    b = counted_leads(spark, tables_dir, as_of, "meeting_date")
     paths = (
         documents(spark, tables_dir)
         .where(F.col("uploaded_gcs_path").isNotNull())
@@ -148,10 +157,11 @@ def match_coverage_stages(spark: SparkSession, tables_dir: str, as_of: datetime
     )
     b = b.join(paths, strip_nul(F.col("pdf_url")) == F.col("_clean_path"), "left")
     matched = F.col("outcome") != UNMATCHED
+    dated = F.when(matched, F.col("new_date").isNotNull()).otherwise(F.col("meeting_date").isNotNull())
     return b.agg(
-        F.count_if(matched & F.col("old_meeting_date").isNotNull()).alias("before_backfill"),
-        F.count_if(matched & F.col("meeting_date").isNotNull()).alias("after_backfill"),
-        F.count_if(F.col("_clean_path").isNotNull() & F.col("meeting_date").isNotNull()).alias("after_scrub"),
+        rows_where(matched & F.col("meeting_date").isNotNull(), "lead_rows").alias("before_backfill"),
+        rows_where(matched & dated, "lead_rows").alias("after_backfill"),
+        rows_where(F.col("_clean_path").isNotNull() & dated, "lead_rows").alias("after_scrub"),
     )
 
 

@@ -7,6 +7,8 @@ read from the files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from stageflow.operators.quality import audit, audit_total, dirty_by, dirty_rows
 from stageflow.plans.common import staging, target
 from stageflow.schemas import STAGING_SCHEMA, TEXT_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def _has_nul_sql(c: str) -> str:
     return f"strpos({c}, chr(0)) > 0"
@@ -95,7 +99,8 @@ NUL_SCRUB_SQL = (
 
 
 def nul_scrub_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit, remove NULs only if any are found, and audit again, in one scan.
+    """Audit, remove NULs only if any are found, and audit again, in one scan;
+    warn in the log if any NUL remains. The scan runs at once, for the warning.
 
     The re-audit counts over the cleaned values themselves, so a removal that
     missed a NUL would show up as a non-zero dirty_cells_after. Removal only
@@ -113,11 +118,15 @@ def nul_scrub_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("_after"), F.lit(0)).cast("bigint").alias("_cleaned_after"),
     )
     scrubbed = F.col("dirty_cells_before") > 0
-    return counts.select(
+    report = counts.select(
         "dirty_cells_before",
         scrubbed.alias("scrubbed"),
         F.when(scrubbed, F.col("_cleaned_after")).otherwise(F.col("dirty_cells_before")).alias("dirty_cells_after"),
     )
+    found = report.first()
+    if found["dirty_cells_after"]:
+        log.warning("%d text values still hold NUL after cleaning", found["dirty_cells_after"])
+    return spark.createDataFrame([found], report.schema)
 
 
 NUL_SCRUB_REPORT_SQL = f"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from stageflow.functions.dates import RunClock
 from stageflow.operators.backfill import backfill, latest_per_key
 from stageflow.operators.quality import audit, audit_total, dirty_rows, nul_cells, scrub
@@ -170,3 +172,13 @@ def test_operators_take_another_character(spark):
     assert audit(df).first()["title_bad"] == 0
     assert {r["uuid"]: r["title"] for r in scrub(df, char=sep).collect()} == {"s1": "xy", "s2": "clean"}
     assert [(r["uuid"], r["nul_count"]) for r in nul_cells(df, char=sep).collect()] == [("s1", 2)]
+
+
+def test_scrub_report_warns_if_nul_remains(spark, data_root, monkeypatch, caplog):
+    folder = f"{data_root}/odd"
+    assert qa.nul_scrub_report(spark, folder).first()["dirty_cells_after"] == 0
+    assert not caplog.records
+    monkeypatch.setattr(qa, "strip_nul", F.col)
+    left = qa.nul_scrub_report(spark, folder).first()
+    assert left["dirty_cells_after"] == left["dirty_cells_before"] > 0
+    assert "still hold NUL" in caplog.text
