@@ -18,7 +18,7 @@ from stageflow.schemas import TARGET_COLUMNS
 from stageflow.sources.tables import LeadTables, append, read_staging, read_target
 from stageflow.streaming import promote_stream
 
-from .fixtures import AS_OF, LEAD_CASES, documents_df, staging_df, write_tables
+from .fixtures import AS_OF, LEAD_CASES, documents_df, staging_df, target_df, write_tables
 
 
 class Stopped(Exception):
@@ -115,6 +115,20 @@ def test_file_replaced_during_a_run_stops_it(spark, workdir):
     assert promote(spark, tables, AS_OF).source_rows == 7
 
 
+def test_table_overwritten_during_a_run_keeps_staging(spark, workdir):
+    tables = tables_in(spark, workdir)
+
+    def overwrite(step, info):
+        if step == "appended":
+            target_df(spark, 3).write.mode("overwrite").parquet(tables.target)
+
+    report = promote(spark, tables, AS_OF, on_step=overwrite)
+    assert (report.target_after, report.outcome) == (3, "count_mismatch")
+    assert read_staging(spark, tables.staging).count() == 12
+    assert promote(spark, tables, AS_OF, resume=True).rows_added == 12
+    assert read_target(spark, tables.target).count() == 15 and read_staging(spark, tables.staging).count() == 0
+
+
 def test_rewrite_stopped_twice_corrects_once(spark, workdir):
     tables = tables_in(spark, f"{workdir}/whole")
     rewrite_staging(spark, tables.staging, tables.documents, AS_OF)
