@@ -17,6 +17,7 @@ from stageflow.plans.promotion import StagingReplaced, promote, promoted_rows, r
 from stageflow.schemas import TARGET_COLUMNS
 from stageflow.sources.tables import LeadTables, append, read_staging, read_target
 from stageflow.streaming import promote_stream
+from stageflow.streaming.promote import append_once
 
 from .fixtures import AS_OF, LEAD_CASES, documents_df, staging_df, target_df, write_tables
 
@@ -129,6 +130,18 @@ def test_table_overwritten_during_a_run_keeps_staging(spark, workdir):
     assert read_target(spark, tables.target).count() == 15 and read_staging(spark, tables.staging).count() == 0
 
 
+def test_append_to_an_overwritten_table_is_not_repeated(spark, workdir):
+    target = f"{workdir}/target"
+    target_df(spark, 5).write.parquet(target)
+
+    def overwrite(step):
+        target_df(spark, 3).write.mode("overwrite").parquet(target)
+
+    assert append_once(spark, lambda: target_df(spark, 2), target, "load", overwrite)
+    assert not append_once(spark, lambda: target_df(spark, 2), target, "load")
+    assert read_target(spark, target).count() == 3
+
+
 def test_rewrite_stopped_twice_corrects_once(spark, workdir):
     tables = tables_in(spark, f"{workdir}/whole")
     rewrite_staging(spark, tables.staging, tables.documents, AS_OF)
