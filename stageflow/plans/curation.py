@@ -31,6 +31,7 @@ from stageflow.sources.tables import LeadTables, Snapshot, purge, read_documents
 log = logging.getLogger(__name__)
 
 _FILE = "_file"
+_ROW = "_row"
 
 
 def newest(rows: DataFrame, key: Column, order: list[Column]) -> DataFrame:
@@ -67,6 +68,12 @@ def _curated(spark: SparkSession, target: str) -> DataFrame:
     return read_target(spark, target).select("*", F.col("_metadata.file_path").alias(_FILE))
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows read from files, with their file, their place in it and its time of change."""
+    found = {_FILE: "file_path", _ROW: "row_index", "_written": "file_modification_time"}
+    return rows.select("*", *(F.col(f"_metadata.{x}").alias(name) for name, x in found.items()))
+
+
 def _complete(spark: SparkSession, target: str, kind: str) -> int:
     """Complete the stopped changes of a kind; returns how many there were."""
     stopped = [x for x in open_changes(spark, storage_path(spark, target)) if x.name.startswith(kind)]
@@ -87,6 +94,15 @@ def _held_in(spark: SparkSession, target: str, changed: DataFrame) -> Snapshot:
     return Snapshot(target, folder.root, tuple(f for f in folder.list(spark) if prefix + f.path in names))
 
 
+def _replace(change: Change, files: Snapshot, rows: DataFrame) -> None:
+    """Replace the files by these rows."""
+    change.replace(files.files)
+    change.write(rows.select(*TARGET_COLUMNS))
+    change.record()
+    change.carry_out()
+    change.close()
+
+
 def _rewrite(spark: SparkSession, target: str, kind: str, changed: Callable[[DataFrame], DataFrame], rewritten: Callable[[DataFrame], DataFrame]) -> int:
     """Replace the files that hold the rows `changed` picks from the curated table
     by what `rewritten` makes of their rows. Returns the number of files."""
@@ -95,11 +111,7 @@ def _rewrite(spark: SparkSession, target: str, kind: str, changed: Callable[[Dat
     files = _held_in(spark, target, changed(_curated(spark, target)))
     if files.files:
         change = Change(spark, storage_path(spark, target), f"{kind}{uuid.uuid4().hex}")
-        change.replace(files.files)
-        change.write(rewritten(files.read(spark, TARGET_SCHEMA)).select(*TARGET_COLUMNS))
-        change.record()
-        change.carry_out()
-        change.close()
+        _replace(change, files, rewritten(files.read(spark, TARGET_SCHEMA)))
     return len(files.files)
 
 
@@ -175,35 +187,48 @@ def remove_repeats(spark: SparkSession, target: str) -> int:
     return _rewrite(spark, target, "repeats-", changed, rewritten)
 
 
+def _superseded(rows: DataFrame) -> DataFrame:
+    """(_FILE, _ROW, is_active) of the rows that a newer or equal row of their lead replaces.
+
+    Dates alone decide on most leads. Only rows that share their lead's newest date
+    are compared whole, and of equal ones that in the oldest file stays."""
+    place = [_FILE, _ROW]
+    keyed = rows.withColumn("_lead", strip_nul(F.col("uuid"))).where("_lead IS NOT NULL")
+    dated = keyed.groupBy("_lead", "modified_at").agg(F.count("*").alias("_n"))
+    lowest = F.lit(-(2**63))
+    newest = dated.groupBy("_lead").agg(
+        F.max("modified_at").alias("_newest"),
+        F.max_by("_n", F.coalesce(F.unix_micros("modified_at"), lowest)).alias("_tied"),
+        F.sum("_n").alias("_versions"),
+    )
+    several = newest.where("_versions > 1")
+    dates = keyed.select("_lead", "modified_at", "is_active", *place).join(several, "_lead")
+    older = dates.where("NOT modified_at <=> _newest").select(*place, "is_active")
+    tied = dates.where("modified_at <=> _newest AND _tied > 1").select(*place, "is_active")
+
+    active = F.when(F.col("is_active"), 2).when(F.col("is_active").isNull(), 1).otherwise(0)
+    order = F.struct(*(c for c in TARGET_COLUMNS if c != "is_active"), active.alias("_active"), (-F.unix_millis("_written")).alias("_age"), *place)
+    current = keyed.join(tied, place, "left_semi").groupBy("_lead").agg(F.max(order).alias("_current"))
+    return older.unionByName(tied.join(current.select(*(f"_current.{x}" for x in place)), place, "left_anti"))
+
+
 def retire_superseded(spark: SparkSession, target: str) -> int:
     """Deactivate all but the newest curated row of every lead. Ties are broken by
     all columns in turn, where TRUE beats NULL and NULL beats FALSE in is_active;
     of equal rows one stays. Returns the number of files rewritten."""
-    lead = strip_nul(F.col("uuid"))
-    active = F.when(F.col("is_active"), 2).when(F.col("is_active").isNull(), 1).otherwise(0)
-    order = F.struct(F.col("modified_at").alias("_first"), *(c for c in TARGET_COLUMNS if c != "is_active"), active.alias("is_active"))
-
-    def ranked(rows: DataFrame, everything: DataFrame) -> DataFrame:
-        several = everything.where(lead.isNotNull()).groupBy(lead.alias("_lead")).agg(F.count("*").alias("_n")).where("_n > 1")
-        versions = everything.withColumn("_lead", lead).join(several, "_lead", "left_semi").groupBy("_lead", order.alias("_order")).agg(F.count("*").alias("_copies"))
-        current = versions.groupBy("_lead").agg(F.max(F.struct("_order", "_copies")).alias("_current"))
-        joined = rows.withColumn("_key", lead).join(current, F.col("_key") == F.col("_lead"), "left")
-        is_current = F.col("_lead").isNull() | (order == F.col("_current._order"))
-        return joined.select(*rows.columns, is_current.alias("_is_current"), F.coalesce("_current._copies", F.lit(1)).alias("_copies"))
-
-    def changed(rows: DataFrame) -> DataFrame:
-        stays = F.col("_is_current") & (F.col("_copies") == 1) | F.col("is_active").eqNullSafe(F.lit(False))
-        return ranked(rows, read_target(spark, target)).where(~stays)
-
-    def rewritten(rows: DataFrame) -> DataFrame:
-        found = ranked(rows, read_target(spark, target))
-        alone = found.where("_copies = 1 OR NOT _is_current").withColumn("is_active", F.when(F.col("_is_current"), F.col("is_active")).otherwise(F.lit(False)))
-        copies = found.where("_copies > 1 AND _is_current").groupBy(*TARGET_COLUMNS).agg(F.count("*").alias("_n"))
-        each = copies.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
-        one = each.withColumn("is_active", F.when(F.col("_copy") == 1, F.col("is_active")).otherwise(F.lit(False)))
-        return alone.select(*TARGET_COLUMNS).unionByName(one.select(*TARGET_COLUMNS))
-
-    return _rewrite(spark, target, "retire-", changed, rewritten)
+    kind = "retire-"
+    if found := _complete(spark, target, kind):
+        return found
+    change = Change(spark, storage_path(spark, target), f"{kind}{uuid.uuid4().hex}")
+    superseded = _superseded(_placed(read_target(spark, target)))
+    retired = change.keep(superseded.where("NOT is_active <=> FALSE").select(_FILE, _ROW), "retired")
+    files = _held_in(spark, target, retired)
+    if files.files:
+        joined = _placed(files.read(spark, TARGET_SCHEMA)).join(retired.withColumn("_retired", F.lit(True)), [_FILE, _ROW], "left")
+        _replace(change, files, joined.withColumn("is_active", F.when(F.col("_retired"), F.lit(False)).otherwise(F.col("is_active"))))
+    else:
+        change.close()
+    return len(files.files)
 
 
 def purge_if_complete(spark: SparkSession, snapshot: Snapshot, expected: DataFrame, found: DataFrame) -> DataFrame:

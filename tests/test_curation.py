@@ -97,6 +97,12 @@ def test_superseded_rows_are_retired_once(spark, workdir):
     assert retire_superseded(spark, found.target) == 0
 
 
+def test_the_oldest_of_equal_rows_stays_in_its_file(spark, workdir):
+    found = tables(spark, workdir, [], [("a", OLD, "a"), ("b", None, "b")], [("a", OLD, "a"), ("b", None, "b")])
+    assert retire_superseded(spark, found.target) == 1
+    assert titles(read_target(spark, found.target)) == Counter([("a", "a", True), ("a", "a", False), ("b", "b", True), ("b", "b", False)])
+
+
 def test_redating_changes_dates_once(spark, workdir):
     found = tables(spark, workdir, [], [("a", OLD, "a")])
     dated = leads(spark, TARGET_SCHEMA, ("b", OLD, "b")).withColumns({"pdf_url": F.lit("a.pdf"), "meeting_date": F.lit(OLD)})
