@@ -39,6 +39,8 @@ from stageflow.llm.storage import stored
 ORDERED_SHINGLES = 1_000_000
 #: Shingles counted together within a task.
 COUNTED_AT_ONCE = 4_000_000
+#: Texts or pairs whose sets a task holds at once.
+HELD_AT_ONCE = 1_000
 #: Cost of comparing two sets met in a list, in rows.
 COMPARISON_COST = 8
 
@@ -69,6 +71,16 @@ def largest_small_set(percent: int) -> int:
     return n
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in small batches. The process waits for other tasks afterwards, so
+    it gives back the memory that held them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, HELD_AT_ONCE):
+            yield batch.slice(start, HELD_AT_ONCE)
+    batch = None
+    pa.default_memory_pool().release_unused()
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
@@ -98,15 +110,25 @@ def _described(kind: str, length: int, **columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch([pa.array([kind] * length, pa.string()), *values], names=["kind", *types])
 
 
+def repeated(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The values that several sets hold, and in how many. Empties `sets` and sorts
+    in place, so it needs little more memory than the sets took."""
+    values = np.concatenate(sets)
+    sets.clear()
+    values.sort()
+    edges = np.flatnonzero(np.diff(np.r_[False, values[1:] == values[:-1], False]))
+    start, end = edges[::2], edges[1::2]
+    return values[start], end - start + 1
+
+
 def _describe(words: int, percent: int, small: int):
     """Three kinds of rows: each document's set with its size, id and sketch;
     the subsets that small sets list; and counts of the shingles that are
     frequent among part of the task's documents."""
 
     def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, count = np.unique(np.concatenate(sets), return_counts=True)
-        often = count > 1
-        return _described("frequent", int(often.sum()), value=_signed(values[often]), count=pa.array(count[often], pa.int64()))
+        values, count = repeated(sets)
+        return _described("frequent", len(values), value=_signed(values), count=pa.array(count, pa.int64()))
 
     def subsets(sets: list[np.ndarray]) -> pa.RecordBatch:
         keys, common, ids, sizes = [np.zeros(0, dtype=np.uint64)], [], [], []
@@ -123,7 +145,7 @@ def _describe(words: int, percent: int, small: int):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, total = [], 0
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text, words) for text in _texts(batch)]
             yield _described(
                 "document",
@@ -139,7 +161,7 @@ def _describe(words: int, percent: int, small: int):
                 total += len(x)
                 if total >= COUNTED_AT_ONCE:
                     yield frequent(kept)
-                    kept, total = [], 0
+                    total = 0
         if kept:
             yield frequent(kept)
 
@@ -152,7 +174,7 @@ def _entries(words: int, percent: int, smallest: int, frequent):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
-        for batch in batches:
+        for batch in _slices(batches):
             lists, often, ids, ahead = [], [], [], []
             for text in _texts(batch):
                 shingles = shingle_set(text, words)
@@ -195,7 +217,7 @@ def _may_link(percent: int):
 
 def _whole_sets(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text, words) for text in _texts(batch)]
             sets = [x for x in sets if len(x)]
             yield pa.record_batch([_signed([_set_id(x) for x in sets]), pa.array([x.tobytes() for x in sets], pa.binary())], names=["set_id", "shingles"])
@@ -207,7 +229,7 @@ def _linked(percent: int):
     """Keep the pairs that have enough shingles in common."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             keep = []
             for x, y in zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist(), strict=True):
                 a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stageflow.llm.jaccard import jaccard_groups, largest_small_set
+from stageflow.llm.jaccard import jaccard_groups, largest_small_set, repeated
 from stageflow.llm.language import fit_languages, held_out, identify_languages
 from stageflow.llm.mixing import mix_sources, source_targets
 from stageflow.llm.personal_data import KINDS, _apart, find_personal_data, known_formats, masked, trusted_values
@@ -73,6 +75,20 @@ def test_near_copies_of_repeated_rows_and_no_rows(spark):
     assert jaccard_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_values_are_counted_in_little_memory():
+    random_values = np.random.default_rng(1)
+    sets = [np.unique(random_values.integers(0, 400_000, 1_000).astype(np.uint64)) for _ in range(500)]
+    values, count = np.unique(np.concatenate(sets), return_counts=True)
+    size = sum(x.nbytes for x in sets)
+    tracemalloc.start()
+    found = repeated(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0].tolist() == values[count > 1].tolist() and found[1].tolist() == count[count > 1].tolist()
+    assert peak < 2.5 * size
+    assert [x.tolist() for x in repeated([values[:1]])] == [[], []]
+
+
 def test_languages_of_held_out_documents(spark):
     # Made-up words with each language's usual endings.
     ends = {"en": ["ing", "tion", "the"], "de": ["ung", "keit", "sch"], "fr": ["eau", "oux", "que"], "es": ["ción", "ado", "ñez"]}
