@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "▁"
-#: Distinct words whose pieces a Python worker remembers between batches.
+#: Distinct words whose pieces a task remembers between batches.
 REMEMBERED_WORDS = 250_000
+#: Texts that a task takes from a batch at once.
+TAKEN_AT_ONCE = 1_000
 #: Characters encoded at a time.
 ENCODED_TOGETHER = 1_000_000
 UNIGRAM, BPE = 1, 2
@@ -191,22 +194,41 @@ _loaded: dict[bytes, Pieces] = {}
 
 
 def _pieces(model: bytes) -> Pieces:
-    """The worker's copy: it keeps its words from batch to batch."""
+    """The worker's copy: it keeps its words until its task ends."""
     if model not in _loaded:
         _loaded[model] = Pieces(model)
     return _loaded[model]
 
 
+def _by_task(model: bytes, made: Callable[[Pieces, pa.Array], pa.Array]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """What `made` gives for a task's values, a few at a time. The process waits for
+    other tasks afterwards, so it gives back the memory that the words took."""
+
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _pieces(model)
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), TAKEN_AT_ONCE):
+                    yield made(pieces, batch.slice(start, TAKEN_AT_ONCE))
+        finally:
+            batch = None
+            pieces.words.clear()
+            pieces.pairs.clear()
+            pa.default_memory_pool().release_unused()
+
+    each.__name__ = made.__name__
+    return each
+
+
 def encode(text: Column | str, model_file: str | Path) -> Column:
     """The piece ids of a text column, as the model file's own library encodes
     it without control pieces. Null gives null, an empty text no ids."""
     model = Path(model_file).read_bytes()
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return _pieces(model).encode(texts.to_pylist())
+    def encoded(pieces: Pieces, texts: pa.Array) -> pa.Array:
+        return pieces.encode(texts.to_pylist())
 
-    return encoded(text)
+    return F.arrow_udf(_by_task(model, encoded), "array<int>")(text)
 
 
 def decode(tokens: Column | str, model_file: str | Path) -> Column:
@@ -214,12 +236,7 @@ def decode(tokens: Column | str, model_file: str | Path) -> Column:
     UTF-8 become U+FFFD. Encoding and decoding returns every text unchanged,
     but for U+2581, which becomes a blank."""
     model = Path(model_file).read_bytes()
-
-    @F.arrow_udf("string")
-    def decoded(tokens: pa.Array) -> pa.Array:
-        return _pieces(model).decode(tokens)
-
-    return decoded(tokens)
+    return F.arrow_udf(_by_task(model, Pieces.decode), "string")(tokens)
 
 
 def encode_checked(text: Column | str, model_file: str | Path) -> Column:
@@ -227,13 +244,12 @@ def encode_checked(text: Column | str, model_file: str | Path) -> Column:
     decoding them gives the text back, U+2581 taken as a blank. Null gives nulls."""
     model = Path(model_file).read_bytes()
 
-    @F.arrow_udf("struct<tokens: array<int>, restored: boolean>")
-    def checked(texts: pa.Array) -> pa.Array:
-        tokens = _pieces(model).encode(texts.to_pylist())
-        restored = pc.equal(_pieces(model).decode(tokens), pc.replace_substring(texts, MARK, " "))
+    def checked(pieces: Pieces, texts: pa.Array) -> pa.Array:
+        tokens = pieces.encode(texts.to_pylist())
+        restored = pc.equal(pieces.decode(tokens), pc.replace_substring(texts, MARK, " "))
         return pa.StructArray.from_arrays([tokens, restored], ["tokens", "restored"])
 
-    return checked(text)
+    return F.arrow_udf(_by_task(model, checked), "struct<tokens: array<int>, restored: boolean>")(text)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +179,18 @@ def test_pieces_equal_the_reference_encoder(spark):
     assert [r["text"] for r in found] == [*texts, None]
 
 
+def test_workers_forget_words_when_their_task_ends(spark):
+    spark.range(200).repartition(4).select(encode(F.concat(F.lit("word"), "id"), MODEL).alias("tokens")).write.format("noop").mode("overwrite").save()
+
+    def remembered(batches):
+        from stageflow.llm.pieces import _loaded
+
+        for batch in batches:
+            yield pa.record_batch([pa.array([sum(len(x.words) + len(x.pairs) for x in _loaded.values())] * len(batch))], names=["n"])
+
+    assert spark.range(0, 16, numPartitions=16).mapInArrow(remembered, "n long").where("n > 0").count() == 0
+
+
 def test_unigram_pieces_equal_the_reference_encoder():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2 as proto
