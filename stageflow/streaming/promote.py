@@ -121,6 +121,8 @@ def promote_stream(
             if new:
                 require_schema(stored_schema(session, Snapshot(tables.staging, folder.root, tuple(new))), LEAD_SCHEMA)
             leads = batch.where(F.col("_file.file_path").isin([files[f] for f in new])).drop("_file")
+            # One task may have read a whole file; from here on all tasks share its rows.
+            leads = leads.hint("rebalance")
             return promoted_rows(leads, read_documents(session, tables.documents), clock, restrict_lookup=True)
 
         stream = session.read.json(f"{progress}/metadata").first()["id"]

@@ -174,3 +174,17 @@ def test_stream_stopped_while_another_writer_appends(spark, workdir, stop, monke
     for _ in range(2):
         promote_stream(spark, tables, f"{workdir}/checkpoint", AS_OF).awaitTermination()
     assert rows(read_target(spark, tables.target)) == before + promoted(spark) + rows(manual)
+
+
+def test_tasks_share_the_rows_of_one_streamed_file(spark, workdir):
+    tables = tables_in(spark, workdir, cases=[])
+    staging_df(spark).crossJoin(spark.range(500)).drop("id").coalesce(1).write.mode("append").parquet(tables.staging)
+    # Else Spark joins the shares of so small a file again.
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")
+    try:
+        promote_stream(spark, tables, f"{workdir}/checkpoint", AS_OF).awaitTermination()
+    finally:
+        spark.conf.unset(joined)
+    added = [r["count"] for r in read_target(spark, tables.target).groupBy(F.input_file_name()).count().collect()]
+    assert sum(added) == 6005 and max(added) < 6000
