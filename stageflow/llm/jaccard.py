@@ -273,6 +273,17 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("class") >= least).drop("class")
 
 
+def shingle_order(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of `counts` (value, count) in ascending order,
+    and their counts. They reach the driver as columns, since a million rows would
+    fill much of its memory. The first is no shingle's: lookups need at least one."""
+    found = _most_frequent(counts).toArrow()
+    values, times = (np.r_[np.int64(0), found[x].to_numpy()] for x in ("value", "count"))
+    values = values.view(np.uint64)
+    order = np.argsort(values)
+    return values[order], times[order]
+
+
 def _lists(entries: DataFrame) -> DataFrame:
     """(shingle, set_id, ahead, center) of the lists that hold several sets.
     Lists of infrequent shingles are short, so each is read whole; those of
@@ -328,11 +339,7 @@ def jaccard_groups(docs: DataFrame, *, percent: int = 80, words: int = 5) -> Dat
     )
 
     counts = described.where("kind = 'frequent'").groupBy("value").agg(F.sum("count").alias("count"))
-    frequent = _most_frequent(counts).toPandas().to_numpy(dtype=np.int64)
-    # The first row is no shingle's: lookups need at least one.
-    frequent = np.vstack([np.zeros((1, 2), dtype=np.int64), frequent])
-    frequent = frequent[np.argsort(frequent[:, 0].view(np.uint64))]
-    last = docs.sparkSession.sparkContext.broadcast((frequent[:, 0].view(np.uint64).copy(), frequent[:, 1].copy()))
+    last = docs.sparkSession.sparkContext.broadcast(shingle_order(counts))
     # The smallest partner of the smallest large set also stands in the lists.
     smallest = -(-(small + 1) * percent // 100)
     entries = stored(docs.mapInArrow(_entries(words, percent, smallest, last), "shingle long, often boolean, set_id long, ahead int"), "entries")

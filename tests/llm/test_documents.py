@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stageflow.llm.jaccard import jaccard_groups, largest_small_set, repeated
+from stageflow.llm.jaccard import jaccard_groups, largest_small_set, repeated, shingle_order
 from stageflow.llm.language import fit_languages, held_out, identify_languages
 from stageflow.llm.mixing import mix_sources, source_targets
 from stageflow.llm.personal_data import KINDS, _apart, find_personal_data, known_formats, masked, trusted_values
@@ -90,6 +90,18 @@ def test_repeated_values_are_counted_in_little_memory():
     assert [x.tolist() for x in repeated([values[:1]])] == [[], []]
 
 
+def test_shingle_order_takes_little_memory_on_the_driver(spark):
+    counts = spark.range(-50_000, 50_000).select(F.col("id").alias("value"), (F.abs("id") % 7 + 2).alias("count"))
+    tracemalloc.start()
+    values, count = shingle_order(counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (values[1:] > values[:-1]).sum() == 99_999 and values[0] == values[1] == 0
+    assert sorted(zip(values.view(np.int64).tolist(), count.tolist(), strict=True)) == sorted([(0, 0), *((i, abs(i) % 7 + 2) for i in range(-50_000, 50_000))])
+    assert peak < 100 * len(values)
+    assert [x.tolist() for x in shingle_order(counts.limit(0))] == [[0], [0]]
+
+
 def test_languages_of_held_out_documents(spark):
     # Made-up words with each language's usual endings.
     ends = {"en": ["ing", "tion", "the"], "de": ["ung", "keit", "sch"], "fr": ["eau", "oux", "que"], "es": ["ción", "ado", "ñez"]}
